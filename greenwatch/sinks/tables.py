@@ -88,3 +88,27 @@ def publish_and_read(df: DataFrame, root: str, name: str, schema: T.StructType |
     """Publish, then return the committed table read back (a cut in the lineage)."""
     publish(df, root, name, **kw)
     return read_published(df.sparkSession, root, name, schema=schema if schema is not None else df.schema)
+
+
+def publish_partitions(df: DataFrame, root: str, dataset: str, column: str, tables: dict[str, str],
+                       version: str | None = None) -> str:
+    """Write ``df`` once, partitioned by ``column``, and commit each partition
+    value's folder as its own table: ``tables`` maps value -> table name. One
+    job writes every table; each table flips to the new version on its commit."""
+    version = version or new_version()
+    path = f"{root}/{dataset}/{version}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    for value, name in tables.items():
+        _commit(df.sparkSession, root, name, version, f"{path}/{column}={value}", "parquet")
+    return path
+
+
+def read_published_or_empty(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """As ``read_published``, but a committed version with no rows (no folder
+    written) reads as an empty table."""
+    try:
+        df = read_published(spark, root, name, schema=schema)
+        df.limit(0).collect()
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
