@@ -363,3 +363,90 @@ SELECT s.region, t.name, t."row", t.col, s.week_of_year, s.week_of_year_end, s.v
 FROM seglegend s JOIN tiles t ON t.code = s.region"""
 
 TIMELINE_TABLES = DAILY_TIMELINE
+
+# Catalog pages: the valid fetch per page (latest fetched_at, then larger page_id)
+# and its items, assets and mirror routing.
+_CATALOG = """
+pages AS (
+    SELECT *, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS valid FROM catalog_pages
+),
+chosen AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY collection, page_no ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM pages WHERE valid
+    ) WHERE rn = 1
+),
+feats AS (
+    SELECT collection, page_no, json_extract(body, '$.features') AS f
+    FROM chosen WHERE json_type(body, '$.features') = 'ARRAY'
+),
+positions AS (SELECT collection, page_no, f, unnest(range(CAST(json_array_length(f) AS BIGINT))) AS i FROM feats),
+items AS (
+    SELECT collection, page_no, CAST(i AS INTEGER) AS item_pos, json_extract(f, '$[' || i || ']') AS item
+    FROM positions
+),
+item_rows AS (
+    SELECT collection, page_no, item_pos, item ->> 'id' AS item_id, item ->> 'collection' AS item_collection,
+           TRY_CAST(item -> 'properties' ->> 'datetime' AS TIMESTAMPTZ) AS item_datetime,
+           CAST(coalesce(len(json_keys(item, '$.assets')), 0) AS INTEGER) AS asset_count, item
+    FROM items
+),
+asset_keys AS (
+    SELECT collection, page_no, item_pos, item_id, item,
+           unnest(json_keys(item, '$.assets')) AS asset_key,
+           unnest(range(CAST(len(json_keys(item, '$.assets')) AS BIGINT))) AS asset_pos
+    FROM item_rows
+),
+assets AS (
+    SELECT collection, page_no, item_pos, CAST(asset_pos AS INTEGER) AS asset_pos, asset_key, item_id,
+           (item -> 'assets' -> asset_key) ->> 'type' AS type, (item -> 'assets' -> asset_key) ->> 'href' AS href
+    FROM asset_keys
+),
+parquet AS (
+    SELECT collection, page_no, item_pos, asset_pos, asset_key, item_id, href
+    FROM assets WHERE type = 'application/vnd.apache.parquet'
+),
+routed AS (
+    SELECT collection, page_no, item_pos, asset_pos, href, file_name,
+           CASE WHEN contains(lower(file_name), 'forest') THEN 'forest'
+                WHEN contains(lower(file_name), 'vegetation') THEN 'vegetation' END AS data_type
+    FROM (SELECT *, regexp_extract(href, '[^/]*$') AS file_name FROM parquet)
+),
+routing AS (SELECT *, concat_ws('/', 'parquet_files', data_type, file_name) AS target_path FROM routed),
+ranked_targets AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY target_path ORDER BY page_no, item_pos, asset_pos, collection) AS first_rn,
+           row_number() OVER (PARTITION BY target_path ORDER BY page_no DESC, item_pos DESC, asset_pos DESC,
+                              collection DESC) AS last_rn
+    FROM routing
+),
+manifest AS (
+    SELECT target_path, href, file_name, data_type FROM ranked_targets
+    WHERE CASE WHEN coalesce(contains(file_name, '_current_'), false) THEN last_rn = 1 ELSE first_rn = 1 END
+)"""
+
+CATALOG_ITEMS = "WITH " + _CATALOG + """
+SELECT collection, page_no, item_pos, item_id, item_collection, item_datetime, asset_count FROM item_rows"""
+
+CATALOG_PAGE_VALIDATION = "WITH " + _CATALOG + """
+SELECT page_id, collection, page_no, fetched_at,
+       CASE WHEN body IS NULL THEN 'missing_body' WHEN NOT valid THEN 'invalid_json' ELSE 'refetched' END AS reason
+FROM pages WHERE page_id NOT IN (SELECT page_id FROM chosen)"""
+
+CATALOG_ITEM_SEARCH = "WITH " + _CATALOG + """
+SELECT collection, page_no, item_pos, item_id, item_datetime FROM item_rows
+WHERE item_collection = 'eo.vhi.regions.v1'
+  AND item_datetime >= TIMESTAMPTZ '{current_year}-01-01 00:00:00+00'
+  AND item_datetime <= TIMESTAMPTZ '{current_year}-12-31 23:59:59+00'"""
+
+PARQUET_ASSETS = "WITH " + _CATALOG + "\nSELECT * FROM parquet"
+
+ASSET_ROUTING = "WITH " + _CATALOG + "\nSELECT * FROM routing"
+
+ASSET_MANIFEST = "WITH " + _CATALOG + "\nSELECT * FROM manifest"
+
+INGEST_PLAN = "WITH " + _CATALOG + """
+SELECT m.target_path, m.href, m.file_name, m.data_type,
+       CASE WHEN e.path IS NULL THEN 'missing' WHEN contains(m.file_name, '_current_') THEN 'refresh' END AS reason
+FROM manifest m LEFT JOIN existing_files e ON e.path = m.target_path
+WHERE reason IS NOT NULL"""
