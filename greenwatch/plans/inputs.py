@@ -56,24 +56,33 @@ def observations_between(obs: DataFrame, start: dt.date | None = None, end: dt.d
     return obs
 
 
-def scan(spark: SparkSession, data_dir: str, data_type: str | None = None,
-         start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    rows = observation_scan(observations_between(observations(spark, data_dir), start, end))
+def scan_of(obs: DataFrame, data_type: str | None = None,
+            start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    rows = observation_scan(observations_between(obs, start, end))
     if data_type is not None:
         rows = rows.where(F.col("data_type") == F.lit(data_type))
     return rows
 
 
+def scan(spark: SparkSession, data_dir: str, data_type: str | None = None,
+         start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    return scan_of(observations(spark, data_dir), data_type, start, end)
+
+
+def timeline_of(obs: DataFrame, data_type: str | None = None,
+                start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Daily timeline of observation rows, optionally one data type and a day range."""
+    return daily_timeline(scan_of(obs, data_type, start, end))
+
+
 def timeline(spark: SparkSession, data_dir: str, data_type: str | None = None,
              start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Daily timeline of the folder's observations, optionally one data type
-    and a day range."""
-    return daily_timeline(scan(spark, data_dir, data_type, start, end))
+    return timeline_of(observations(spark, data_dir), data_type, start, end)
 
 
-def current_timeline(spark, data_dir, data_type, year: int) -> DataFrame:
-    return timeline(spark, data_dir, data_type, year_start(year), year_start(year + 1))
+def current_timeline(obs: DataFrame, data_type: str | None, year: int) -> DataFrame:
+    return timeline_of(obs, data_type, year_start(year), year_start(year + 1))
 
 
-def history_timeline(spark, data_dir, data_type, year: int) -> DataFrame:
-    return timeline(spark, data_dir, data_type, None, year_start(year))
+def history_timeline(obs: DataFrame, data_type: str | None, year: int) -> DataFrame:
+    return timeline_of(obs, data_type, None, year_start(year))

@@ -140,8 +140,9 @@ def chart_tables_export(spark: SparkSession, data_dir: str, current_year: int |
     their tile name and cell."""
     root = _root(spark, out_root)
     year = inputs.resolve_year(spark, current_year)
-    current = inputs.current_timeline(spark, data_dir, data_type, year)
-    history = inputs.history_timeline(spark, data_dir, data_type, year)
+    obs = inputs.observations(spark, data_dir)
+    current = inputs.current_timeline(obs, data_type, year)
+    history = inputs.history_timeline(obs, data_type, year)
     _publish_both(se.daily_vs_history(current, se.daily_baseline(history)), root, "chart_daily_vs_history")
     weekly = _publish_both(se.weekly_vs_history(se.weekly_mean(current), se.weekly_baseline(history)),
                            root, "chart_weekly_vs_history")

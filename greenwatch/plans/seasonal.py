@@ -23,15 +23,13 @@ BOTH_TYPES = ("forest", "vegetation")
 
 def _slices(spark, data_dir, data_type, current_year):
     year = inputs.resolve_year(spark, current_year)
-    return (
-        inputs.current_timeline(spark, data_dir, data_type, year),
-        inputs.history_timeline(spark, data_dir, data_type, year),
-    )
+    obs = inputs.observations(spark, data_dir)
+    return inputs.current_timeline(obs, data_type, year), inputs.history_timeline(obs, data_type, year)
 
 
 def daily_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     year = inputs.resolve_year(spark, current_year)
-    return se.daily_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
+    return se.daily_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
 
 
 def daily_vs_history(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
@@ -41,22 +39,22 @@ def daily_vs_history(spark: SparkSession, data_dir: str, data_type: str = FOREST
 
 def approx_daily_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     year = inputs.resolve_year(spark, current_year)
-    return se.approx_daily_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
+    return se.approx_daily_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
 
 
 def weekly_mean(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     year = inputs.resolve_year(spark, current_year)
-    return se.weekly_mean(inputs.current_timeline(spark, data_dir, data_type, year))
+    return se.weekly_mean(inputs.current_timeline(inputs.observations(spark, data_dir), data_type, year))
 
 
 def weekly_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     year = inputs.resolve_year(spark, current_year)
-    return se.weekly_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
+    return se.weekly_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
 
 
 def approx_weekly_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     year = inputs.resolve_year(spark, current_year)
-    return se.approx_weekly_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
+    return se.approx_weekly_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
 
 
 def weekly_vs_history(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
@@ -70,8 +68,9 @@ def weekly_vs_history_all_types(spark: SparkSession, data_dir: str, current_year
     """The weekly comparison of both data types in one pass, keyed by data type."""
     year = inputs.resolve_year(spark, current_year)
     keys = ("data_type", "region")
-    current = inputs.current_timeline(spark, data_dir, None, year)
-    history = inputs.history_timeline(spark, data_dir, None, year)
+    obs = inputs.observations(spark, data_dir)
+    current = inputs.current_timeline(obs, None, year)
+    history = inputs.history_timeline(obs, None, year)
     current = current.where(current["data_type"].isin(*BOTH_TYPES))
     history = history.where(history["data_type"].isin(*BOTH_TYPES))
     return se.weekly_vs_history(se.weekly_mean(current, keys), se.weekly_baseline(history, keys), keys)
@@ -79,13 +78,14 @@ def weekly_vs_history_all_types(spark: SparkSession, data_dir: str, current_year
 
 def history_depth(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     year = inputs.resolve_year(spark, current_year)
-    return se.history_depth(inputs.history_timeline(spark, data_dir, data_type, year))
+    return se.history_depth(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
 
 
 def year_over_year_weekly(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     year = inputs.resolve_year(spark, current_year)
-    this_year = se.weekly_mean(inputs.current_timeline(spark, data_dir, data_type, year))
-    last_year = se.weekly_mean(inputs.current_timeline(spark, data_dir, data_type, year - 1))
+    obs = inputs.observations(spark, data_dir)
+    this_year = se.weekly_mean(inputs.current_timeline(obs, data_type, year))
+    last_year = se.weekly_mean(inputs.current_timeline(obs, data_type, year - 1))
     return se.year_over_year_weekly(this_year, last_year)
 
 

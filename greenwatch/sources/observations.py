@@ -36,15 +36,19 @@ def check_columns(found: T.StructType, expected: T.StructType, what: str) -> Non
 
 
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet with ``schema``: directly when the files already have those
-    types, else by one cast per column right after the scan."""
-    found = spark.read.parquet(path).schema
-    check_columns(found, schema, what)
-    by_name = {f.name.lower(): f for f in found.fields}
-    if all(by_name[f.name.lower()].dataType == f.dataType for f in schema.fields):
-        return spark.read.schema(schema).parquet(path)
+    """Read Parquet as ``schema``: the folder is listed once, the footer's
+    columns are checked against the schema, and each column is cast once right
+    after the scan (a no-op, removed by the optimizer, when types already match)."""
     raw = spark.read.parquet(path)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    check_columns(raw.schema, schema, what)
+    by_name = {f.name.lower(): f for f in raw.schema.fields}
+    cols = []
+    for f in schema.fields:
+        c = F.col(by_name[f.name.lower()].name)
+        if by_name[f.name.lower()].dataType != f.dataType:
+            c = c.cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
