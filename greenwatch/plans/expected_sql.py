@@ -450,3 +450,36 @@ SELECT m.target_path, m.href, m.file_name, m.data_type,
        CASE WHEN e.path IS NULL THEN 'missing' WHEN contains(m.file_name, '_current_') THEN 'refresh' END AS reason
 FROM manifest m LEFT JOIN existing_files e ON e.path = m.target_path
 WHERE reason IS NOT NULL"""
+
+# Weekly alerts of one data type from on-time rows only: a current-year row
+# published more than 14 days after its ISO week closes (Monday 00:00 UTC
+# after the week) is left out.
+STREAMING_WEEKLY_ALERTS = """
+WITH rows AS (
+    SELECT REGION_NR AS region, CAST(timezone('UTC', date) AS DATE) AS day, vhi_mean, published_at
+    FROM observations
+    WHERE availability_percentage > 40 AND contains(lower(file_name), 'forest')
+),
+kept AS (
+    SELECT * FROM rows
+    WHERE NOT (year(day) = {current_year}
+               AND epoch_us(published_at) > epoch_us(CAST(date_trunc('week', day) + INTERVAL 21 DAY AS TIMESTAMP)))
+),
+timeline AS (SELECT region, day AS date, avg(vhi_mean) AS vhi FROM kept GROUP BY region, day),
+one AS (
+    SELECT region, date, CAST(weekofyear(date) AS INTEGER) AS week_of_year,
+           CASE WHEN isnan(vhi) THEN NULL ELSE vhi END AS v
+    FROM timeline
+),
+wmean AS (SELECT region, week_of_year, avg(v) AS vhi FROM one WHERE year(date) = {current_year} GROUP BY ALL),
+wbase AS (
+    SELECT region, week_of_year, quantile_cont(v, [0.1, 0.9]) AS q
+    FROM one WHERE year(date) < {current_year} GROUP BY ALL
+),
+cmp AS (
+    SELECT m.region, m.week_of_year, m.vhi, b.q[1] AS p10, b.q[2] AS p90
+    FROM wmean m LEFT JOIN wbase b USING (region, week_of_year)
+)
+SELECT region, week_of_year, vhi, p10, p90,
+       CASE WHEN vhi < p10 THEN 'below_p10' WHEN vhi > p90 THEN 'above_p90' END AS alert
+FROM cmp WHERE alert IS NOT NULL"""
