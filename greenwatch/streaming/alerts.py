@@ -19,10 +19,9 @@ from greenwatch.operators import seasonal as se
 from greenwatch.operators.alerts import below_baseline_alerts
 from greenwatch.operators.observations import passes_gate, typed_rows_with_published
 from greenwatch.plans.inputs import resolve_year
-from greenwatch.session import checkpoint_root, output_root
 from greenwatch.sinks.tables import publish, read_published
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
-from greenwatch.streaming.common import file_stream, run_to_end, upsert
+from greenwatch.streaming.common import file_stream, stream_locations, run_to_end, upsert
 
 GRACE_DAYS = 14
 TIMELINE = "streaming_alert_timeline"
@@ -74,8 +73,7 @@ def start_weekly_alerts(spark: SparkSession, landing_dir: str, current_year: int
                         max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the stream over all files available now; returns the current alerts."""
     year = resolve_year(spark, current_year)
-    root = out_root or output_root(spark)
-    checkpoint = checkpoint or f"{checkpoint_root(spark)}/{ALERTS}"
+    root, checkpoint = stream_locations(spark, f"{ALERTS}-{year}-{data_type}", landing_dir, glob, out_root, checkpoint)
     stream = on_time_daily(file_stream(spark, landing_dir, OBSERVATION_SCHEMA, glob, max_files_per_trigger),
                            year, data_type, grace_days)
 

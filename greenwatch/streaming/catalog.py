@@ -8,10 +8,9 @@ from pyspark.sql import types as T
 
 from greenwatch.functions.text import PARQUET_MEDIA_TYPE
 from greenwatch.operators import catalog as ca
-from greenwatch.session import checkpoint_root, output_root
 from greenwatch.sinks.tables import publish
 from greenwatch.sources.catalog import BODY_SCHEMA, PAGE_SCHEMA
-from greenwatch.streaming.common import file_stream, read_or_none, run_to_end, upsert
+from greenwatch.streaming.common import file_stream, stream_locations, read_or_none, run_to_end, upsert
 
 PAGE_ASSETS = "streaming_page_assets"
 MANIFEST = "streaming_asset_manifest"
@@ -72,8 +71,7 @@ def start_asset_discovery(spark: SparkSession, landing_dir: str, glob: str = "*.
     changed, then recomputes the manifest entries of every target those pages
     listed before or list now; other entries stay as stored.
     """
-    out = out_root or output_root(spark)
-    checkpoint = checkpoint or f"{checkpoint_root(spark)}/{MANIFEST}"
+    out, checkpoint = stream_locations(spark, MANIFEST, landing_dir, glob, out_root, checkpoint)
     stream = page_choices(file_stream(spark, landing_dir, PAGE_SCHEMA, glob, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,23 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, glo
     return reader.parquet(landing_dir)
 
 
+def source_tag(landing_dir: str, glob: str) -> str:
+    """Stable short name of a stream source: state and stored tables of one
+    source never mix with another's, and a restart finds its own checkpoint."""
+    return hashlib.sha1(f"{landing_dir.rstrip('/')}|{glob}".encode()).hexdigest()[:12]
+
+
+def stream_locations(spark: SparkSession, job: str, landing_dir: str, glob: str,
+                     out_root: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """(output root, checkpoint location) of a streaming job over one source."""
+    from greenwatch.session import checkpoint_root, output_root
+
+    tag = source_tag(landing_dir, glob)
+    root = out_root or f"{output_root(spark)}/streams/{job}-{tag}"
+    state_tag = source_tag(f"{landing_dir}|{root}", glob)
+    return root, checkpoint or f"{checkpoint_root(spark)}/streams/{job}-{state_tag}"
+
+
 def read_or_none(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame | None:
     if latest_commit(spark, root, name) is None:
         return None

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenwatch.operators.observations import observation_scan
 from greenwatch.operators.timeline import daily_timeline
-from greenwatch.session import checkpoint_root, output_root
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
-from greenwatch.streaming.common import file_stream, read_or_none, run_to_end, upsert
+from greenwatch.streaming.common import file_stream, stream_locations, read_or_none, run_to_end, upsert
 
 TIMELINE_KEYS = ("data_type", "region", "date")
 TABLE = "streaming_daily_timeline"
@@ -25,8 +24,7 @@ def start_daily_timeline(spark: SparkSession, landing_dir: str, glob: str = "*.p
                          out_root: str | None = None, checkpoint: str | None = None,
                          max_files_per_trigger: int | None = 1, table: str = TABLE) -> DataFrame:
     """Run the stream over all files available now; returns the stored timeline."""
-    root = out_root or output_root(spark)
-    checkpoint = checkpoint or f"{checkpoint_root(spark)}/{table}"
+    root, checkpoint = stream_locations(spark, table, landing_dir, glob, out_root, checkpoint)
     stream = timeline_stream(file_stream(spark, landing_dir, OBSERVATION_SCHEMA, glob, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
