@@ -158,3 +158,13 @@ def merge_timeline(stored: DataFrame, all_rows_scan: DataFrame, new_rows_scan: D
 def valued_days(timeline: DataFrame) -> DataFrame:
     """Timeline rows whose value is neither NULL nor NaN."""
     return timeline.where(is_valued("vhi"))
+
+
+def mirror_timeline(mirror_rows: DataFrame, min_availability: float = MIN_AVAILABILITY) -> DataFrame:
+    """Daily timeline of a mirror read folder by folder: the folder is the data
+    type, the instant's UTC day is the day."""
+    from greenwatch.functions.calendar import utc_day
+
+    scan = mirror_rows.select("data_type", F.col("REGION_NR").alias("region"), utc_day("date").alias("day"),
+                              "vhi_mean", "availability_percentage")
+    return daily_timeline(scan, min_availability)

@@ -54,3 +54,29 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, what: str)
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """Observation rows as ``OBSERVATION_SCHEMA``; ``path`` is a file, folder or glob."""
     return read_typed(spark, path, OBSERVATION_SCHEMA, "observations")
+
+
+# Columns an asset file itself holds; the file name comes from the scan.
+ASSET_FILE_SCHEMA = T.StructType([f for f in OBSERVATION_SCHEMA.fields if f.name not in ("file_name", "published_at")])
+
+
+def read_mirror_folder(spark: SparkSession, mirror_root: str, data_type: str) -> DataFrame:
+    """Every Parquet file directly in ``<mirror_root>/<data_type>/`` (not
+    recursive, so files outside a type folder are never read), with the
+    asset's own file name from the scan's file metadata and the folder as
+    ``data_type``. Columns are checked and cast once at the scan."""
+    folder = f"{mirror_root.rstrip('/')}/{data_type}"
+    raw = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "false").parquet(folder)
+    check_columns(raw.schema, ASSET_FILE_SCHEMA, f"mirror folder {data_type}")
+    by_name = {f.name.lower(): f.name for f in raw.schema.fields}
+    cols = [F.col(by_name[f.name.lower()]).cast(f.dataType).alias(f.name) for f in ASSET_FILE_SCHEMA.fields]
+    return raw.select(F.lit(data_type).alias("data_type"), *cols, F.col("_metadata.file_name").alias("file_name"))
+
+
+def read_mirror(spark: SparkSession, mirror_root: str, data_types=("vegetation", "forest")) -> DataFrame:
+    """All type folders of a mirror as one table keyed by ``data_type``."""
+    parts = [read_mirror_folder(spark, mirror_root, t) for t in data_types]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
