@@ -140,16 +140,15 @@ def _history_values(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def weekly_percentile_rank(weekly: DataFrame, history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Mid-rank of each weekly mean among the same week's historical daily values.
 
-    History is first reduced to (value, count) per week, so equal values are
-    joined once; the join emits one row per distinct historical value.
+    Each weekly row meets the valued history rows of its week (at most seven
+    per earlier year); the counting aggregate reuses the join's partitioning.
     """
-    counts = _history_values(history, keys).groupBy(*keys, "week_of_year", "h").agg(F.count(F.lit(1)).alias("c"))
-    joined = weekly.join(counts, [*keys, "week_of_year"], "left")
-    vhi, h, c = F.col("vhi"), F.col("h"), F.col("c")
+    joined = weekly.join(_history_values(history, keys), [*keys, "week_of_year"], "left")
+    vhi, h = F.col("vhi"), F.col("h")
     agg = joined.groupBy(*keys, "week_of_year", "vhi").agg(
-        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("n_history"),
-        F.sum(F.when(h < vhi, c).otherwise(0)).alias("_lt"),
-        F.sum(F.when(h == vhi, c).otherwise(0)).alias("_eq"),
+        F.count(h).alias("n_history"),
+        F.count_if(h < vhi).alias("_lt"),
+        F.count_if(h == vhi).alias("_eq"),
     )
     rank = F.when((F.col("n_history") > 0) & F.col("vhi").isNotNull(),
                   (F.col("_lt") + F.lit(0.5) * F.col("_eq")) / F.col("n_history"))
