@@ -72,16 +72,17 @@ def drought_tile_clusters(latest: DataFrame, dry_ranks=(1, 2), max_iterations: i
     """Connected groups of dry tiles that share a grid edge.
 
     Edges come from an equi-join of each tile's four neighbour cells with the
-    tiles themselves. Labels start as the tile's own code and each round
-    takes the smallest label among a tile and its neighbours, until no label
-    changes; each round's labels are checkpointed to keep the plan short.
-    The cluster id is the smallest code of the cluster.
+    tiles themselves. Labels start as the tile's own code; each round takes
+    the smallest label among a tile and its neighbours, then jumps to the label
+    of that label (labels are always codes in the same group), which halves
+    distances per round. Rounds stop when no label changes; each round's
+    labels are checkpointed to keep the plan short. The cluster id is the
+    smallest code of the cluster.
     """
-    spark = latest.sparkSession
     from greenwatch.session import checkpoint_root
 
-    checkpoint_root(spark)
-    dry = latest.where(F.col("class_rank").isin(*dry_ranks)).select("code", "row", "col")
+    checkpoint_root(latest.sparkSession)
+    dry = latest.where(F.col("class_rank").isin(*dry_ranks)).select("code", "row", "col").checkpoint()
     around = F.array(*[F.struct((F.col("row") + dr).alias("row"), (F.col("col") + dc).alias("col"))
                        for dr, dc in EDGE_NEIGHBOURS])
     near = dry.select(F.col("code").alias("src"), F.explode(around).alias("cell")).select(
@@ -90,13 +91,14 @@ def drought_tile_clusters(latest: DataFrame, dry_ranks=(1, 2), max_iterations: i
     edges = edges.checkpoint()
     labels = dry.select("code", F.col("code").alias("label")).checkpoint()
     for _ in range(max_iterations):
-        offers = edges.join(labels.withColumnRenamed("code", "src"), "src").select(
-            F.col("dst").alias("code"), "label")
-        updated = labels.unionByName(offers).groupBy("code").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "code").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        offers = edges.join(labels.withColumnRenamed("code", "src"), "src").select(F.col("dst").alias("code"), "label")
+        spread = labels.unionByName(offers).groupBy("code").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("code").alias("label"), F.col("label").alias("next"))
+        jumped = spread.join(hop, "label", "left").select(
+            "code", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label"))
+        updated = jumped.join(labels.withColumnRenamed("label", "old"), "code").checkpoint()
+        labels = updated.select("code", "label")
+        if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
     return labels.join(sizes, "label").select("code", F.col("label").alias("cluster_id"), "cluster_size")

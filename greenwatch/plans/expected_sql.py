@@ -483,3 +483,22 @@ cmp AS (
 SELECT region, week_of_year, vhi, p10, p90,
        CASE WHEN vhi < p10 THEN 'below_p10' WHEN vhi > p90 THEN 'above_p90' END AS alert
 FROM cmp WHERE alert IS NOT NULL"""
+
+# Connected dry tiles (class rank 1 or 2) that share a grid edge, by
+# reachability over the adjacency edges; the cluster id is the smallest code.
+DROUGHT_TILE_CLUSTERS = TILE_LATEST_CLASS.replace(
+    "\nSELECT t.code, t.name, t.\"row\", t.col, l.latest_week",
+    ",\nlatest_class AS (SELECT t.code, t.name, t.\"row\", t.col, l.latest_week", 1) + """),
+dry AS (SELECT code, "row", col FROM latest_class WHERE class_rank IN (1, 2)),
+edges AS (
+    SELECT a.code AS src, b.code AS dst FROM dry a JOIN dry b
+    ON abs(a."row" - b."row") + abs(a.col - b.col) = 1
+),
+reach(code, label) AS (
+    SELECT code, code FROM dry
+    UNION
+    SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.code
+),
+cluster AS (SELECT code, min(label) AS cluster_id FROM reach GROUP BY code)
+SELECT code, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS INTEGER) AS cluster_size FROM cluster"""
+DROUGHT_TILE_CLUSTERS = DROUGHT_TILE_CLUSTERS.replace("WITH ", "WITH RECURSIVE ", 1)
