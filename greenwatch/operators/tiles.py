@@ -48,6 +48,14 @@ def tile_placement(comparison: DataFrame, tiles: DataFrame) -> DataFrame:
     return joined.select("region", "name", "row", "col", *rest)
 
 
+def daily_tile_bands(daily: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Current-year days of map regions with their 10-90 band and tile cell:
+    the data of the daily small-multiple chart."""
+    cells = broadcast_if_small(tiles)
+    joined = daily.join(cells, daily["region"] == cells["code"], "inner")
+    return joined.select("region", "name", "row", "col", "date", "day_of_year", "vhi", "p10", "p90")
+
+
 def tile_latest_class(tiles: DataFrame, weekly: DataFrame) -> DataFrame:
     """Latest valued week of every tile's region, its mean and class; all
     tiles are kept. Weekly rows are cut to map regions before aggregating."""

@@ -502,3 +502,13 @@ reach(code, label) AS (
 cluster AS (SELECT code, min(label) AS cluster_id FROM reach GROUP BY code)
 SELECT code, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS INTEGER) AS cluster_size FROM cluster"""
 DROUGHT_TILE_CLUSTERS = DROUGHT_TILE_CLUSTERS.replace("WITH ", "WITH RECURSIVE ", 1)
+
+WEEKLY_BANDS = "WITH " + _WEEKLY + """
+SELECT region, week_of_year, '10-90' AS band, 1 AS band_rank, p10 AS lower, p90 AS upper, vhi FROM wcmp
+UNION ALL SELECT region, week_of_year, '20-80', 2, p20, p80, vhi FROM wcmp
+UNION ALL SELECT region, week_of_year, '30-70', 3, p30, p70, vhi FROM wcmp
+UNION ALL SELECT region, week_of_year, '40-60', 4, p40, p60, vhi FROM wcmp"""
+
+DAILY_TILE_BANDS = "WITH " + _DAILY + "," + _TILES + """
+SELECT d.region, t.name, t."row", t.col, d.date, d.day_of_year, d.vhi, d.p10, d.p90
+FROM dcmp d JOIN tiles t ON t.code = d.region"""

@@ -85,11 +85,15 @@ def timeline_table_replace(spark: SparkSession, data_dir: str, out_root: str | N
     return read_timeline_tables(spark, root)
 
 
-def export_timeline_csv(timelines: DataFrame, root: str, data_types=DATA_TYPES) -> None:
+def export_timeline_csv(timelines: DataFrame, root: str, data_types=DATA_TYPES, single_file: bool = False) -> None:
     """One comma-separated output with header per data type, rows ascending by
-    region then date across its ordered part files."""
+    region then date across its ordered part files. ``single_file`` merges the
+    sorted parts into one file in one task; use it only where a consumer needs
+    one file, since that task writes the whole type."""
     for t in data_types:
         rows = timelines.where(F.col("data_type") == t).select(*TIMELINE_COLUMNS).orderBy("region", "date")
+        if single_file:
+            rows = rows.coalesce(1)
         publish(rows, root, csv_export_name(t), fmt="csv")
 
 

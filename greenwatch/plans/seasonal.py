@@ -108,6 +108,17 @@ def season_bands(spark: SparkSession, data_dir: str, data_type: str = FOREST, cu
     return sg.season_bands(season_window(spark, data_dir, data_type, current_year))
 
 
+def weekly_bands(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
+    """The four nested weekly bands for every current-year week (no season clip)."""
+    return sg.season_bands(weekly_vs_history(spark, data_dir, data_type, current_year))
+
+
+def daily_tile_bands(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
+    """Daily comparison of map regions placed in their tile cells."""
+    tiles = ti.region_tiles(inputs.tile_layout(spark, data_dir))
+    return ti.daily_tile_bands(daily_vs_history(spark, data_dir, data_type, current_year), tiles)
+
+
 def daily_band_exceedance(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     return al.daily_band_exceedance(daily_vs_history(spark, data_dir, data_type, current_year))
 
