@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from greenwatch.operators import observations as ob
 from greenwatch.operators import timeline as tl
@@ -90,4 +89,3 @@ def region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse(inputs.tile_layout(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from greenwatch.operators import seasonal as se
 from greenwatch.operators.observations import approx_series_per_file
-from greenwatch.sources.observations import OBSERVATION_SCHEMA
+
 
 
 def exact_quantile(values, q):

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from greenwatch.operators.timeline import mirror_timeline
 from greenwatch.sources.observations import read_mirror

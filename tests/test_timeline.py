@@ -1,7 +1,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from greenwatch.operators.observations import observation_scan, quality_gate
 from greenwatch.operators.timeline import daily_timeline, merge_timeline, rolling_mean, timeline_coverage_gaps
