@@ -133,28 +133,35 @@ def seasonal_peak_week(timeline: DataFrame) -> DataFrame:
     )
 
 
-def merge_timeline(stored: DataFrame, all_rows_scan: DataFrame, new_rows_scan: DataFrame,
-                   min_availability: float = MIN_AVAILABILITY) -> DataFrame:
-    """Upsert a stored timeline with newly published rows.
-
-    Keys touched by a new gated row are recomputed from all their rows, old and
-    new; other stored rows are kept as they are; new keys are inserted. Only
-    the touched keys' rows are read back from the observation table.
-    """
-    keys = ["data_type", "region", "date"]
+def recompute_touched(all_rows_scan: DataFrame, new_rows_scan: DataFrame,
+                      min_availability: float = MIN_AVAILABILITY) -> DataFrame:
+    """Timeline rows of every key a new gated row touches, recomputed from all
+    the key's rows, old and new. Only those keys' rows are read back from the
+    observation table."""
     touched = (
         gated(new_rows_scan, min_availability)
-        .select("data_type", "region", F.col("day").alias("date"))
+        .select("data_type", "region", "day")
         .distinct()
     )
-    touched_rows = all_rows_scan.join(
-        touched.withColumnRenamed("date", "day"), ["data_type", "region", "day"], "left_semi"
-    )
-    recomputed = daily_timeline(touched_rows, min_availability)
-    kept = stored.join(touched, keys, "left_anti")
+    touched_rows = all_rows_scan.join(touched, ["data_type", "region", "day"], "left_semi")
+    return daily_timeline(touched_rows, min_availability)
+
+
+def merge_timeline(stored: DataFrame, all_rows_scan: DataFrame, new_rows_scan: DataFrame,
+                   min_availability: float = MIN_AVAILABILITY) -> DataFrame:
+    """Upsert a stored timeline with newly published rows: touched keys are
+    recomputed from all their rows, other stored rows are kept as they are,
+    new keys are inserted."""
+    recomputed = recompute_touched(all_rows_scan, new_rows_scan, min_availability)
+    kept = stored.join(recomputed.select("data_type", "region", "date"), ["data_type", "region", "date"], "left_anti")
     return kept.unionByName(recomputed.select(*stored.columns))
 
 
+def timeline_partition(timeline: DataFrame):
+    """Storage partition of a timeline row: data type and calendar year."""
+    return F.concat_ws("_", F.col("data_type"), F.year("date").cast("string"))
+
+
 def valued_days(timeline: DataFrame) -> DataFrame:
     """Timeline rows whose value is neither NULL nor NaN."""
     return timeline.where(is_valued("vhi"))

@@ -19,15 +19,17 @@ from greenwatch.operators import seasonal as se
 from greenwatch.operators import segments as sg
 from greenwatch.operators import tiles as ti
 from greenwatch.operators.observations import observation_scan
-from greenwatch.operators.timeline import daily_timeline, merge_timeline
+from greenwatch.operators.timeline import daily_timeline, recompute_touched, timeline_partition
 from greenwatch.plans import inputs
 from greenwatch.session import output_root
 from greenwatch.sinks.tables import (
     publish,
     publish_and_read,
+    publish_by_partition,
     publish_partitions,
     read_published,
     read_published_or_empty,
+    upsert_by_partition,
 )
 
 # Fixed schema of a stored timeline table (one per data type).
@@ -122,13 +124,20 @@ def incremental_timeline_merge(spark: SparkSession, data_dir: str, cutoff: dt.da
                                out_root: str | None = None) -> DataFrame:
     """Build the stored timeline from rows published before ``cutoff``, then
     merge the rows published from ``cutoff`` on: touched keys are recomputed
-    from all their rows, other rows are kept, new keys are inserted."""
+    from all their rows, other rows are kept, new keys are inserted.
+
+    The table is stored by data type and year, and the merge rewrites only the
+    partitions holding touched keys; the others keep their files.
+    """
     root = _root(spark, out_root)
     obs = inputs.observations(spark, data_dir)
     published_before = F.col("published_at") < F.lit(cutoff)
-    stored = publish_and_read(daily_timeline(observation_scan(obs.where(published_before))), root, "merged_timeline")
-    merged = merge_timeline(stored, observation_scan(obs), observation_scan(obs.where(~published_before)))
-    return publish_and_read(merged, root, "merged_timeline", schema=stored.schema)
+    stored = daily_timeline(observation_scan(obs.where(published_before)))
+    part = timeline_partition(stored)
+    publish_by_partition(stored, root, "merged_timeline", part)
+    changed = recompute_touched(observation_scan(obs), observation_scan(obs.where(~published_before)))
+    upsert_by_partition(changed, root, "merged_timeline", ["data_type", "region", "date"], part)
+    return read_published(spark, root, "merged_timeline", schema=stored.schema)
 
 
 def _publish_both(df: DataFrame, root: str, name: str) -> DataFrame:

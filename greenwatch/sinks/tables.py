@@ -14,7 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("format", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("parts", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -37,8 +38,9 @@ def new_version() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, root: str, name: str, version: str, path: str, fmt: str) -> None:
-    record = [(name, version, path, fmt, dt.datetime.now(dt.timezone.utc))]
+def _commit(spark: SparkSession, root: str, name: str, version: str, path: str, fmt: str,
+            parts: dict[str, str] | None = None) -> None:
+    record = [(name, version, path, fmt, dt.datetime.now(dt.timezone.utc), parts)]
     spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
         f"{root}/{name}/_commits/{version}"
     )
@@ -75,6 +77,11 @@ def read_published(spark: SparkSession, root: str, name: str, schema: T.StructTy
     commit = latest_commit(spark, root, name)
     if commit is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
+    if commit["parts"]:
+        if schema is None:
+            raise ValueError(f"{name} is stored by partition; pass its schema to read it")
+        folders = sorted(commit["parts"].values())
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
     reader = spark.read.format(commit["format"])
     opts = dict(CSV_OPTIONS) if commit["format"] == "csv" else {}
     opts.update(options or {})
@@ -110,3 +117,47 @@ def read_published_or_empty(spark: SparkSession, root: str, name: str, schema: T
         return read_published(spark, root, name, schema=schema)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+PART = "_part"
+
+
+def _part_folders(base: str, values) -> dict[str, str]:
+    return {str(v): f"{base}/{PART}={v}" for v in values}
+
+
+def publish_by_partition(df: DataFrame, root: str, name: str, part: Column) -> None:
+    """Write ``df`` as a new version stored by ``part`` (one folder per value,
+    data files keep every column) and commit the partition folders."""
+    version = new_version()
+    base = f"{root}/{name}/{version}"
+    tagged = df.withColumn(PART, part.cast("string"))
+    values = [r[0] for r in tagged.select(PART).distinct().collect()]
+    tagged.write.mode("errorifexists").partitionBy(PART).parquet(base)
+    _commit(df.sparkSession, root, name, version, base, "parquet", _part_folders(base, values))
+
+
+def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Column) -> None:
+    """Replace the rows of ``changed``'s keys, rewriting only the partitions
+    those rows fall in; every other partition keeps its folder unchanged.
+
+    The touched partition values are collected to the driver: they number at
+    most the partitions of the table (e.g. years x data types), not rows.
+    """
+    spark = changed.sparkSession
+    commit = latest_commit(spark, root, name)
+    old = dict(commit["parts"]) if commit is not None and commit["parts"] else {}
+    tagged = changed.withColumn(PART, part.cast("string"))
+    touched = [r[0] for r in tagged.select(PART).distinct().collect()]
+    if not touched:
+        return
+    version = new_version()
+    base = f"{root}/{name}/{version}"
+    rewrite = tagged
+    previous = [old[v] for v in touched if v in old]
+    if previous:
+        before = spark.read.schema(changed.schema).option("recursiveFileLookup", "true").parquet(*previous)
+        kept = before.join(changed.select(*keys), list(keys), "left_anti").withColumn(PART, part.cast("string"))
+        rewrite = kept.unionByName(tagged)
+    rewrite.write.mode("errorifexists").partitionBy(PART).parquet(base)
+    _commit(spark, root, name, version, base, "parquet", {**old, **_part_folders(base, touched)})

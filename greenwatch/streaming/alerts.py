@@ -78,7 +78,7 @@ def start_weekly_alerts(spark: SparkSession, landing_dir: str, current_year: int
                            year, data_type, grace_days)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = upsert(batch, root, TIMELINE, ("region", "date"))
+        stored = upsert(batch, root, TIMELINE, ("region", "date"), F.year("date"))
         publish(alerts_from_timeline(stored, year, grace_days), root, ALERTS)
 
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)

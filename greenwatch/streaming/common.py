@@ -6,10 +6,10 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from greenwatch.sinks.tables import latest_commit, publish, read_published
+from greenwatch.sinks.tables import latest_commit, publish, read_published, upsert_by_partition
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, glob: str = "*.parquet",
@@ -47,10 +47,15 @@ def read_or_none(spark: SparkSession, root: str, name: str, schema: T.StructType
         return spark.createDataFrame([], schema)
 
 
-def upsert(changed: DataFrame, root: str, name: str, keys: Sequence[str]) -> DataFrame:
+def upsert(changed: DataFrame, root: str, name: str, keys: Sequence[str], part: Column | None = None) -> DataFrame:
     """Replace the rows of ``changed``'s keys in table ``name`` (inserting new
-    keys) and commit a new version; returns the new content read back."""
+    keys) and commit a new version; returns the new content read back. With
+    ``part``, the table is stored by that expression and only the partitions
+    the changed rows fall in are rewritten."""
     spark = changed.sparkSession
+    if part is not None:
+        upsert_by_partition(changed, root, name, keys, part)
+        return read_published(spark, root, name, schema=changed.schema)
     current = read_or_none(spark, root, name, changed.schema)
     merged = changed if current is None else current.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
     publish(merged, root, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from greenwatch.operators.observations import observation_scan
-from greenwatch.operators.timeline import daily_timeline
+from greenwatch.operators.timeline import daily_timeline, timeline_partition
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
 from greenwatch.streaming.common import file_stream, stream_locations, read_or_none, run_to_end, upsert
 
@@ -28,7 +28,7 @@ def start_daily_timeline(spark: SparkSession, landing_dir: str, glob: str = "*.p
     stream = timeline_stream(file_stream(spark, landing_dir, OBSERVATION_SCHEMA, glob, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, root, table, TIMELINE_KEYS)
+        upsert(batch, root, table, TIMELINE_KEYS, timeline_partition(batch))
 
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     stored = read_or_none(spark, root, table, stream.schema)

@@ -56,3 +56,21 @@ def test_incremental_merge_equals_rebuild(spark, data_root):
     cutoff = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     merged = outputs.incremental_timeline_merge(spark, d, cutoff, out_root=root)
     assert_rows_equal(merged.collect(), observations.daily_timeline(spark, d).collect())
+
+
+def test_upsert_rewrites_only_touched_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from greenwatch.sinks.tables import latest_commit, publish_by_partition, upsert_by_partition
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, 2024, 1.0), (2, 2024, 2.0), (3, 2025, 3.0)], "k bigint, year int, v double")
+    part = F.col("year")
+    publish_by_partition(rows, root, "t", part)
+    before = dict(latest_commit(spark, root, "t")["parts"])
+    changed = spark.createDataFrame([(2, 2024, 20.0), (4, 2024, 4.0)], "k bigint, year int, v double")
+    upsert_by_partition(changed, root, "t", ["k"], part)
+    after = dict(latest_commit(spark, root, "t")["parts"])
+    assert after["2025"] == before["2025"] and after["2024"] != before["2024"]
+    got = sorted(tuple(r) for r in read_published(spark, root, "t", schema=rows.schema).collect())
+    assert got == [(1, 2024, 1.0), (2, 2024, 20.0), (3, 2025, 3.0), (4, 2024, 4.0)]
