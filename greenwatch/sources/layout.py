@@ -18,3 +18,19 @@ LAYOUT_SCHEMA = T.StructType(
 
 def read_tile_layout(spark: SparkSession, path: str) -> DataFrame:
     return read_typed(spark, path, LAYOUT_SCHEMA, "tile_layout")
+
+
+def read_tile_layout_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The layout from its comma-separated form (header ``ID,row,col``, where
+    ``ID`` is ``code|name``). Lines that are not layout rows, such as trailing
+    notes after the table, are dropped: their row or column is not an integer."""
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("header", "true").option("mode", "PERMISSIVE").schema(
+        "ID string, row string, col string").csv(path)
+    typed = raw.select(
+        F.col("ID").alias("tile_id"),
+        F.col("row").try_cast("int").alias("row"),
+        F.col("col").try_cast("int").alias("col"),
+    )
+    return typed.where(F.col("tile_id").contains("|") & F.col("row").isNotNull() & F.col("col").isNotNull())
