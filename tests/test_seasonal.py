@@ -14,6 +14,7 @@ TIMELINE = "data_type string, region bigint, date date, vhi double"
 
 
 def timeline(spark, rows, region=1):
+    """Timeline rows, made up for the test, from ('YYYY-MM-DD', vhi) pairs."""
     df = spark.createDataFrame([("forest", region, dt.date.fromisoformat(d), v) for d, v in rows], TIMELINE)
     return df.withColumn("day_of_year", F.dayofyear("date"))
 

@@ -12,7 +12,7 @@ UTC = dt.timezone.utc
 
 
 def obs(spark, rows):
-    """Observation rows from (region, 'YYYY-MM-DD', vhi, availability[, file_name]) tuples."""
+    """Observation rows, made up for the test, from (region, 'YYYY-MM-DD', vhi, availability[, file_name]) tuples."""
     full = []
     for r in rows:
         region, day, vhi, avail = r[:4]
