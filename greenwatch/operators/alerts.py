@@ -28,9 +28,15 @@ def daily_band_exceedance(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataF
     return flagged.select(*keys, "date", "vhi", "p10", "p90", "side", margin.alias("margin"))
 
 
+def band_alert(v: str = "vhi", low: str = "p10", high: str = "p90"):
+    """'below_p10' / 'above_p90' when the value leaves the band, else NULL;
+    NULL or NaN never alerts and a value on a bound is inside."""
+    return F.when(_below(v, low), F.lit("below_p10")).when(_above(v, high), F.lit("above_p90"))
+
+
 def below_baseline_alerts(weekly: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Weeks below the historical 10th or above the 90th percentile."""
-    alert = F.when(_below("vhi", "p10"), F.lit("below_p10")).when(_above("vhi", "p90"), F.lit("above_p90"))
+    alert = band_alert()
     return weekly.select(*keys, "week_of_year", "vhi", "p10", "p90", alert.alias("alert")).where(
         F.col("alert").isNotNull()
     )

@@ -5,7 +5,7 @@ A current-year row is late, and ignored, when it is published more than
 week); earlier years' rows always count, since they only feed the baseline.
 The state store keeps one daily aggregate per (region, day) with the latest
 publication instant seen; each batch upserts the changed days and recomputes
-the alerts. A week counts as closed once the stream has seen a row published
+only the weeks they touch. A week counts as closed once the stream has seen a row published
 ``grace_days`` after its close; the stored alert table marks that.
 """
 
@@ -13,15 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from greenwatch.functions.calendar import MICROS_PER_DAY, day_of_year, iso_week, iso_week_end, year_start
+from greenwatch.functions.calendar import MICROS_PER_DAY, day_of_year, iso_week_end, year_start
 from greenwatch.operators import seasonal as se
-from greenwatch.operators.alerts import below_baseline_alerts
+from greenwatch.operators.alerts import band_alert
 from greenwatch.operators.observations import passes_gate, typed_rows_with_published
 from greenwatch.plans.inputs import resolve_year
 from greenwatch.sinks.tables import publish, read_published
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
-from greenwatch.streaming.common import file_stream, stream_locations, run_to_end, upsert
+from greenwatch.streaming.common import file_stream, read_or_none, run_to_end, stream_locations, upsert
 
 GRACE_DAYS = 14
 TIMELINE = "streaming_alert_timeline"
@@ -55,36 +56,99 @@ def on_time_daily(observations: DataFrame, current_year: int, data_type: str = "
 
 
 def alerts_from_timeline(timeline: DataFrame, current_year: int, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Alerts of every current-year week, flagged closed once the stream has
-    seen a publication past the week's close plus the grace period."""
-    current = se.current_slice(timeline, current_year)
-    weekly = se.weekly_vs_history(se.weekly_mean(current), se.weekly_baseline(se.history_slice(timeline, current_year)))
-    alerts = below_baseline_alerts(weekly)
+    """Alerts of every current-year week from a whole stored timeline, flagged
+    closed once a publication past the week's close plus the grace period has
+    been seen. The stream itself updates only touched weeks (see below)."""
+    status = week_status(timeline, timeline, current_year, grace_days)
     seen = timeline.agg(F.max(F.unix_micros("last_published"))).first()[0]
-    closes = current.groupBy(iso_week("date").alias("week_of_year")).agg(
+    return alerts_of(status, seen)
+
+
+def week_status(current_rows: DataFrame, history_rows: DataFrame, current_year: int,
+                grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Per current-year (region, week): weekly mean, 10th/90th percentiles of
+    the history, alert (or NULL) and the instant the week closes."""
+    current = se.current_slice(current_rows, current_year)
+    base = se.weekly_baseline(se.history_slice(history_rows, current_year), quantiles=(0.1, 0.9))
+    return week_status_from(current, base, grace_days)
+
+
+def week_status_from(current: DataFrame, base: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    weekly = se.with_week(current).groupBy("region", "week_of_year").agg(
+        F.avg(F.nanvl("vhi", F.lit(None).cast("double"))).alias("vhi"),
         F.max(close_micros(F.col("date"), grace_days)).alias("closes"))
+    cmp = weekly.join(base, ["region", "week_of_year"], "left")
+    return cmp.select("region", "week_of_year", "vhi", "p10", "p90", band_alert().alias("alert"), "closes")
+
+
+def alerts_of(status: DataFrame, seen) -> DataFrame:
     closed = F.coalesce(F.col("closes") <= F.lit(seen if seen is not None else -1), F.lit(False))
-    return alerts.join(closes, "week_of_year", "left").select(*ALERT_COLUMNS, closed.alias("week_closed"))
+    return status.where(F.col("alert").isNotNull()).select(*ALERT_COLUMNS, closed.alias("week_closed"))
+
+
+PROGRESS = "streaming_alert_progress"
+BASELINE = "streaming_alert_baseline"
+STATUS = "streaming_alert_weeks"
 
 
 def start_weekly_alerts(spark: SparkSession, landing_dir: str, current_year: int | None = None,
                         glob: str = "*.parquet", data_type: str = "forest", grace_days: int = GRACE_DAYS,
                         out_root: str | None = None, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Run the stream over all files available now; returns the current alerts."""
+    """Run the stream over all files available now; returns the current alerts.
+
+    Each batch upserts the changed days, then recomputes only what they touch:
+    the baseline of (region, week) keys that got history days, and the status
+    of those keys plus the keys that got current-year days. Baseline and
+    status tables are stored by week and upserted by key; the latest
+    publication seen is kept in a one-row progress table.
+    """
     year = resolve_year(spark, current_year)
     root, checkpoint = stream_locations(spark, f"{ALERTS}-{year}-{data_type}", landing_dir, glob, out_root, checkpoint)
     stream = on_time_daily(file_stream(spark, landing_dir, OBSERVATION_SCHEMA, glob, max_files_per_trigger),
                            year, data_type, grace_days)
+    week = F.col("week_of_year")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = upsert(batch, root, TIMELINE, ("region", "date"), F.year("date"))
-        publish(alerts_from_timeline(stored, year, grace_days), root, ALERTS)
+        keys = se.with_week(batch).select(
+            "region", "week_of_year", (F.col("date") < F.lit(year_start(year))).alias("history")).distinct()
+        history_keys = keys.where("history").select("region", "week_of_year").distinct()
+        touched = keys.select("region", "week_of_year").distinct()
+        history_rows = se.with_week(se.history_slice(stored, year)).join(history_keys, ["region", "week_of_year"], "left_semi")
+        base_changed = se.weekly_baseline(history_rows.drop("week_of_year"), quantiles=(0.1, 0.9))
+        base = upsert(base_changed, root, BASELINE, ("region", "week_of_year"), week)
+        current = se.with_week(se.current_slice(stored, year)).join(touched, ["region", "week_of_year"], "left_semi")
+        status = week_status_from(current.drop("week_of_year"), base.join(touched, ["region", "week_of_year"], "left_semi"),
+                                  grace_days)
+        upsert(status, root, STATUS, ("region", "week_of_year"), week)
+        seen_before = read_or_none(spark, root, PROGRESS, PROGRESS_SCHEMA)
+        batch_seen = batch.agg(F.max(F.unix_micros("last_published")).alias("seen"))
+        both = batch_seen if seen_before is None else batch_seen.unionByName(seen_before)
+        publish(both.agg(F.max("seen").alias("seen")), root, PROGRESS)
 
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    status = read_or_none(spark, root, STATUS, STATUS_SCHEMA)
+    if status is None:
+        return spark.createDataFrame([], STATUS_SCHEMA).select(*ALERT_COLUMNS)
+    progress = read_or_none(spark, root, PROGRESS, PROGRESS_SCHEMA)
+    seen = progress.first()["seen"] if progress is not None else None
+    publish(alerts_of(status, seen), root, ALERTS)
     return read_published(spark, root, ALERTS).select(*ALERT_COLUMNS)
 
 
+PROGRESS_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
+STATUS_SCHEMA = T.StructType([
+    T.StructField("region", T.LongType()),
+    T.StructField("week_of_year", T.IntegerType()),
+    T.StructField("vhi", T.DoubleType()),
+    T.StructField("p10", T.DoubleType()),
+    T.StructField("p90", T.DoubleType()),
+    T.StructField("alert", T.StringType()),
+    T.StructField("closes", T.LongType()),
+])
+
+
 def streaming_weekly_alerts(spark: SparkSession, data_dir: str, current_year: int | None = None,
                             out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """The alerts after streaming the folder's observation table."""

@@ -55,7 +55,8 @@ def upsert(changed: DataFrame, root: str, name: str, keys: Sequence[str], part:
     spark = changed.sparkSession
     if part is not None:
         upsert_by_partition(changed, root, name, keys, part)
-        return read_published(spark, root, name, schema=changed.schema)
+        stored = read_or_none(spark, root, name, changed.schema)
+        return stored if stored is not None else spark.createDataFrame([], changed.schema)
     current = read_or_none(spark, root, name, changed.schema)
     merged = changed if current is None else current.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
     publish(merged, root, name)
