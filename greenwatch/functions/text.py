@@ -30,6 +30,31 @@ def data_type_of(file_name: Column | str, data_types=DATA_TYPES) -> Column:
     return expr
 
 
+def data_type_code(file_name: Column | str, data_types=DATA_TYPES) -> Column:
+    """1-based position in ``data_types`` of the file's data type, else NULL.
+
+    Same rule as ``data_type_of``; an integer key hashes and compares faster
+    than a string in large aggregations, and ``data_type_name`` restores the
+    name once rows are aggregated."""
+    file_name = F.col(file_name) if isinstance(file_name, str) else file_name
+    lowered = F.lower(file_name)
+    expr = F.lit(None).cast("int")
+    for code in range(len(data_types), 0, -1):
+        expr = F.when(lowered.contains(data_types[code - 1]), F.lit(code)).otherwise(expr)
+    return expr
+
+
+def data_type_name(code: Column | str, data_types=DATA_TYPES) -> Column:
+    """Name of a data type code from ``data_type_code``."""
+    code = F.col(code) if isinstance(code, str) else code
+    return F.element_at(F.array(*[F.lit(n) for n in data_types]), code)
+
+
+def code_of(data_type: str, data_types=DATA_TYPES) -> int:
+    """The code of a data type name (0, matching nothing, for unknown names)."""
+    return data_types.index(data_type) + 1 if data_type in data_types else 0
+
+
 def is_refreshed(file_name: Column | str) -> Column:
     """Case-sensitive test for the refresh marker (a plain substring, not LIKE)."""
     file_name = F.col(file_name) if isinstance(file_name, str) else file_name

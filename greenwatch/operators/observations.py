@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import MICROS_PER_DAY, utc_day
-from greenwatch.functions.text import data_type_of
+from greenwatch.functions.text import data_type_code, data_type_of
 from greenwatch.operators.common import valued
 
 # Rows with availability strictly above this share of cloud-free pixels are used.
@@ -31,6 +31,19 @@ def observation_scan(obs: DataFrame) -> DataFrame:
     return typed.where(F.col("data_type").isNotNull())
 
 
+def coded_scan(obs: DataFrame) -> DataFrame:
+    """As ``observation_scan`` with the data type as its integer code
+    (``type_code``), the cheaper form for the timeline aggregation."""
+    typed = obs.select(
+        data_type_code("file_name").alias("type_code"),
+        F.col("REGION_NR").alias("region"),
+        utc_day("date").alias("day"),
+        "vhi_mean",
+        "availability_percentage",
+    )
+    return typed.where(F.col("type_code").isNotNull())
+
+
 def passes_gate(min_availability: float = MIN_AVAILABILITY):
     """Strict availability gate: exactly the threshold and NULL fail."""
     return F.col("availability_percentage") > F.lit(min_availability)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import day_of_year, iso_week
+from greenwatch.functions.text import data_type_name
 from greenwatch.operators.common import is_valued, valued
 from greenwatch.operators.observations import MIN_AVAILABILITY, passes_gate
 
@@ -24,17 +25,18 @@ def gated(scan: DataFrame, min_availability: float = MIN_AVAILABILITY) -> DataFr
 
 
 def daily_timeline(scan: DataFrame, min_availability: float = MIN_AVAILABILITY) -> DataFrame:
-    """One mean value per data type, region and day from the gated rows.
+    """One mean value per data type, region and day from the gated rows
+    (``observation_scan`` or ``coded_scan`` rows).
 
     NULL values are skipped, a day of only NULLs is NULL and a NaN makes the
     day NaN. Repeated rows count each time. The aggregate runs partially before
     the shuffle, so a hot region is reduced map-side.
     """
-    daily = gated(scan, min_availability).groupBy("data_type", "region", "day").agg(
-        F.avg("vhi_mean").alias("vhi")
-    )
+    key = "type_code" if "type_code" in scan.columns else "data_type"
+    daily = gated(scan, min_availability).groupBy(key, "region", "day").agg(F.avg("vhi_mean").alias("vhi"))
+    data_type = data_type_name("type_code") if key == "type_code" else F.col("data_type")
     return daily.select(
-        "data_type",
+        data_type.alias("data_type"),
         "region",
         F.col("day").alias("date"),
         day_of_year("day").alias("day_of_year"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import default_current_year, utc_instant, year_start
-from greenwatch.operators.observations import observation_scan
+from greenwatch.functions.text import code_of
+from greenwatch.operators.observations import coded_scan, observation_scan
 from greenwatch.operators.timeline import daily_timeline
 from greenwatch.sources.catalog import read_catalog_pages
 from greenwatch.sources.layout import read_tile_layout
@@ -72,7 +73,10 @@ def scan(spark: SparkSession, data_dir: str, data_type: str | None = None,
 def timeline_of(obs: DataFrame, data_type: str | None = None,
                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Daily timeline of observation rows, optionally one data type and a day range."""
-    return daily_timeline(scan_of(obs, data_type, start, end))
+    rows = coded_scan(observations_between(obs, start, end))
+    if data_type is not None:
+        rows = rows.where(F.col("type_code") == F.lit(code_of(data_type)))
+    return daily_timeline(rows)
 
 
 def timeline(spark: SparkSession, data_dir: str, data_type: str | None = None,
