@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import MICROS_PER_DAY, utc_day
-from greenwatch.functions.text import data_type_code, data_type_of
+from greenwatch.functions.text import data_type_code, data_type_name, data_type_of
 from greenwatch.operators.common import valued
 
 # Rows with availability strictly above this share of cloud-free pixels are used.
@@ -44,6 +44,14 @@ def coded_scan(obs: DataFrame) -> DataFrame:
     return typed.where(F.col("type_code").isNotNull())
 
 
+def _type_key(rows: DataFrame) -> str:
+    return "type_code" if "type_code" in rows.columns else "data_type"
+
+
+def _type_name(key: str):
+    return (data_type_name("type_code") if key == "type_code" else F.col("data_type")).alias("data_type")
+
+
 def passes_gate(min_availability: float = MIN_AVAILABILITY):
     """Strict availability gate: exactly the threshold and NULL fail."""
     return F.col("availability_percentage") > F.lit(min_availability)
@@ -53,25 +61,28 @@ def quality_gate(scan: DataFrame, min_availability: float = MIN_AVAILABILITY) ->
     """Per data type and region: rows, rows passing the gate, rows exactly at
     the threshold and rows without availability."""
     a = F.col("availability_percentage")
-    return scan.groupBy("data_type", "region").agg(
+    key = _type_key(scan)
+    counts = scan.groupBy(key, "region").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(passes_gate(min_availability)).alias("n_passed"),
         F.count_if(a == F.lit(min_availability)).alias("n_at_threshold"),
         F.count_if(a.isNull()).alias("n_null_availability"),
     )
+    return counts.select(_type_name(key), "region", "n_rows", "n_passed", "n_at_threshold", "n_null_availability")
 
 
 def availability_profile(scan: DataFrame, min_availability: float = MIN_AVAILABILITY) -> DataFrame:
     """Monthly availability per data type and region, with the gate's pass share."""
+    key = _type_key(scan)
     monthly = scan.groupBy(
-        "data_type", "region", F.year("day").alias("year"), F.month("day").alias("month")
+        key, "region", F.year("day").alias("year"), F.month("day").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(passes_gate(min_availability)).alias("n_passed"),
         F.avg("availability_percentage").alias("mean_availability"),
     )
     return monthly.select(
-        "data_type",
+        _type_name(key),
         "region",
         "year",
         "month",
@@ -120,7 +131,8 @@ def duplicate_observations(obs: DataFrame) -> DataFrame:
 def revised_observations(scan_with_published: DataFrame) -> DataFrame:
     """Region-days whose rows come from at least two files, with value and
     publication spread. Input: typed rows with ``published_at``."""
-    agg = scan_with_published.groupBy("data_type", "region", "day").agg(
+    key = _type_key(scan_with_published)
+    agg = scan_with_published.groupBy(key, "region", "day").agg(
         F.count_distinct("file_name").alias("n_files"),
         F.count(F.lit(1)).alias("n_rows"),
         F.min(valued("vhi_mean")).alias("min_vhi"),
@@ -128,20 +140,23 @@ def revised_observations(scan_with_published: DataFrame) -> DataFrame:
         F.min("published_at").alias("first_published"),
         F.max("published_at").alias("last_published"),
     )
-    return agg.where(F.col("n_files") >= 2)
+    return agg.where(F.col("n_files") >= 2).select(
+        _type_name(key), "region", "day", "n_files", "n_rows", "min_vhi", "max_vhi", "first_published", "last_published")
 
 
-def typed_rows_with_published(obs: DataFrame) -> DataFrame:
-    """Typed rows (as ``observation_scan``) that keep ``published_at``."""
+def typed_rows_with_published(obs: DataFrame, coded: bool = False) -> DataFrame:
+    """Typed rows (as ``observation_scan``) that keep ``published_at``; with
+    ``coded`` the type is the integer ``type_code``."""
+    type_col = data_type_code("file_name").alias("type_code") if coded else data_type_of("file_name").alias("data_type")
     typed = obs.select(
-        data_type_of("file_name").alias("data_type"),
+        type_col,
         F.col("REGION_NR").alias("region"),
         utc_day("date").alias("day"),
         "vhi_mean",
         "file_name",
         "published_at",
     )
-    return typed.where(F.col("data_type").isNotNull())
+    return typed.where(F.col("type_code" if coded else "data_type").isNotNull())
 
 
 def late_arrivals(obs: DataFrame, lag_days: int = 30) -> DataFrame:

@@ -23,11 +23,11 @@ def observation_quarantine(spark: SparkSession, data_dir: str, out_root: str | N
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ob.quality_gate(inputs.scan(spark, data_dir))
+    return ob.quality_gate(ob.coded_scan(inputs.observations(spark, data_dir)))
 
 
 def availability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ob.availability_profile(inputs.scan(spark, data_dir))
+    return ob.availability_profile(ob.coded_scan(inputs.observations(spark, data_dir)))
 
 
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revised_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ob.revised_observations(ob.typed_rows_with_published(inputs.observations(spark, data_dir)))
+    return ob.revised_observations(ob.typed_rows_with_published(inputs.observations(spark, data_dir), coded=True))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, lag_days: int = 30) -> DataFrame:
