@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -128,12 +129,19 @@ def _part_folders(base: str, values) -> dict[str, str]:
 
 def publish_by_partition(df: DataFrame, root: str, name: str, part: Column) -> None:
     """Write ``df`` as a new version stored by ``part`` (one folder per value,
-    data files keep every column) and commit the partition folders."""
+    data files keep every column) and commit the partition folders.
+
+    The rows are persisted while the partition values are collected and the
+    version is written, so the input plan runs once.
+    """
     version = new_version()
     base = f"{root}/{name}/{version}"
-    tagged = df.withColumn(PART, part.cast("string"))
-    values = [r[0] for r in tagged.select(PART).distinct().collect()]
-    tagged.write.mode("errorifexists").partitionBy(PART).parquet(base)
+    tagged = df.withColumn(PART, part.cast("string")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        values = [r[0] for r in tagged.select(PART).distinct().collect()]
+        tagged.write.mode("errorifexists").partitionBy(PART).parquet(base)
+    finally:
+        tagged.unpersist()
     _commit(df.sparkSession, root, name, version, base, "parquet", _part_folders(base, values))
 
 
@@ -142,22 +150,26 @@ def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Co
     those rows fall in; every other partition keeps its folder unchanged.
 
     The touched partition values are collected to the driver: they number at
-    most the partitions of the table (e.g. years x data types), not rows.
+    most the partitions of the table (e.g. years x data types), not rows. The
+    changed rows are persisted meanwhile, so their plan runs once.
     """
     spark = changed.sparkSession
     commit = latest_commit(spark, root, name)
     old = dict(commit["parts"]) if commit is not None and commit["parts"] else {}
-    tagged = changed.withColumn(PART, part.cast("string"))
-    touched = [r[0] for r in tagged.select(PART).distinct().collect()]
-    if not touched:
-        return
-    version = new_version()
-    base = f"{root}/{name}/{version}"
-    rewrite = tagged
-    previous = [old[v] for v in touched if v in old]
-    if previous:
-        before = spark.read.schema(changed.schema).option("recursiveFileLookup", "true").parquet(*previous)
-        kept = before.join(changed.select(*keys), list(keys), "left_anti").withColumn(PART, part.cast("string"))
-        rewrite = kept.unionByName(tagged)
-    rewrite.write.mode("errorifexists").partitionBy(PART).parquet(base)
+    tagged = changed.withColumn(PART, part.cast("string")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in tagged.select(PART).distinct().collect()]
+        if not touched:
+            return
+        version = new_version()
+        base = f"{root}/{name}/{version}"
+        rewrite = tagged
+        previous = [old[v] for v in touched if v in old]
+        if previous:
+            before = spark.read.schema(changed.schema).option("recursiveFileLookup", "true").parquet(*previous)
+            kept = before.join(tagged.select(*keys), list(keys), "left_anti").withColumn(PART, part.cast("string"))
+            rewrite = kept.unionByName(tagged)
+        rewrite.write.mode("errorifexists").partitionBy(PART).parquet(base)
+    finally:
+        tagged.unpersist()
     _commit(spark, root, name, version, base, "parquet", {**old, **_part_folders(base, touched)})
