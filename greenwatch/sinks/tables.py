@@ -11,6 +11,7 @@ never reused, so no run can clobber another's files.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -123,7 +124,15 @@ def read_published_or_empty(spark: SparkSession, root: str, name: str, schema: T
 PART = "_part"
 
 
+PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
+
+
 def _part_folders(base: str, values) -> dict[str, str]:
+    """Folder of each partition value. Values must be plain (letters, digits,
+    '_', '.', '-'), which Spark writes into folder names unescaped."""
+    bad = [v for v in values if v is None or not PLAIN_VALUE.match(str(v))]
+    if bad:
+        raise ValueError(f"partition values must be plain text: {bad[:5]}")
     return {str(v): f"{base}/{PART}={v}" for v in values}
 
 
@@ -138,11 +147,11 @@ def publish_by_partition(df: DataFrame, root: str, name: str, part: Column) -> N
     base = f"{root}/{name}/{version}"
     tagged = df.withColumn(PART, part.cast("string")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        values = [r[0] for r in tagged.select(PART).distinct().collect()]
+        folders = _part_folders(base, [r[0] for r in tagged.select(PART).distinct().collect()])
         tagged.write.mode("errorifexists").partitionBy(PART).parquet(base)
     finally:
         tagged.unpersist()
-    _commit(df.sparkSession, root, name, version, base, "parquet", _part_folders(base, values))
+    _commit(df.sparkSession, root, name, version, base, "parquet", folders)
 
 
 def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Column) -> None:
@@ -163,6 +172,7 @@ def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Co
             return
         version = new_version()
         base = f"{root}/{name}/{version}"
+        folders = _part_folders(base, touched)
         rewrite = tagged
         previous = [old[v] for v in touched if v in old]
         if previous:
@@ -172,4 +182,4 @@ def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Co
         rewrite.write.mode("errorifexists").partitionBy(PART).parquet(base)
     finally:
         tagged.unpersist()
-    _commit(spark, root, name, version, base, "parquet", {**old, **_part_folders(base, touched)})
+    _commit(spark, root, name, version, base, "parquet", {**old, **folders})

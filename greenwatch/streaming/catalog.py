@@ -58,6 +58,14 @@ def asset_rows(choices: DataFrame) -> DataFrame:
                            F.col("a.href").alias("href"))
 
 
+def page_range(rows: DataFrame, pages_per_range: int = 100):
+    """Storage partition of page asset rows: a hash of the collection and a
+    range of page numbers, so a batch of new pages rewrites only its ranges
+    (the hash keeps folder names to plain characters)."""
+    return F.concat_ws("_", F.xxhash64("collection").cast("string"),
+                       F.floor(F.col("page_no") / pages_per_range).cast("string"))
+
+
 def _targets(rows: DataFrame, root: str) -> DataFrame:
     return ca.asset_routing(rows.where(F.col("item_pos").isNotNull()), root)
 
@@ -82,7 +90,7 @@ def start_asset_discovery(spark: SparkSession, landing_dir: str, glob: str = "*.
             before = previous.join(batch.select(*PAGE_KEYS), list(PAGE_KEYS), "left_semi")
             touched = touched.unionByName(_targets(before, root).select("target_path"))
         touched = touched.distinct()
-        stored = upsert(rows, out, PAGE_ASSETS, PAGE_KEYS)
+        stored = upsert(rows, out, PAGE_ASSETS, PAGE_KEYS, page_range(rows))
         candidates = _targets(stored, root).join(touched, "target_path", "left_semi")
         recomputed = ca.asset_manifest(candidates)
         current = read_or_none(spark, out, MANIFEST, MANIFEST_SCHEMA)
