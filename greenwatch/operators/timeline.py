@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import day_of_year, iso_week
-from greenwatch.functions.text import data_type_name
+from greenwatch.functions.text import code_of, data_type_name
 from greenwatch.operators.common import is_valued, valued
 from greenwatch.operators.observations import MIN_AVAILABILITY, passes_gate
 
@@ -104,12 +104,16 @@ def forest_vs_vegetation_gap(gated_scan: DataFrame, first: str = "forest", secon
     day) holding both types' means, which equals pairing the two timelines
     with one shuffle instead of three.
     """
-    dt, v = F.col("data_type"), F.col("vhi_mean")
+    v = F.col("vhi_mean")
+    if "type_code" in gated_scan.columns:
+        dt, first_key, second_key = F.col("type_code"), F.lit(code_of(first)), F.lit(code_of(second))
+    else:
+        dt, first_key, second_key = F.col("data_type"), F.lit(first), F.lit(second)
     both = gated_scan.groupBy("region", F.col("day").alias("date")).agg(
-        F.count_if(dt == first).alias("_n1"),
-        F.avg(F.when(dt == first, v)).alias("forest_vhi"),
-        F.count_if(dt == second).alias("_n2"),
-        F.avg(F.when(dt == second, v)).alias("vegetation_vhi"),
+        F.count_if(dt == first_key).alias("_n1"),
+        F.avg(F.when(dt == first_key, v)).alias("forest_vhi"),
+        F.count_if(dt == second_key).alias("_n2"),
+        F.avg(F.when(dt == second_key, v)).alias("vegetation_vhi"),
     )
     return both.where((F.col("_n1") > 0) & (F.col("_n2") > 0)).select(
         "region",

@@ -68,7 +68,7 @@ def timeline_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_vs_vegetation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.forest_vs_vegetation_gap(tl.gated(inputs.scan(spark, data_dir)))
+    return tl.forest_vs_vegetation_gap(tl.gated(ob.coded_scan(inputs.observations(spark, data_dir))))
 
 
 def seasonal_peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monitored region of the timelines with its map label ('' off the map)."""
     from greenwatch.operators.tiles import region_labels as labels, region_tiles
 
-    regions = tl.gated(inputs.scan(spark, data_dir)).select("region").distinct()
+    regions = tl.gated(ob.coded_scan(inputs.observations(spark, data_dir))).select("region").distinct()
     return labels(regions, region_tiles(inputs.tile_layout(spark, data_dir)))
 
 
