@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from greenwatch.functions.calendar import year_start
 from greenwatch.functions.text import DATA_TYPES
 from greenwatch.operators import catalog as ca
 from greenwatch.operators import seasonal as se
@@ -150,12 +151,13 @@ def chart_tables_export(spark: SparkSession, data_dir: str, current_year: int |
                         data_type: str = "forest", out_root: str | None = None) -> DataFrame:
     """Write daily and weekly comparisons, season bands and legend-coloured
     segments as Parquet and CSV; returns the segments of map regions with
-    their tile name and cell."""
+    their tile name and cell. The timeline of the data type is aggregated and
+    stored once; all four tables are derived from the stored copy."""
     root = _root(spark, out_root)
     year = inputs.resolve_year(spark, current_year)
-    obs = inputs.observations(spark, data_dir)
-    current = inputs.current_timeline(obs, data_type, year)
-    history = inputs.history_timeline(obs, data_type, year)
+    up_to_now = inputs.timeline_of(inputs.observations(spark, data_dir), data_type, None, year_start(year + 1))
+    series = publish_and_read(up_to_now, root, "chart_timeline")
+    current, history = se.current_slice(series, year), se.history_slice(series, year)
     _publish_both(se.daily_vs_history(current, se.daily_baseline(history)), root, "chart_daily_vs_history")
     weekly = _publish_both(se.weekly_vs_history(se.weekly_mean(current), se.weekly_baseline(history)),
                            root, "chart_weekly_vs_history")
