@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenwatch.operators.observations import observation_scan
+from greenwatch.operators.observations import coded_scan
 from greenwatch.operators.timeline import daily_timeline, timeline_partition
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
 from greenwatch.streaming.common import file_stream, stream_locations, read_or_none, run_to_end, upsert
@@ -14,10 +14,10 @@ TABLE = "streaming_daily_timeline"
 
 
 def timeline_stream(observations: DataFrame) -> DataFrame:
-    """Streaming daily means: the state store keeps (sum, count) per key, so
-    late rows update their day no matter how late they arrive; update mode
-    emits the keys a batch changed."""
-    return daily_timeline(observation_scan(observations))
+    """Streaming daily means keyed by the integer data type code. The state
+    store keeps (sum, count) per key, so late rows update their day no matter
+    how late they arrive; update mode emits the keys a batch changed."""
+    return daily_timeline(coded_scan(observations))
 
 
 def start_daily_timeline(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
