@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from greenwatch.functions.calendar import MICROS_PER_DAY, day_of_year, iso_week_end, year_start
+from greenwatch.functions.text import code_of
 from greenwatch.operators import seasonal as se
 from greenwatch.operators.alerts import band_alert
 from greenwatch.operators.observations import passes_gate, typed_rows_with_published
@@ -47,8 +48,8 @@ def on_time_daily(observations: DataFrame, current_year: int, data_type: str = "
                   grace_days: int = GRACE_DAYS) -> DataFrame:
     """Daily means of the gated, on-time rows of one data type, with the latest
     publication instant of each day."""
-    typed = typed_rows_with_published(observations.where(passes_gate()))
-    kept = on_time(typed.where(F.col("data_type") == F.lit(data_type)), current_year, grace_days)
+    typed = typed_rows_with_published(observations.where(passes_gate()), coded=True)
+    kept = on_time(typed.where(F.col("type_code") == F.lit(code_of(data_type))), current_year, grace_days)
     daily = kept.groupBy("region", "day").agg(F.avg("vhi_mean").alias("vhi"),
                                               F.max("published_at").alias("last_published"))
     return daily.select("region", F.col("day").alias("date"), day_of_year("day").alias("day_of_year"),
