@@ -21,6 +21,34 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+# ISO 8601 date-times with 'T' or a space between date and time, an optional
+# fraction and an offset.
+ISO_INSTANT = "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS]XXX"
+
+
+def iso_instant(text: Column) -> Column:
+    """An ISO 8601 date-time read as an instant: with its offset when it has
+    one, as UTC when it has none (or is a bare date); NULL when unreadable.
+    Parsing always goes through an explicit offset, so the session time zone
+    never enters."""
+    fmt = F.lit(ISO_INSTANT)
+    return F.coalesce(
+        F.try_to_timestamp(text, fmt),
+        F.try_to_timestamp(F.concat(text, F.lit("Z")), fmt),
+        F.try_to_timestamp(F.concat(text, F.lit("T00:00:00Z")), fmt),
+    )
+
+
+def as_utc_instant(c: Column, source_type: str) -> Column:
+    """An instant from a date-like column of any type, reading values without
+    a zone as UTC wall-clock time, whatever the session time zone."""
+    if source_type == "timestamp":
+        return c
+    if source_type == "date":
+        return F.timestamp_seconds(F.unix_date(c).cast("long") * F.lit(86_400))
+    return iso_instant(c.cast("string"))
+
+
 def to_day(c: Column, data_type_name: str) -> Column:
     """Calendar day of a column of any date-like type (timestamps taken in UTC)."""
     if data_type_name in ("timestamp", "timestamp_ntz"):

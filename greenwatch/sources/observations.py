@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from greenwatch.functions.calendar import as_utc_instant
+
 OBSERVATION_SCHEMA = T.StructType(
     [
         T.StructField("REGION_NR", T.LongType()),
@@ -38,15 +40,20 @@ def check_columns(found: T.StructType, expected: T.StructType, what: str) -> Non
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
     """Read Parquet as ``schema``: the folder is listed once, the footer's
     columns are checked against the schema, and each column is cast once right
-    after the scan (a no-op, removed by the optimizer, when types already match)."""
+    after the scan (a no-op, removed by the optimizer, when types already match).
+    Instants stored as dates, zone-less timestamps or text are read as UTC."""
     raw = spark.read.parquet(path)
     check_columns(raw.schema, schema, what)
     by_name = {f.name.lower(): f for f in raw.schema.fields}
     cols = []
     for f in schema.fields:
-        c = F.col(by_name[f.name.lower()].name)
-        if by_name[f.name.lower()].dataType != f.dataType:
-            c = c.cast(f.dataType)
+        found = by_name[f.name.lower()]
+        c = F.col(found.name)
+        if found.dataType != f.dataType:
+            if isinstance(f.dataType, T.TimestampType):
+                c = as_utc_instant(c, found.dataType.simpleString())
+            else:
+                c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 

@@ -100,7 +100,9 @@ def test_iso_instants(spark):
     values = ["2026-01-01T00:00:00Z", "2026-01-01T00:00:00.5Z", "2026-01-01T02:00:00+02:00",
               "2026-01-01T00:00:00", "2026-01-01", "not a date", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r["t"] for r in df.select(ca.iso_instant(F.col("v")).alias("t")).collect()]
+    from greenwatch.functions.calendar import iso_instant
+
+    got = [r["t"] for r in df.select(iso_instant(F.col("v")).alias("t")).collect()]
     midnight = dt.datetime(2026, 1, 1, tzinfo=UTC)
     assert [g.replace(tzinfo=UTC) if g else None for g in got] == [
         midnight, midnight + dt.timedelta(milliseconds=500), midnight, midnight, midnight, None, None]
