@@ -49,15 +49,6 @@ def as_utc_instant(c: Column, source_type: str) -> Column:
     return iso_instant(c.cast("string"))
 
 
-def to_day(c: Column, data_type_name: str) -> Column:
-    """Calendar day of a column of any date-like type (timestamps taken in UTC)."""
-    if data_type_name in ("timestamp", "timestamp_ntz"):
-        if data_type_name == "timestamp_ntz":
-            return F.to_date(c)
-        return utc_day(c)
-    return F.to_date(c)
-
-
 def day_of_year(date: Column | str) -> Column:
     """Day of the year, 1-366; 1 March is 61 in leap years and 60 otherwise."""
     return F.dayofyear(date)

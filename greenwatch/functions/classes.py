@@ -52,14 +52,6 @@ def class_name(v: Column | str, thresholds=THRESHOLDS) -> Column:
     return F.when(_valued(v), expr)
 
 
-def class_name_of_rank(rank: Column) -> Column:
-    """Class name for a rank column, via a literal map (stays in codegen)."""
-    pairs = []
-    for name, r, _ in CLASS_LEGEND:
-        pairs += [F.lit(r), F.lit(name)]
-    return F.element_at(F.create_map(*pairs), rank)
-
-
 def colour_of_rank(rank: Column) -> Column:
     pairs = []
     for _, r, colour in CLASS_LEGEND:

@@ -56,24 +56,6 @@ def on_time_daily(observations: DataFrame, current_year: int, data_type: str = "
                         "vhi", "last_published")
 
 
-def alerts_from_timeline(timeline: DataFrame, current_year: int, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Alerts of every current-year week from a whole stored timeline, flagged
-    closed once a publication past the week's close plus the grace period has
-    been seen. The stream itself updates only touched weeks (see below)."""
-    status = week_status(timeline, timeline, current_year, grace_days)
-    seen = timeline.agg(F.max(F.unix_micros("last_published"))).first()[0]
-    return alerts_of(status, seen)
-
-
-def week_status(current_rows: DataFrame, history_rows: DataFrame, current_year: int,
-                grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Per current-year (region, week): weekly mean, 10th/90th percentiles of
-    the history, alert (or NULL) and the instant the week closes."""
-    current = se.current_slice(current_rows, current_year)
-    base = se.weekly_baseline(se.history_slice(history_rows, current_year), quantiles=(0.1, 0.9))
-    return week_status_from(current, base, grace_days)
-
-
 def week_status_from(current: DataFrame, base: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     weekly = se.with_week(current).groupBy("region", "week_of_year").agg(
         F.avg(F.nanvl("vhi", F.lit(None).cast("double"))).alias("vhi"),
