@@ -37,25 +37,31 @@ def check_columns(found: T.StructType, expected: T.StructType, what: str) -> Non
         raise MissingColumnError(f"{what} lacks column(s): {', '.join(missing)}")
 
 
-def read_typed(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet as ``schema``: the folder is listed once, the footer's
-    columns are checked against the schema, and each column is cast once right
-    after the scan (a no-op, removed by the optimizer, when types already match).
+def typed_columns(found: T.StructType, schema: T.StructType) -> list:
+    """One expression per field of ``schema`` over a frame with schema
+    ``found``: the column itself when the types match, else one cast.
     Instants stored as dates, zone-less timestamps or text are read as UTC."""
-    raw = spark.read.parquet(path)
-    check_columns(raw.schema, schema, what)
-    by_name = {f.name.lower(): f for f in raw.schema.fields}
+    by_name = {f.name.lower(): f for f in found.fields}
     cols = []
     for f in schema.fields:
-        found = by_name[f.name.lower()]
-        c = F.col(found.name)
-        if found.dataType != f.dataType:
+        src = by_name[f.name.lower()]
+        c = F.col(src.name)
+        if src.dataType != f.dataType:
             if isinstance(f.dataType, T.TimestampType):
-                c = as_utc_instant(c, found.dataType.simpleString())
+                c = as_utc_instant(c, src.dataType.simpleString())
             else:
                 c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    return cols
+
+
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
+    """Read Parquet as ``schema``: the folder is listed once, the footer's
+    columns are checked against the schema, and each column is cast once right
+    after the scan (a no-op, removed by the optimizer, when types already match)."""
+    raw = spark.read.parquet(path)
+    check_columns(raw.schema, schema, what)
+    return raw.select(*typed_columns(raw.schema, schema))
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +81,7 @@ def read_mirror_folder(spark: SparkSession, mirror_root: str, data_type: str) ->
     folder = f"{mirror_root.rstrip('/')}/{data_type}"
     raw = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "false").parquet(folder)
     check_columns(raw.schema, ASSET_FILE_SCHEMA, f"mirror folder {data_type}")
-    by_name = {f.name.lower(): f.name for f in raw.schema.fields}
-    cols = [F.col(by_name[f.name.lower()]).cast(f.dataType).alias(f.name) for f in ASSET_FILE_SCHEMA.fields]
+    cols = typed_columns(raw.schema, ASSET_FILE_SCHEMA)
     return raw.select(F.lit(data_type).alias("data_type"), *cols, F.col("_metadata.file_name").alias("file_name"))
 
 
