@@ -23,26 +23,32 @@ def observation_quarantine(spark: SparkSession, data_dir: str, out_root: str | N
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per data type and region: rows, rows passing the availability gate, rows at the threshold, rows without availability."""
     return ob.quality_gate(ob.coded_scan(inputs.observations(spark, data_dir)))
 
 
 def availability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly availability per data type and region with the gate's pass share."""
     return ob.availability_profile(ob.coded_scan(inputs.observations(spark, data_dir)))
 
 
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of identical observation rows with their number of copies."""
     return ob.duplicate_observations(inputs.observations(spark, data_dir))
 
 
 def revised_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-days whose values come from more than one file, with value and publication spread."""
     return ob.revised_observations(ob.typed_rows_with_published(inputs.observations(spark, data_dir), coded=True))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, lag_days: int = 30) -> DataFrame:
+    """Per asset file: rows, rows published more than ``lag_days`` late, and the largest delay in days."""
     return ob.late_arrivals(inputs.observations(spark, data_dir), lag_days)
 
 
 def approx_series_per_file(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct regions per asset file (HyperLogLog++), with exact row counts."""
     return ob.approx_series_per_file(inputs.observations(spark, data_dir), rsd)
 
 
@@ -52,26 +58,32 @@ def daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year, day of year and ISO week of every timeline row."""
     return tl.calendar_keys(inputs.timeline(spark, data_dir))
 
 
 def region_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days covered, valued days and mean/min/max index per series and year."""
     return tl.region_year_summary(inputs.timeline(spark, data_dir))
 
 
 def rolling_7day_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-calendar-day mean of every timeline row."""
     return tl.rolling_mean(inputs.timeline(spark, data_dir), 7)
 
 
 def timeline_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing days inside each series' timeline."""
     return tl.timeline_coverage_gaps(inputs.timeline(spark, data_dir))
 
 
 def forest_vs_vegetation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest and vegetation values of each region on the days both exist, and their difference."""
     return tl.forest_vs_vegetation_gap(tl.gated(ob.coded_scan(inputs.observations(spark, data_dir))))
 
 
 def seasonal_peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week of the largest weekly mean per series and year."""
     return tl.seasonal_peak_week(inputs.timeline(spark, data_dir))
 
 
@@ -84,6 +96,7 @@ def region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code, display name and grid cell of every tile-map layout row."""
     from greenwatch.operators.tiles import region_tiles as parse
 
     return parse(inputs.tile_layout(spark, data_dir))
