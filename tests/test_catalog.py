@@ -106,3 +106,15 @@ def test_iso_instants(spark):
     midnight = dt.datetime(2026, 1, 1, tzinfo=UTC)
     assert [g.replace(tzinfo=UTC) if g else None for g in got] == [
         midnight, midnight + dt.timedelta(milliseconds=500), midnight, midnight, midnight, None, None]
+
+
+def test_resume_plan_completes_interrupted_run(spark):
+    plan = spark.createDataFrame(
+        [("p/forest/a.parquet", "h1", "a.parquet", "forest", "missing"),
+         ("p/forest/b_current_x.parquet", "h2", "b_current_x.parquet", "forest", "refresh"),
+         ("p/vegetation/c.parquet", "h3", "c.parquet", "vegetation", "missing")],
+        "target_path string, href string, file_name string, data_type string, reason string")
+    finished = spark.createDataFrame([("p/forest/a.parquet",), ("p/forest/b_current_x.parquet",), ("p/forest/a.parquet",)],
+                                     "target_path string")
+    resumed = [r["target_path"] for r in ca.resume_plan(plan, finished).collect()]
+    assert resumed == ["p/vegetation/c.parquet"]
