@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from greenwatch.llm.storage import stored
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 RARE_WORDS = 12  # rarest license words that are looked up for a document
 LEAST_SHARE = 0.5  # of them that must stand in line with a license text
 
@@ -68,8 +68,8 @@ def words_of(text: str) -> list[str]:
 def document_words(text: Column) -> Column:
     """Words of a text with A-Z in lower case. Other letters are lowered too, which
     matters to no license word; the Kelvin sign would become a k and is changed before."""
-    plain = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("K"), F.lit("Å")))
-    return F.regexp_extract_all(plain, F.lit(WORD), F.lit(0))
+    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("\u212A"), F.lit("\u212B"))
+    return F.transform(F.filter(F.split(plain, BETWEEN_WORDS), lambda w: w != ""), F.lower)
 
 
 def phrase_places(marks: Column, words: Column, phrase: Sequence[str], anchor: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from greenwatch.llm.storage import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 OFFSET_STEPS = 1 << 20  # offsets are multiples of 1 / OFFSET_STEPS, so sums of whole copies stay exact
 
 
@@ -59,9 +59,8 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: floa
     source in one task: rows are dealt by range, ranked within their part, and
     moved up by the rows of the parts before.
     """
-    sizes = stored(documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "sizes")
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), lambda w: w != "")
+    sizes = stored(documents.select("doc_id", "source", F.size(words).cast("long").alias("size")), "sizes")
     falling = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
     sloped = sizes.withColumn("falling", falling).withColumn("slope", F.when(falling, -F.col("size")).otherwise(F.col("size")))
     dealt = stored(sloped.repartitionByRange("source", "falling", "slope", "doc_id")
