@@ -81,7 +81,9 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document, written to a new store and read back from it."""
     path = f"{output_root(spark)}/tokens/{uuid.uuid4().hex}"
     token_store.write_tokens(_table(spark, sf_dir, "documents"), path)
-    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    documents = token_store.read_tokens(spark, path).select("doc_id", "shard", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return documents.join(token_store.shard_starts(spark, path), "shard").select(
+        "doc_id", (F.col("shard_start") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -108,14 +108,15 @@ class WordCoder:
     """Encodes texts with a tokenizer that drops white space, word by word, so that
     frequent words are encoded only once."""
 
-    STEM = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])")
+    STEM = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+    SAMPLE = ("ab. c\nd", "Zebra, QUICK jumps.\nover", "the tokenizer")
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.words: dict[str, bytes] = {"": b""}
-        if self.packed("ab. c\nd") != b"".join(map(self.packed, ("ab", ".", "c", "d"))):
-            raise ValueError(f"{file}: needs a tokenizer that encodes words by themselves")
+        if any(self.packed(text) != self.encode(text) for text in self.SAMPLE):
+            raise ValueError(f"{file}: needs a tokenizer that encodes lower-case words by themselves")
 
     def packed(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
@@ -125,7 +126,15 @@ class WordCoder:
             self.words.clear()
             self.words[""] = b""
         parts = self.STEM.fullmatch(word)
-        ids = self.words[word] = (b"".join(self.known(p) for p in parts.groups()) if parts else self.packed(word))
+        if not parts:
+            ids = self.packed(word)
+        elif (stem := parts[1].lower()) != word:
+            ids = self.known(stem) + self.known(parts[2])
+        elif word.isascii():  # such a word reaches the tokenizer's model as it is
+            ids = np.array([token.id for token in self.tokenizer.model.tokenize(word)], f"<u{self.width}").tobytes()
+        else:
+            ids = self.packed(word)
+        self.words[word] = ids
         return ids
 
     def known(self, word: str) -> bytes:
@@ -179,10 +188,11 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 2, tokenizer_dir
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of every document of the store at ``path``.
+    """(doc_id, shard, start, n_tokens, ids) of every document of the store at ``path``.
 
-    start counts the ids of all documents before it; ids: binary, little-endian
-    32-bit integers. Each document is found through the index of its shard.
+    start counts the ids before it in its shard (see ``shard_starts``); ids: binary,
+    little-endian 32-bit integers. Each document is found through the index of
+    its shard.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,11 +216,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                              pa.binary())], ["doc_id", "shard", "start", "n_tokens", "ids"])
 
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    found = shards.mapInArrow(run, "doc_id long, shard long, start long, n_tokens long, ids binary")
+    return shards.mapInArrow(run, "doc_id long, shard long, start long, n_tokens long, ids binary")
+
+
+def shard_starts(spark: SparkSession, path: str) -> DataFrame:
+    """(shard, shard_start): the ids of all shards before each one; a row per shard."""
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shards.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
-    return found.join(offsets, "shard").select("doc_id", (F.col("before") + F.col("start")).alias("start"),
-                                               "n_tokens", "ids")
+    return spark.read.schema(SHARD_SCHEMA).parquet(path).select(
+        "shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("shard_start"))
 
 
 def look_up(shards: DataFrame, keys: list[int]) -> DataFrame:
