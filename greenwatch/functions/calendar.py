@@ -23,7 +23,7 @@ def utc_day(ts: Column | str) -> Column:
 
 # ISO 8601 date-times with 'T' or a space between date and time, an optional
 # fraction and an offset.
-ISO_INSTANT = "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS]XXX"
+ISO_INSTANT = "yyyy-MM-dd['T'][' ']HH:mm[:ss][.SSSSSS]XXX"
 
 
 def iso_instant(text: Column) -> Column:
@@ -32,6 +32,9 @@ def iso_instant(text: Column) -> Column:
     Parsing always goes through an explicit offset, so the session time zone
     never enters."""
     fmt = F.lit(ISO_INSTANT)
+    text = F.regexp_replace(F.upper(text), r"(\.\d{6})\d+", "$1")  # no finer than microseconds
+    text = F.regexp_replace(text, r"(:\d\d(?:\.\d+)?[+-]\d\d)(\d\d)?$", "$1:$2")
+    text = F.regexp_replace(text, ":$", ":00")
     return F.coalesce(
         F.try_to_timestamp(text, fmt),
         F.try_to_timestamp(F.concat(text, F.lit("Z")), fmt),

@@ -2,8 +2,8 @@
 
 A segment runs from (x0, y0) to (x1, y1). The thresholds lying strictly
 between y0 and y1 are crossed; each crossing sits at the x where the straight
-line reaches the threshold. Sorting the endpoints and crossings by x and
-taking consecutive points gives the pieces, each inside one class. All of it
+line reaches the threshold. Taking consecutive points along the line
+gives the pieces, each inside one class. All of it
 is higher-order array functions, so it runs in the JVM without a Python UDF.
 """
 
@@ -36,9 +36,12 @@ def crossings(x0: Column, y0: Column, x1: Column, y1: Column, thresholds=THRESHO
 
 
 def breakpoints(x0: Column, y0: Column, x1: Column, y1: Column, thresholds=THRESHOLDS) -> Column:
-    """Endpoints and crossings, ordered by x."""
+    """Endpoints and crossings along the line. They are ordered by y, upwards or
+    downwards as the line goes: where two lie a hair apart, rounding may give them
+    one x, but their y never meet."""
     ends = F.array(F.struct(x0.alias("x"), y0.alias("y")), F.struct(x1.alias("x"), y1.alias("y")))
-    return F.array_sort(F.concat(ends, crossings(x0, y0, x1, y1, thresholds)))
+    inner = crossings(x0, y0, x1, y1, thresholds)  # in ascending order of the thresholds
+    return F.concat(F.slice(ends, 1, 1), F.when(y0 <= y1, inner).otherwise(F.reverse(inner)), F.slice(ends, 2, 1))
 
 
 def pieces(x0: Column, y0: Column, x1: Column, y1: Column, thresholds=THRESHOLDS) -> Column:

@@ -176,10 +176,10 @@ def late_arrivals(obs: DataFrame, lag_days: int = 30) -> DataFrame:
     )
 
 
-def approx_series_per_file(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct regions per asset file by HyperLogLog++ in one pass (fixed-size
+def approx_series_per_file(obs: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct regions per asset file by a HyperLogLog sketch in one pass (fixed-size
     buffers merge map-side), with the exact row count."""
     return obs.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("REGION_NR", rsd).cast("double").alias("regions_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("REGION_NR", precision)).cast("double").alias("regions_estimate"),
     )

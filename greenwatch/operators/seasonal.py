@@ -23,8 +23,8 @@ DAILY_QUANTILES = (0.1, 0.9)
 WEEKLY_QUANTILES = (0.1, 0.2, 0.3, 0.4, 0.6, 0.7, 0.8, 0.9)
 KEYS = ("region",)
 
-# Up to this many values a group's approximate quantile is computed exactly.
-EXACT_GROUP_LIMIT = 1000
+# Even steps of the summary that approximate quantiles are read from, and its accuracy.
+SUMMARY_STEPS = 200
 APPROX_ACCURACY = 10_000
 
 
@@ -84,26 +84,29 @@ def weekly_vs_history(weekly: DataFrame, baseline: DataFrame, keys: Sequence[str
 
 
 def approx_baseline(values: DataFrame, keys: Sequence[str], period: str, quantiles: Sequence[float],
-                    exact_limit: int = EXACT_GROUP_LIMIT, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                    accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Quantiles with bounded rank error and bounded memory per group.
 
-    Groups with at most ``exact_limit`` valued rows get exact interpolated
-    quantiles; larger groups get Greenwald-Khanna summaries whose rank error is
-    at most n / ``accuracy``. The group size comes from a window count on the
-    same partitioning the aggregate uses, so it adds no shuffle.
+    Each group is summarised by ``SUMMARY_STEPS`` even steps over its ordered
+    values, from one mergeable sketch. A quantile interpolates between the two
+    values around its position (n - 1) q, each read at the step nearest to it;
+    groups of up to about that many values are thus exact.
     """
-    v = valued("vhi")
-    sized = values.select(*keys, period, v.alias("v")).withColumn(
-        "_n", F.count("v").over(Window.partitionBy(*keys, period))
-    )
-    small = F.when(F.col("_n") <= exact_limit, F.col("v"))
-    large = F.when(F.col("_n") > exact_limit, F.col("v"))
-    agg = sized.groupBy(*keys, period).agg(
-        F.percentile(small, list(quantiles)).alias("_e"),
-        F.percentile_approx(large, list(quantiles), accuracy).alias("_a"),
-    )
-    cols = [F.coalesce(F.col("_e")[i], F.col("_a")[i]).alias(quantile_name(q)) for i, q in enumerate(quantiles)]
-    return agg.select(*keys, period, *cols)
+    steps = [k / SUMMARY_STEPS for k in range(SUMMARY_STEPS + 1)]
+    agg = values.groupBy(*keys, period).agg(
+        F.count(valued("vhi")).alias("_n"), F.percentile_approx(valued("vhi"), steps, accuracy).alias("_s"))
+
+    def value_at(k):
+        step = F.round(SUMMARY_STEPS * (k + 0.5) / F.col("_n")).cast("int")
+        return F.get("_s", F.least(step, F.lit(SUMMARY_STEPS)))
+
+    def quantile(q: float):
+        at = (F.col("_n") - 1) * F.lit(q)
+        low = F.floor(at)
+        first, second = value_at(low), value_at(F.least(low + 1, F.col("_n") - 1))
+        return F.when(F.col("_n") > 0, first + (at - low) * (second - first))
+
+    return agg.select(*keys, period, *(quantile(q).alias(quantile_name(q)) for q in quantiles))
 
 
 def approx_daily_baseline(history: DataFrame, keys: Sequence[str] = KEYS, quantiles=DAILY_QUANTILES, **kw) -> DataFrame:

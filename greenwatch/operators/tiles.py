@@ -1,8 +1,7 @@
 """Tile-map layout: region names, grid cells and map-level summaries.
 
-The layout is a fixed grid of a few dozen cells; it is broadcast after a row
-count confirms it is small, so joins against growing tables never shuffle
-those tables.
+The layout is a fixed grid of a few dozen cells, which Spark broadcasts by its
+size in bytes, so joins against growing tables don't shuffle those tables.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenwatch.functions.classes import class_name, class_rank
-from greenwatch.operators.common import broadcast_if_small
 
 
 def region_tiles(layout: DataFrame) -> DataFrame:
@@ -31,7 +29,7 @@ def region_tiles(layout: DataFrame) -> DataFrame:
 
 def region_labels(regions: DataFrame, tiles: DataFrame) -> DataFrame:
     """Label of every region: its tile name, or '' when it has no tile."""
-    names = broadcast_if_small(tiles.select("code", "name"))
+    names = tiles.select("code", "name")
     joined = regions.join(names, regions["region"] == names["code"], "left")
     return joined.select(
         "region",
@@ -42,7 +40,7 @@ def region_labels(regions: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def tile_placement(comparison: DataFrame, tiles: DataFrame) -> DataFrame:
     """Weekly comparison rows of map regions with their tile name and cell."""
-    cells = broadcast_if_small(tiles)
+    cells = tiles
     joined = comparison.join(cells, comparison["region"] == cells["code"], "inner")
     rest = [c for c in comparison.columns if c != "region"]
     return joined.select("region", "name", "row", "col", *rest)
@@ -51,7 +49,7 @@ def tile_placement(comparison: DataFrame, tiles: DataFrame) -> DataFrame:
 def daily_tile_bands(daily: DataFrame, tiles: DataFrame) -> DataFrame:
     """Current-year days of map regions with their 10-90 band and tile cell:
     the data of the daily small-multiple chart."""
-    cells = broadcast_if_small(tiles)
+    cells = tiles
     joined = daily.join(cells, daily["region"] == cells["code"], "inner")
     return joined.select("region", "name", "row", "col", "date", "day_of_year", "vhi", "p10", "p90")
 
@@ -59,7 +57,7 @@ def daily_tile_bands(daily: DataFrame, tiles: DataFrame) -> DataFrame:
 def tile_latest_class(tiles: DataFrame, weekly: DataFrame) -> DataFrame:
     """Latest valued week of every tile's region, its mean and class; all
     tiles are kept. Weekly rows are cut to map regions before aggregating."""
-    codes = broadcast_if_small(tiles.select(F.col("code").alias("region")))
+    codes = tiles.select(F.col("code").alias("region"))
     on_map = weekly.where(F.col("vhi").isNotNull()).join(codes, "region", "left_semi")
     latest = on_map.groupBy("region").agg(
         F.max("week_of_year").alias("latest_week"),
@@ -76,7 +74,7 @@ def tile_latest_class(tiles: DataFrame, weekly: DataFrame) -> DataFrame:
 EDGE_NEIGHBOURS = ((1, 0), (-1, 0), (0, 1), (0, -1))
 
 
-def drought_tile_clusters(latest: DataFrame, dry_ranks=(1, 2), max_iterations: int = 1000) -> DataFrame:
+def drought_tile_clusters(latest: DataFrame, dry_ranks=(1, 2)) -> DataFrame:
     """Connected groups of dry tiles that share a grid edge.
 
     Edges come from an equi-join of each tile's four neighbour cells with the
@@ -98,7 +96,8 @@ def drought_tile_clusters(latest: DataFrame, dry_ranks=(1, 2), max_iterations: i
     edges = near.join(dry.select(F.col("code").alias("dst"), "row", "col"), ["row", "col"]).select("src", "dst")
     edges = edges.checkpoint()
     labels = dry.select("code", F.col("code").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    changed = True
+    while changed:  # labels only fall, so this ends
         offers = edges.join(labels.withColumnRenamed("code", "src"), "src").select(F.col("dst").alias("code"), "label")
         spread = labels.unionByName(offers).groupBy("code").agg(F.min("label").alias("label"))
         hop = spread.select(F.col("code").alias("label"), F.col("label").alias("next"))
@@ -106,7 +105,6 @@ def drought_tile_clusters(latest: DataFrame, dry_ranks=(1, 2), max_iterations: i
             "code", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label"))
         updated = jumped.join(labels.withColumnRenamed("label", "old"), "code").checkpoint()
         labels = updated.select("code", "label")
-        if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
+        changed = not updated.where(F.col("label") != F.col("old")).isEmpty()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
     return labels.join(sizes, "label").select("code", F.col("label").alias("cluster_id"), "cluster_size")

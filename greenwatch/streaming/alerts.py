@@ -23,7 +23,7 @@ from greenwatch.operators.observations import passes_gate, typed_rows_with_publi
 from greenwatch.plans.inputs import resolve_year
 from greenwatch.sinks.tables import publish, read_published
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
-from greenwatch.streaming.common import file_stream, read_or_none, run_to_end, stream_locations, upsert
+from greenwatch.streaming.common import file_stream, merge_batches, read_or_none, stream_locations, table_pattern, upsert
 
 GRACE_DAYS = 14
 TIMELINE = "streaming_alert_timeline"
@@ -77,14 +77,15 @@ STATUS = "streaming_alert_weeks"
 def start_weekly_alerts(spark: SparkSession, landing_dir: str, current_year: int | None = None,
                         glob: str = "*.parquet", data_type: str = "forest", grace_days: int = GRACE_DAYS,
                         out_root: str | None = None, checkpoint: str | None = None,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over all files available now; returns the current alerts.
 
     Each batch upserts the changed days, then recomputes only what they touch:
     the baseline of (region, week) keys that got history days, and the status
     of those keys plus the keys that got current-year days. Baseline and
     status tables are stored by week and upserted by key; the latest
-    publication seen is kept in a one-row progress table.
+    publication seen is kept in a one-row progress table. The alerts are written
+    with every batch.
     """
     year = resolve_year(spark, current_year)
     root, checkpoint = stream_locations(spark, f"{ALERTS}-{year}-{data_type}", landing_dir, glob, out_root, checkpoint)
@@ -104,20 +105,16 @@ def start_weekly_alerts(spark: SparkSession, landing_dir: str, current_year: int
         current = se.with_week(se.current_slice(stored, year)).join(touched, ["region", "week_of_year"], "left_semi")
         status = week_status_from(current.drop("week_of_year"), base.join(touched, ["region", "week_of_year"], "left_semi"),
                                   grace_days)
-        upsert(status, root, STATUS, ("region", "week_of_year"), week)
+        weeks = upsert(status, root, STATUS, ("region", "week_of_year"), week)
         seen_before = read_or_none(spark, root, PROGRESS, PROGRESS_SCHEMA)
         batch_seen = batch.agg(F.max(F.unix_micros("last_published")).alias("seen"))
         both = batch_seen if seen_before is None else batch_seen.unionByName(seen_before)
         publish(both.agg(F.max("seen").alias("seen")), root, PROGRESS)
+        publish(alerts_of(weeks, read_published(spark, root, PROGRESS).first()["seen"]), root, ALERTS)
 
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    status = read_or_none(spark, root, STATUS, STATUS_SCHEMA)
-    if status is None:
-        return spark.createDataFrame([], STATUS_SCHEMA).select(*ALERT_COLUMNS)
-    progress = read_or_none(spark, root, PROGRESS, PROGRESS_SCHEMA)
-    seen = progress.first()["seen"] if progress is not None else None
-    publish(alerts_of(status, seen), root, ALERTS)
-    return read_published(spark, root, ALERTS).select(*ALERT_COLUMNS)
+    merge_batches(stream, merge, checkpoint)
+    found = read_or_none(spark, root, ALERTS, STATUS_SCHEMA)
+    return (spark.createDataFrame([], STATUS_SCHEMA) if found is None else found).select(*ALERT_COLUMNS)
 
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
@@ -135,5 +132,5 @@ STATUS_SCHEMA = T.StructType([
 def streaming_weekly_alerts(spark: SparkSession, data_dir: str, current_year: int | None = None,
                             out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """The alerts after streaming the folder's observation table."""
-    return start_weekly_alerts(spark, data_dir, current_year, "observations.parquet",
+    return start_weekly_alerts(spark, table_pattern(data_dir, "observations"), current_year,
                                out_root=out_root, checkpoint=checkpoint)

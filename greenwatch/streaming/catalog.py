@@ -10,7 +10,7 @@ from greenwatch.functions.text import PARQUET_MEDIA_TYPE
 from greenwatch.operators import catalog as ca
 from greenwatch.sinks.tables import publish
 from greenwatch.sources.catalog import BODY_SCHEMA, PAGE_SCHEMA
-from greenwatch.streaming.common import file_stream, stream_locations, read_or_none, run_to_end, upsert
+from greenwatch.streaming.common import file_stream, merge_batches, read_or_none, stream_locations, table_pattern, upsert
 
 PAGE_ASSETS = "streaming_page_assets"
 MANIFEST = "streaming_asset_manifest"
@@ -72,12 +72,14 @@ def _targets(rows: DataFrame, root: str) -> DataFrame:
 
 def start_asset_discovery(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
                           out_root: str | None = None, checkpoint: str | None = None,
-                          max_files_per_trigger: int | None = 1, root: str = ca.DEFAULT_ROOT) -> DataFrame:
+                          max_files_per_trigger: int | None = None, root: str = ca.DEFAULT_ROOT) -> DataFrame:
     """Run the page stream over all files available now; returns the manifest.
 
     Each batch replaces the asset rows of the pages whose chosen fetch
     changed, then recomputes the manifest entries of every target those pages
-    listed before or list now; other entries stay as stored.
+    listed before or list now; other entries stay as stored. The manifest is
+    saved before the page assets: if the run stops in between, the batch is
+    repeated and still finds what its pages listed before.
     """
     out, checkpoint = stream_locations(spark, MANIFEST, landing_dir, glob, out_root, checkpoint)
     stream = page_choices(file_stream(spark, landing_dir, PAGE_SCHEMA, glob, max_files_per_trigger))
@@ -85,20 +87,21 @@ def start_asset_discovery(spark: SparkSession, landing_dir: str, glob: str = "*.
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = asset_rows(batch)
         previous = read_or_none(spark, out, PAGE_ASSETS, rows.schema)
-        touched = _targets(rows, root).select("target_path")
+        touched, listed = _targets(rows, root).select("target_path"), rows
         if previous is not None:
             before = previous.join(batch.select(*PAGE_KEYS), list(PAGE_KEYS), "left_semi")
             touched = touched.unionByName(_targets(before, root).select("target_path"))
+            listed = previous.join(batch.select(*PAGE_KEYS), list(PAGE_KEYS), "left_anti").unionByName(rows)
         touched = touched.distinct()
-        stored = upsert(rows, out, PAGE_ASSETS, PAGE_KEYS, page_range(rows))
-        candidates = _targets(stored, root).join(touched, "target_path", "left_semi")
+        candidates = _targets(listed, root).join(touched, "target_path", "left_semi")
         recomputed = ca.asset_manifest(candidates)
         current = read_or_none(spark, out, MANIFEST, MANIFEST_SCHEMA)
         if current is not None:
             recomputed = current.join(touched, "target_path", "left_anti").unionByName(recomputed)
         publish(recomputed, out, MANIFEST)
+        upsert(rows, out, PAGE_ASSETS, PAGE_KEYS, page_range(rows))
 
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    merge_batches(stream, merge, checkpoint)
     got = read_or_none(spark, out, MANIFEST, MANIFEST_SCHEMA)
     return got if got is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
 
@@ -106,4 +109,4 @@ def start_asset_discovery(spark: SparkSession, landing_dir: str, glob: str = "*.
 def streaming_asset_discovery(spark: SparkSession, data_dir: str, out_root: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """The manifest after streaming the folder's catalog pages."""
-    return start_asset_discovery(spark, data_dir, "catalog_pages.parquet", out_root, checkpoint)
+    return start_asset_discovery(spark, table_pattern(data_dir, "catalog_pages"), out_root=out_root, checkpoint=checkpoint)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from greenwatch.session import checkpoint_root, output_root
 from greenwatch.sinks.tables import latest_commit, publish, read_published, upsert_by_partition
 
 
@@ -30,8 +31,6 @@ def source_tag(landing_dir: str, glob: str) -> str:
 def stream_locations(spark: SparkSession, job: str, landing_dir: str, glob: str,
                      out_root: str | None, checkpoint: str | None) -> tuple[str, str]:
     """(output root, checkpoint location) of a streaming job over one source."""
-    from greenwatch.session import checkpoint_root, output_root
-
     tag = source_tag(landing_dir, glob)
     root = out_root or f"{output_root(spark)}/streams/{job}-{tag}"
     state_tag = source_tag(f"{landing_dir}|{root}", glob)
@@ -63,9 +62,18 @@ def upsert(changed: DataFrame, root: str, name: str, keys: Sequence[str], part:
     return read_published(spark, root, name, schema=changed.schema)
 
 
-def run_to_end(writer, checkpoint: str):
-    """Process everything available now, then stop (the query resumes from
-    ``checkpoint`` on the next start)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def table_pattern(data_dir: str, name: str) -> str:
+    """Path pattern of a stored table, a single Parquet file or a folder of part
+    files. A stream only accepts a single file if its path is a pattern."""
+    return f"{data_dir}/{name}.parque[t]"
+
+
+def merge_batches(stream: DataFrame, merge: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass everything available now to ``merge`` in batches, then stop; the next
+    start resumes from ``checkpoint``. Each batch is written once before
+    ``merge`` reads it, so that its stateful stage runs only once."""
+    checkpoint_root(stream.sparkSession)
+    query = (stream.writeStream.outputMode("update")
+             .foreachBatch(lambda batch, batch_id: merge(batch.checkpoint(), batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return query

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from greenwatch.operators.observations import coded_scan
 from greenwatch.operators.timeline import daily_timeline, timeline_partition
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
-from greenwatch.streaming.common import file_stream, stream_locations, read_or_none, run_to_end, upsert
+from greenwatch.streaming.common import file_stream, merge_batches, read_or_none, stream_locations, table_pattern, upsert
 
 TIMELINE_KEYS = ("data_type", "region", "date")
 TABLE = "streaming_daily_timeline"
@@ -22,7 +22,7 @@ def timeline_stream(observations: DataFrame) -> DataFrame:
 
 def start_daily_timeline(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
                          out_root: str | None = None, checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = 1, table: str = TABLE) -> DataFrame:
+                         max_files_per_trigger: int | None = None, table: str = TABLE) -> DataFrame:
     """Run the stream over all files available now; returns the stored timeline."""
     root, checkpoint = stream_locations(spark, table, landing_dir, glob, out_root, checkpoint)
     stream = timeline_stream(file_stream(spark, landing_dir, OBSERVATION_SCHEMA, glob, max_files_per_trigger))
@@ -30,7 +30,7 @@ def start_daily_timeline(spark: SparkSession, landing_dir: str, glob: str = "*.p
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, root, table, TIMELINE_KEYS, timeline_partition(batch))
 
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    merge_batches(stream, merge, checkpoint)
     stored = read_or_none(spark, root, table, stream.schema)
     return stored if stored is not None else spark.createDataFrame([], stream.schema)
 
@@ -38,4 +38,4 @@ def start_daily_timeline(spark: SparkSession, landing_dir: str, glob: str = "*.p
 def streaming_daily_timeline(spark: SparkSession, data_dir: str, out_root: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
     """The stored timeline after streaming the folder's observation table."""
-    return start_daily_timeline(spark, data_dir, "observations.parquet", out_root, checkpoint)
+    return start_daily_timeline(spark, table_pattern(data_dir, "observations"), out_root=out_root, checkpoint=checkpoint)

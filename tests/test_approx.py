@@ -23,7 +23,7 @@ def test_approx_baseline_rank_bounds(spark):
         for i in range(n):
             rows.append(("forest", region, 21, rng.choice([rng.uniform(0, 100), None, float("nan")])))
     df = spark.createDataFrame(rows, "data_type string, region bigint, week_of_year int, vhi double")
-    out = se.approx_baseline(df, ["region"], "week_of_year", se.WEEKLY_QUANTILES, exact_limit=100).collect()
+    out = se.approx_baseline(df, ["region"], "week_of_year", se.WEEKLY_QUANTILES).collect()
     for r in out:
         vals = [v for _, reg, _, v in rows if reg == r["region"] and v is not None and not math.isnan(v)]
         for q in se.WEEKLY_QUANTILES:

@@ -6,8 +6,12 @@ from greenwatch.operators import segments as sg
 values = st.floats(min_value=0, max_value=100, allow_nan=False).map(lambda v: round(v, 3))
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 52), st.integers(1, 4), values, values), min_size=40, max_size=60))
+near = st.sampled_from([b + d for b in THRESHOLDS for d in (-1e-14, 0.0, 1e-14)])
+heights = st.one_of(values, near)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 52), st.integers(1, 4), heights, heights), min_size=100, max_size=300))
 def test_pieces_cover_pairs(spark, pairs):
     rows = [(i, w, w + step, a, b) for i, (w, step, a, b) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "region bigint, week_of_year int, week_of_year_end int, vhi double, vhi_end double")
