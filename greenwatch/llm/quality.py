@@ -24,8 +24,8 @@ from greenwatch.llm.batches import small_batches
 TEXT_FEATURES = 1024
 PAGE_FEATURES = 64
 LAYOUT = 9  # page features that are numbers; the others are hashed names
-MAX_LABELLED = 5000
-MAX_UNLABELLED = 5000
+MAX_LABELLED = 4000
+MAX_UNLABELLED = 4000
 ROUNDS = 4
 SURE = 0.98  # confidence from which a classifier names a label
 LEAST_SCORE = 0.5
@@ -58,12 +58,13 @@ def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarr
 
 def fit(x: np.ndarray, y: np.ndarray, balanced: bool = True, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
     """Weights of a logistic regression, bias last. ``balanced``: both classes weigh the same."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     weight = (np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum()) if balanced else np.full(len(y), 1 / len(y))).astype("f4")
-    w, velocity = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
-    rate = 4 / float(weight @ (x * x).sum(axis=1))
+    w, velocity = np.zeros(x.shape[1] + 1, np.float32), np.zeros(x.shape[1] + 1, np.float32)
+    rate = 4 / float(weight @ (1 + np.einsum("ij,ij->i", x, x)))
     for _ in range(steps):
-        slope = x.T @ (weight * (_share(x @ (w + 0.95 * velocity)) - y)) + penalty * w
+        ahead = w + 0.95 * velocity
+        errors = (weight * (_share(x @ ahead[:-1] + ahead[-1]) - y)).astype(np.float32)
+        slope = np.append(errors @ x, errors.sum()) + penalty * w
         velocity = 0.95 * velocity - rate * slope
         w = w + velocity
     return w
@@ -139,11 +140,14 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
 
     sample = rows.select(F.col("doc_id").cast("long"), F.coalesce("quality", F.lit(-1)).cast("int").alias("quality"),
                          F.col("text").cast("binary"), "lang", "source").mapInArrow(
-        run, "doc_id long, quality int, text array<float>, page array<float>").toPandas().sort_values("doc_id")
-    if sample.empty:
+        run, "doc_id long, quality int, text array<float>, page array<float>").toArrow()
+    if not sample.num_rows:
         return None
-    held_out = np.array([zlib.crc32(str(key).encode()) % 4 == 0 for key in sample["doc_id"]])
-    return co_train((np.stack(sample["text"]), np.stack(sample["page"])), sample["quality"].to_numpy(), held_out)
+    keys = sample["doc_id"].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    held_out = np.array([zlib.crc32(str(key).encode()) % 4 == 0 for key in keys[order]])
+    views = tuple(sample[name].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)[order] for name in ("text", "page"))
+    return co_train(views, sample["quality"].to_numpy()[order], held_out)
 
 
 def quality_score(model: QualityModel | None) -> Column:
