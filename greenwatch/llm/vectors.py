@@ -24,6 +24,7 @@ from greenwatch.llm.storage import stored
 
 BLOCK_ROWS = 2048
 SAMPLE_PER_CELL = 24
+MAX_CELLS = 4096  # bounds the sample on the driver and the centres sent to the tasks
 
 
 def fit_centres(sample: np.ndarray, cells: int, rounds: int = 6, seed: int = 7) -> np.ndarray:
@@ -31,7 +32,8 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 6, seed: int = 7)
     cells = min(cells, len(sample))
     centres = sample[np.random.default_rng(seed).choice(len(sample), cells, replace=False)]
     for _ in range(rounds):
-        nearest = np.argmax(sample @ centres.T, axis=1)
+        nearest = np.concatenate([np.argmax(sample[at:at + BLOCK_ROWS] @ centres.T, axis=1)
+                                  for at in range(0, len(sample), BLOCK_ROWS)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         norms = np.linalg.norm(sums, axis=1)
@@ -61,7 +63,6 @@ def cell_visits(units: DataFrame, centres: np.ndarray, reach: float) -> DataFram
     length than the centres have one cell per length.
     """
     size = centres.shape[1]
-    margins = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) * reach
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1024):
@@ -70,7 +71,8 @@ def cell_visits(units: DataFrame, centres: np.ndarray, reach: float) -> DataFram
             odd, fit = np.flatnonzero(lengths != size), np.flatnonzero(lengths == size)
             near = units.take(pa.array(fit)).flatten().to_numpy().reshape(-1, size) @ centres.T
             best = near.argmax(axis=1)
-            visitor, cell = np.nonzero(near >= near[np.arange(len(fit)), best][:, None] - margins[best])
+            margins = np.sqrt(np.maximum(0, 2 - 2 * centres[best] @ centres.T)) * reach
+            visitor, cell = np.nonzero(near >= near[np.arange(len(fit)), best][:, None] - margins)
             picked = pa.array(np.concatenate((odd, fit[visitor])))
             yield pa.RecordBatch.from_arrays(
                 [rows.take(picked), units.take(picked),
@@ -122,17 +124,17 @@ def link_block(block: pd.DataFrame, least: float) -> pd.DataFrame:
 
 
 def sampled_centres(units: DataFrame) -> np.ndarray:
-    """Centres of about as many cells as the square root of the rows, fitted on about
-    SAMPLE_PER_CELL vectors a cell of the most frequent length."""
+    """Centres of about as many cells as the square root of the rows, at most MAX_CELLS,
+    fitted on about SAMPLE_PER_CELL different vectors a cell of the most frequent length."""
     length = units.groupBy(F.size("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if length is None:
         return np.ones((1, 1))
-    cells = math.isqrt(length["count"]) + 1
+    cells = min(math.isqrt(length["count"]) + 1, MAX_CELLS)
     share = min(1.0, SAMPLE_PER_CELL * cells / length["count"])
     sample = units.where((F.size("unit") == length["size"]) & (
-        F.pmod(F.xxhash64("unit"), F.lit(1 << 20)) <= int(share * (1 << 20)))).select("unit").limit(
-        2 * SAMPLE_PER_CELL * cells).toPandas()["unit"]
-    return fit_centres(np.stack(sample.to_numpy()), cells) if len(sample) else np.eye(1, length["size"])
+        F.pmod(F.xxhash64("unit"), F.lit(1 << 20)) <= int(share * (1 << 20)))).select("unit").distinct().limit(
+        2 * SAMPLE_PER_CELL * cells).toArrow()["unit"].combine_chunks()
+    return fit_centres(sample.flatten().to_numpy().reshape(-1, length["size"]), cells) if len(sample) else np.eye(1, length["size"])
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95, reach: float = 0.1,
