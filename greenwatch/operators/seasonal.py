@@ -83,6 +83,15 @@ def weekly_vs_history(weekly: DataFrame, baseline: DataFrame, keys: Sequence[str
     return joined.select(*keys, "week_of_year", "vhi", *bands)
 
 
+def weekly_comparison(series: DataFrame, year: int, keys: Sequence[str] = KEYS, quantiles=WEEKLY_QUANTILES) -> DataFrame:
+    """As ``weekly_vs_history``, from one pass over a timeline that ends with ``year``."""
+    now, value = in_year("date", year), valued("vhi")
+    weeks = with_week(series).groupBy(*keys, "week_of_year").agg(
+        F.count_if(now).alias("_days"), F.avg(F.when(now, value)).alias("vhi"),
+        F.percentile(F.when(before_year("date", year), value), list(quantiles)).alias("_q"))
+    return weeks.where("_days > 0").select(*keys, "week_of_year", "vhi", *_quantile_columns("_q", quantiles))
+
+
 def approx_baseline(values: DataFrame, keys: Sequence[str], period: str, quantiles: Sequence[float],
                     accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Quantiles with bounded rank error and bounded memory per group.

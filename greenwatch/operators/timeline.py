@@ -139,28 +139,24 @@ def seasonal_peak_week(timeline: DataFrame) -> DataFrame:
     )
 
 
-def recompute_touched(all_rows_scan: DataFrame, new_rows_scan: DataFrame,
-                      min_availability: float = MIN_AVAILABILITY) -> DataFrame:
-    """Timeline rows of every key a new gated row touches, recomputed from all
-    the key's rows, old and new. Only those keys' rows are read back from the
-    observation table."""
-    touched = (
-        gated(new_rows_scan, min_availability)
-        .select("data_type", "region", "day")
-        .distinct()
-    )
-    touched_rows = all_rows_scan.join(touched, ["data_type", "region", "day"], "left_semi")
-    return daily_timeline(touched_rows, min_availability)
-
-
-def merge_timeline(stored: DataFrame, all_rows_scan: DataFrame, new_rows_scan: DataFrame,
-                   min_availability: float = MIN_AVAILABILITY) -> DataFrame:
-    """Upsert a stored timeline with newly published rows: touched keys are
-    recomputed from all their rows, other stored rows are kept as they are,
-    new keys are inserted."""
-    recomputed = recompute_touched(all_rows_scan, new_rows_scan, min_availability)
-    kept = stored.join(recomputed.select("data_type", "region", "date"), ["data_type", "region", "date"], "left_anti")
-    return kept.unionByName(recomputed.select(*stored.columns))
+def daily_sums(scan: DataFrame, min_availability: float = MIN_AVAILABILITY) -> DataFrame:
+    """Sum and number of the gated values behind each timeline row of ``coded_scan``
+    rows. Unlike means, these can be added up when more rows arrive."""
+    sums = gated(scan, min_availability).groupBy("type_code", "region", F.col("day").alias("date")).agg(
+        F.sum("vhi_mean").alias("vhi_sum"), F.count("vhi_mean").alias("vhi_count"))
+    return sums.select(data_type_name("type_code").alias("data_type"), "region", "date", "vhi_sum", "vhi_count")
+
+
+def added_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Two sets of ``daily_sums`` rows as one."""
+    return stored.unionByName(new).groupBy("data_type", "region", "date").agg(
+        F.sum("vhi_sum").alias("vhi_sum"), F.sum("vhi_count").alias("vhi_count"))
+
+
+def timeline_of_sums(sums: DataFrame) -> DataFrame:
+    """The daily timeline that ``daily_sums`` rows stand for."""
+    return sums.select("data_type", "region", "date", day_of_year("date").alias("day_of_year"),
+                       (F.col("vhi_sum") / F.nullif("vhi_count", F.lit(0))).alias("vhi"))
 
 
 def timeline_partition(timeline: DataFrame):

@@ -84,6 +84,11 @@ def timeline(spark: SparkSession, data_dir: str, data_type: str | None = None,
     return timeline_of(observations(spark, data_dir), data_type, start, end)
 
 
+def timeline_through(obs: DataFrame, data_type: str | None, year: int) -> DataFrame:
+    """All days up to the end of ``year``."""
+    return timeline_of(obs, data_type, None, year_start(year + 1))
+
+
 def current_timeline(obs: DataFrame, data_type: str | None, year: int) -> DataFrame:
     return timeline_of(obs, data_type, year_start(year), year_start(year + 1))
 

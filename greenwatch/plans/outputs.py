@@ -13,25 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from greenwatch.functions.calendar import year_start
+from greenwatch.functions.calendar import before_year
 from greenwatch.functions.text import DATA_TYPES
 from greenwatch.operators import catalog as ca
 from greenwatch.operators import seasonal as se
 from greenwatch.operators import segments as sg
 from greenwatch.operators import tiles as ti
-from greenwatch.operators.observations import observation_scan
-from greenwatch.operators.timeline import daily_timeline, recompute_touched, timeline_partition
+from greenwatch.operators.observations import coded_scan
+from greenwatch.operators.timeline import added_sums, daily_sums, mirror_timeline, timeline_of_sums, timeline_partition
 from greenwatch.plans import inputs
 from greenwatch.session import output_root
 from greenwatch.sinks.tables import (
+    latest_commit,
+    merge_by_partition,
     publish,
     publish_and_read,
     publish_by_partition,
     publish_partitions,
     read_published,
-    read_published_or_empty,
-    upsert_by_partition,
 )
+from greenwatch.sources.observations import read_mirror
 
 # Fixed schema of a stored timeline table (one per data type).
 TIMELINE_TABLE_SCHEMA = T.StructType(
@@ -44,6 +45,11 @@ TIMELINE_TABLE_SCHEMA = T.StructType(
 )
 TIMELINE_COLUMNS = TIMELINE_TABLE_SCHEMA.fieldNames()
 
+# The timeline that new observations are merged into, stored as sums.
+MERGED = "merged_timeline"
+DAILY_SUMS_SCHEMA = "data_type string, region bigint, date date, vhi_sum double, vhi_count bigint"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def timeline_table_name(data_type: str) -> str:
     return f"{data_type}_timeline"
@@ -67,7 +73,7 @@ def write_timeline_tables(timeline: DataFrame, root: str, data_types=DATA_TYPES)
 
 
 def read_timeline_table(spark: SparkSession, root: str, data_type: str) -> DataFrame:
-    return read_published_or_empty(spark, root, timeline_table_name(data_type), TIMELINE_TABLE_SCHEMA)
+    return read_published(spark, root, timeline_table_name(data_type), TIMELINE_TABLE_SCHEMA)
 
 
 def read_timeline_tables(spark: SparkSession, root: str, data_types=DATA_TYPES) -> DataFrame:
@@ -117,24 +123,45 @@ def timeline_csv_export(spark: SparkSession, data_dir: str, out_root: str | None
     return read_timeline_csv(spark, root)
 
 
-def incremental_timeline_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime,
-                               out_root: str | None = None) -> DataFrame:
-    """Build the stored timeline from rows published before ``cutoff``, then
-    merge the rows published from ``cutoff`` on: touched keys are recomputed
-    from all their rows, other rows are kept, new keys are inserted.
+def build_merged_timeline(obs: DataFrame, root: str, upto: dt.datetime) -> None:
+    """Store the daily sums of the observations published before ``upto``, by data
+    type and year, and record how far they reach."""
+    sums = daily_sums(coded_scan(obs.where(F.col("published_at") < F.lit(upto))))
+    publish_by_partition(sums, root, MERGED, timeline_partition(sums), (upto - EPOCH) // dt.timedelta(microseconds=1))
 
-    The table is stored by data type and year, and the merge rewrites only the
-    partitions holding touched keys; the others keep their files.
+
+def merge_new_observations(obs: DataFrame, root: str) -> None:
+    """Add the observations published since the last merge to the stored sums.
+
+    Only these rows are read, and only the years they fall in are rewritten. The
+    commit records how far the merge went, so a repeated merge adds nothing twice.
+    Rows that arrive with an earlier publication time than that need a rebuild.
     """
+    since = latest_commit(obs.sparkSession, root, MERGED)["merged_upto"]
+    new = obs.where(F.col("published_at") >= F.timestamp_micros(F.lit(since)))
+    newest = new.agg(F.max(F.unix_micros("published_at"))).first()[0]
+    if newest is not None:
+        sums = daily_sums(coded_scan(new.where(F.col("published_at") <= F.timestamp_micros(F.lit(newest)))))
+        merge_by_partition(sums, root, MERGED, timeline_partition(sums), added_sums, newest + 1)
+
+
+def read_merged_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timeline_of_sums(read_published(spark, root, MERGED, schema=DAILY_SUMS_SCHEMA))
+
+
+def incremental_timeline_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime,
+                               out_root: str | None = None) -> DataFrame:
+    """Build the stored timeline from rows published before ``cutoff``, merge the
+    rows published since, and return it."""
     root = _root(spark, out_root)
     obs = inputs.observations(spark, data_dir)
-    published_before = F.col("published_at") < F.lit(cutoff)
-    stored = daily_timeline(observation_scan(obs.where(published_before)))
-    part = timeline_partition(stored)
-    publish_by_partition(stored, root, "merged_timeline", part)
-    changed = recompute_touched(observation_scan(obs), observation_scan(obs.where(~published_before)))
-    upsert_by_partition(changed, root, "merged_timeline", ["data_type", "region", "date"], part)
-    return read_published(spark, root, "merged_timeline", schema=stored.schema)
+    build_merged_timeline(obs, root, cutoff)
+    merge_new_observations(obs, root)
+    return read_merged_timeline(spark, root)
+
+
+def up_to_year(timeline: DataFrame, year: int) -> DataFrame:
+    return timeline.where(before_year("date", year + 1))
 
 
 def _publish_both(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -151,12 +178,11 @@ def chart_tables_export(spark: SparkSession, data_dir: str, current_year: int |
     stored once; all four tables are derived from the stored copy."""
     root = _root(spark, out_root)
     year = inputs.resolve_year(spark, current_year)
-    up_to_now = inputs.timeline_of(inputs.observations(spark, data_dir), data_type, None, year_start(year + 1))
+    up_to_now = inputs.timeline_through(inputs.observations(spark, data_dir), data_type, year)
     series = publish_and_read(up_to_now, root, "chart_timeline")
     current, history = se.current_slice(series, year), se.history_slice(series, year)
     _publish_both(se.daily_vs_history(current, se.daily_baseline(history)), root, "chart_daily_vs_history")
-    weekly = _publish_both(se.weekly_vs_history(se.weekly_mean(current), se.weekly_baseline(history)),
-                           root, "chart_weekly_vs_history")
+    weekly = _publish_both(se.weekly_comparison(series, year), root, "chart_weekly_vs_history")
     _publish_both(sg.season_bands(sg.season_window(weekly)), root, "chart_season_bands")
     legend = _publish_both(sg.segment_legend(sg.classified_segments(sg.weekly_pairs(weekly))),
                            root, "chart_segment_legend")
@@ -190,9 +216,28 @@ def monitor_nightly_run(spark: SparkSession, data_dir: str, current_year: int |
     stored = read_timeline_tables(spark, root)
     export_timeline_csv(stored, root)
 
-    series = stored.where(F.col("data_type") == data_type)
-    weekly = se.weekly_vs_history(se.weekly_mean(se.current_slice(series, year)),
-                                  se.weekly_baseline(se.history_slice(series, year)))
-    weekly = publish_and_read(weekly, root, "weekly_vs_history")
+    series = up_to_year(stored.where(F.col("data_type") == data_type), year)
+    weekly = publish_and_read(se.weekly_comparison(series, year), root, "weekly_vs_history")
     publish(sg.classified_segments(sg.weekly_pairs(weekly)), root, "classified_segments")
     return weekly
+
+
+def monitor_from_mirror(spark: SparkSession, mirror_root: str, current_year: int | None = None,
+                        data_type: str = "forest", out_root: str | None = None) -> DataFrame:
+    """The monitor over a mirror folder: ``<mirror_root>/<data type>/*.parquet``.
+
+    Stores both timelines, then takes everything else from them: one CSV export per
+    data type, the weekly comparison of both, and the classified season segments of
+    ``data_type``. A mirror file that lacks a column stops the run before anything
+    is written. Returns the weekly comparison, keyed by data type.
+    """
+    root = _root(spark, out_root)
+    year = inputs.resolve_year(spark, current_year)
+    write_timeline_tables(mirror_timeline(read_mirror(spark, mirror_root)), root)
+    stored = read_timeline_tables(spark, root)
+    export_timeline_csv(stored, root)
+    keys = ("data_type", "region")
+    weekly = publish_and_read(se.weekly_comparison(up_to_year(stored, year), year, keys), root, "weekly_vs_history_all_types")
+    of_type = weekly.where(F.col("data_type") == data_type)
+    publish(sg.classified_segments(sg.weekly_pairs(of_type)), root, "classified_segments")
+    return weekly

@@ -1,9 +1,10 @@
 """Jobs comparing the current year with history, and what is built on them.
 
 Parameters: ``data_type`` (default 'forest') and ``current_year`` (default
-from ``spark.greenwatch.currentYear``, else the run date's year). The current
-year and the history are read as two date-bounded scans, each with its
-bounds pushed into Parquet.
+from ``spark.greenwatch.currentYear``, else the run date's year). The weekly
+comparison reads all days up to the end of the current year once; other jobs
+read the current year and the history as two scans. All bounds are pushed into
+Parquet.
 """
 
 from __future__ import annotations
@@ -66,20 +67,15 @@ def approx_weekly_baseline(spark: SparkSession, data_dir: str, data_type: str =
 def weekly_vs_history(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Each region's current-year weekly mean beside its historical percentiles
     for the same ISO week."""
-    current, history = _slices(spark, data_dir, data_type, current_year)
-    return se.weekly_vs_history(se.weekly_mean(current), se.weekly_baseline(history))
+    year = inputs.resolve_year(spark, current_year)
+    return se.weekly_comparison(inputs.timeline_through(inputs.observations(spark, data_dir), data_type, year), year)
 
 
 def weekly_vs_history_all_types(spark: SparkSession, data_dir: str, current_year: int | None = None) -> DataFrame:
     """The weekly comparison of both data types in one pass, keyed by data type."""
     year = inputs.resolve_year(spark, current_year)
-    keys = ("data_type", "region")
-    obs = inputs.observations(spark, data_dir)
-    current = inputs.current_timeline(obs, None, year)
-    history = inputs.history_timeline(obs, None, year)
-    current = current.where(current["data_type"].isin(*BOTH_TYPES))
-    history = history.where(history["data_type"].isin(*BOTH_TYPES))
-    return se.weekly_vs_history(se.weekly_mean(current, keys), se.weekly_baseline(history, keys), keys)
+    series = inputs.timeline_through(inputs.observations(spark, data_dir), None, year)
+    return se.weekly_comparison(series.where(series["data_type"].isin(*BOTH_TYPES)), year, ("data_type", "region"))
 
 
 def history_depth(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
@@ -153,7 +149,8 @@ def weekly_gap_interpolation(spark: SparkSession, data_dir: str, data_type: str
 
 def daily_classes(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Health class and rank of every current-year day."""
-    return cl.daily_classes(daily_vs_history(spark, data_dir, data_type, current_year))
+    year = inputs.resolve_year(spark, current_year)
+    return cl.daily_classes(inputs.current_timeline(inputs.observations(spark, data_dir), data_type, year))
 
 
 def daily_class_share(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
@@ -168,7 +165,7 @@ def class_transitions(spark: SparkSession, data_dir: str, data_type: str = FORES
 
 def weekly_pairs(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Each season week with the region's next observed week."""
-    return sg.weekly_pairs(weekly_vs_history(spark, data_dir, data_type, current_year))
+    return sg.weekly_pairs(weekly_mean(spark, data_dir, data_type, current_year))
 
 
 def threshold_crossings(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:

@@ -6,16 +6,17 @@ data is fully written, a one-row commit record is written under
 see either the previous or the new content, never a mix, and a failed run
 leaves the previous version readable. Nothing is deleted: a version folder is
 never reused, so no run can clobber another's files.
+
+A table stored by partition keeps the folders of unchanged partitions, so its
+newest commit may need old version folders; ``folders_in_use`` lists them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +25,11 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
         T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
+        T.StructField("path", T.StringType()),  # null: the table is empty and has no folder
         T.StructField("format", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("parts", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("merged_upto", T.LongType()),  # epoch microseconds up to which input rows are in
     ]
 )
 
@@ -40,9 +42,16 @@ def new_version() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, root: str, name: str, version: str, path: str, fmt: str,
-            parts: dict[str, str] | None = None) -> None:
-    record = [(name, version, path, fmt, dt.datetime.now(dt.timezone.utc), parts)]
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a pattern, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or ())
+
+
+def _commit(spark: SparkSession, root: str, name: str, version: str, path: str | None, fmt: str,
+            parts: dict[str, str] | None = None, merged_upto: int | None = None) -> None:
+    record = [(name, version, path, fmt, dt.datetime.now(dt.timezone.utc), parts, merged_upto)]
     spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
         f"{root}/{name}/_commits/{version}"
     )
@@ -64,26 +73,25 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition
 
 
 def latest_commit(spark: SparkSession, root: str, name: str) -> Row | None:
-    """The newest commit record of a table, or None before the first commit."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{name}/_commits/*")
-        rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
-    except AnalysisException:
-        return None
-    return rows[0] if rows else None
+    """The newest commit record of a table, or None before the first commit.
+    Records are found by their paths; only the newest is read."""
+    records = _matching(spark, f"{root}/{name}/_commits/*/part-*")
+    return spark.read.schema(COMMIT_SCHEMA).json(records[-1]).first() if records else None
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
                    options: dict | None = None) -> DataFrame:
-    """The newest committed version of table ``name``."""
+    """The newest committed version of table ``name``. A missing data folder is an error."""
     commit = latest_commit(spark, root, name)
     if commit is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
-    if commit["parts"]:
-        if schema is None:
-            raise ValueError(f"{name} is stored by partition; pass its schema to read it")
-        folders = sorted(commit["parts"].values())
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+    by_partition = commit["parts"] is not None
+    if schema is None and (by_partition or commit["path"] is None):
+        raise ValueError(f"{name} is empty or stored by partition; pass its schema to read it")
+    if commit["path"] is None or (by_partition and not commit["parts"]):
+        return spark.createDataFrame([], schema)
+    if by_partition:
+        return _read_folders(spark, commit["parts"].values(), schema)
     reader = spark.read.format(commit["format"])
     opts = dict(CSV_OPTIONS) if commit["format"] == "csv" else {}
     opts.update(options or {})
@@ -93,6 +101,15 @@ def read_published(spark: SparkSession, root: str, name: str, schema: T.StructTy
     return reader.load(commit["path"])
 
 
+def folders_in_use(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Data folders that the newest version of a table needs. Any other version
+    folder of the table may be removed once no running job reads it."""
+    commit = latest_commit(spark, root, name)
+    if commit is None:
+        return []
+    return sorted((commit["parts"] or {}).values()) if commit["parts"] is not None else [commit["path"]] * bool(commit["path"])
+
+
 def publish_and_read(df: DataFrame, root: str, name: str, schema: T.StructType | None = None, **kw) -> DataFrame:
     """Publish, then return the committed table read back (a cut in the lineage)."""
     publish(df, root, name, **kw)
@@ -103,83 +120,63 @@ def publish_partitions(df: DataFrame, root: str, dataset: str, column: str, tabl
                        version: str | None = None) -> str:
     """Write ``df`` once, partitioned by ``column``, and commit each partition
     value's folder as its own table: ``tables`` maps value -> table name. One
-    job writes every table; each table flips to the new version on its commit."""
+    job writes every table; each table flips to the new version on its commit.
+    A value without rows is committed as an empty table."""
     version = version or new_version()
     path = f"{root}/{dataset}/{version}"
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
     for value, name in tables.items():
-        _commit(df.sparkSession, root, name, version, f"{path}/{column}={value}", "parquet")
+        folder = f"{path}/{column}={value}"
+        _commit(df.sparkSession, root, name, version, folder if _matching(df.sparkSession, folder) else None, "parquet")
     return path
 
 
-def read_published_or_empty(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """As ``read_published``, but a committed version with no rows (no folder
-    written) reads as an empty table."""
-    try:
-        return read_published(spark, root, name, schema=schema)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 PART = "_part"
 
 
-PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
-
+def _read_folders(spark: SparkSession, folders, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*sorted(folders))
 
-def _part_folders(base: str, values) -> dict[str, str]:
-    """Folder of each partition value. Values must be plain (letters, digits,
-    '_', '.', '-'), which Spark writes into folder names unescaped."""
-    bad = [v for v in values if v is None or not PLAIN_VALUE.match(str(v))]
-    if bad:
-        raise ValueError(f"partition values must be plain text: {bad[:5]}")
-    return {str(v): f"{base}/{PART}={v}" for v in values}
 
+def _write_parts(df: DataFrame, path: str, part: Column) -> dict[str, str]:
+    """Write ``df`` with one folder for each value of ``part`` (data files keep
+    every column); returns the folder of each value written."""
+    df.withColumn(PART, part.cast("string")).write.mode("errorifexists").partitionBy(PART).parquet(path)
+    return {folder.rpartition(f"/{PART}=")[2]: folder for folder in _matching(df.sparkSession, f"{path}/{PART}=*")}
 
-def publish_by_partition(df: DataFrame, root: str, name: str, part: Column) -> None:
-    """Write ``df`` as a new version stored by ``part`` (one folder per value,
-    data files keep every column) and commit the partition folders.
 
-    The rows are persisted while the partition values are collected and the
-    version is written, so the input plan runs once.
-    """
+def publish_by_partition(df: DataFrame, root: str, name: str, part: Column, merged_upto: int | None = None) -> None:
+    """Write ``df`` as a new version stored by ``part`` and commit its folders."""
     version = new_version()
-    base = f"{root}/{name}/{version}"
-    tagged = df.withColumn(PART, part.cast("string")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        folders = _part_folders(base, [r[0] for r in tagged.select(PART).distinct().collect()])
-        tagged.write.mode("errorifexists").partitionBy(PART).parquet(base)
-    finally:
-        tagged.unpersist()
-    _commit(df.sparkSession, root, name, version, base, "parquet", folders)
+    path = f"{root}/{name}/{version}"
+    _commit(df.sparkSession, root, name, version, path, "parquet", _write_parts(df, path, part), merged_upto)
 
 
-def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Column) -> None:
-    """Replace the rows of ``changed``'s keys, rewriting only the partitions
-    those rows fall in; every other partition keeps its folder unchanged.
+def merge_by_partition(new: DataFrame, root: str, name: str, part: Column,
+                       combine: Callable[[DataFrame, DataFrame], DataFrame], merged_upto: int | None = None) -> None:
+    """Merge ``new`` into a table stored by ``part``, rewriting only the partitions
+    that its rows fall in; every other partition keeps its folder.
 
-    The touched partition values are collected to the driver: they number at
-    most the partitions of the table (e.g. years x data types), not rows. The
-    changed rows are persisted meanwhile, so their plan runs once.
+    The new rows are written first, so their plan runs once. Where a partition has
+    stored rows, ``combine(stored, new)`` gives its new content. The driver holds
+    the names of the partitions (years x data types, for instance), never rows.
+    Without new rows nothing changes.
     """
-    spark = changed.sparkSession
+    spark, version = new.sparkSession, new_version()
+    path = f"{root}/{name}/{version}"
     commit = latest_commit(spark, root, name)
-    old = dict(commit["parts"]) if commit is not None and commit["parts"] else {}
-    tagged = changed.withColumn(PART, part.cast("string")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [r[0] for r in tagged.select(PART).distinct().collect()]
-        if not touched:
-            return
-        version = new_version()
-        base = f"{root}/{name}/{version}"
-        folders = _part_folders(base, touched)
-        rewrite = tagged
-        previous = [old[v] for v in touched if v in old]
-        if previous:
-            before = spark.read.schema(changed.schema).option("recursiveFileLookup", "true").parquet(*previous)
-            kept = before.join(tagged.select(*keys), list(keys), "left_anti").withColumn(PART, part.cast("string"))
-            rewrite = kept.unionByName(tagged)
-        rewrite.write.mode("errorifexists").partitionBy(PART).parquet(base)
-    finally:
-        tagged.unpersist()
-    _commit(spark, root, name, version, base, "parquet", {**old, **folders})
+    stored = dict(commit["parts"] or {}) if commit is not None else {}
+    written = _write_parts(new, path, part)
+    if not written:
+        return
+    both = written.keys() & stored.keys()
+    if both:
+        merged = combine(*(_read_folders(spark, [folders[value] for value in both], new.schema) for folders in (stored, written)))
+        written |= _write_parts(merged, f"{path}-merged", part)
+    _commit(spark, root, name, version, path, "parquet", stored | written, merged_upto)
+
+
+def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Column) -> None:
+    """Replace the rows of ``changed``'s keys, and add those of new keys, in a table stored by ``part``."""
+    merge_by_partition(changed, root, name, part, lambda stored, new: stored.join(
+        new.select(*keys), list(keys), "left_anti").unionByName(new))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,12 +37,8 @@ def stream_locations(spark: SparkSession, job: str, landing_dir: str, glob: str,
 
 
 def read_or_none(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame | None:
-    if latest_commit(spark, root, name) is None:
-        return None
-    try:
-        return read_published(spark, root, name, schema=schema)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """The newest version of a stored table, or None before its first commit."""
+    return None if latest_commit(spark, root, name) is None else read_published(spark, root, name, schema=schema)
 
 
 def upsert(changed: DataFrame, root: str, name: str, keys: Sequence[str], part: Column | None = None) -> DataFrame:

@@ -2,9 +2,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from greenwatch.operators.timeline import mirror_timeline
-from greenwatch.sources.observations import read_mirror
+from greenwatch.sources.observations import MissingColumnError, read_mirror
 
 UTC = dt.timezone.utc
 
@@ -23,3 +24,15 @@ def test_mirror_folders_are_scanned_per_type(spark):
     assert sorted(r["file_name"] for r in mirror.select("file_name").distinct().collect()) == ["x_a.parquet", "x_b.parquet"]
     got = {r["data_type"]: r["vhi"] for r in mirror_timeline(mirror).collect()}
     assert got == {"forest": 20.0, "vegetation": 50.0}
+
+
+def test_one_mirror_file_without_a_column_is_an_error(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 5, 1, tzinfo=UTC), 10.0, 90.0)],
+                                 "REGION_NR bigint, date timestamp, vhi_mean double, availability_percentage double")
+    for folder in ("forest", "vegetation"):
+        rows.write.parquet(f"{root}/{folder}")
+    assert read_mirror(spark, root).count() == 2
+    rows.drop("availability_percentage").write.mode("append").parquet(f"{root}/forest")
+    with pytest.raises(MissingColumnError, match="availability_percentage"):
+        read_mirror(spark, root)

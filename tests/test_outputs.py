@@ -1,10 +1,13 @@
 import datetime as dt
+import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from greenwatch.plans import outputs
-from greenwatch.sinks.tables import latest_commit, publish, read_published
+from greenwatch.plans import inputs, outputs
+from greenwatch.sinks.tables import folders_in_use, latest_commit, publish, publish_partitions, read_published
 
 from tests.conftest import assert_rows_equal
 
@@ -55,7 +58,22 @@ def test_incremental_merge_equals_rebuild(spark, data_root):
     d = f"{data_root}/sf0.001"
     cutoff = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     merged = outputs.incremental_timeline_merge(spark, d, cutoff, out_root=root)
-    assert_rows_equal(merged.collect(), observations.daily_timeline(spark, d).collect())
+    rebuilt = observations.daily_timeline(spark, d).collect()
+    assert_rows_equal(merged.collect(), rebuilt)
+    before = latest_commit(spark, root, outputs.MERGED)
+    outputs.merge_new_observations(inputs.observations(spark, d), root)
+    assert latest_commit(spark, root, outputs.MERGED) == before
+
+
+def test_lost_data_is_an_error_and_an_empty_table_is_not(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([("a", 1)], "kind string, v bigint")
+    publish_partitions(rows, root, "both", "kind", {"a": "t_a", "b": "t_b"})
+    assert read_published(spark, root, "t_b", schema="v bigint").count() == 0
+    assert folders_in_use(spark, root, "t_b") == [] and len(folders_in_use(spark, root, "t_a")) == 1
+    os.rename(folders_in_use(spark, root, "t_a")[0].removeprefix("file:"), f"{root}/elsewhere")
+    with pytest.raises(AnalysisException):
+        read_published(spark, root, "t_a", schema="v bigint").count()
 
 
 def test_upsert_rewrites_only_touched_partitions(spark):

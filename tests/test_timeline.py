@@ -2,8 +2,9 @@ import datetime as dt
 import math
 
 
-from greenwatch.operators.observations import observation_scan, quality_gate
-from greenwatch.operators.timeline import daily_timeline, merge_timeline, rolling_mean, timeline_coverage_gaps
+from greenwatch.operators.observations import coded_scan, observation_scan, quality_gate
+from greenwatch.operators.timeline import (
+    added_sums, daily_sums, daily_timeline, rolling_mean, timeline_coverage_gaps, timeline_of_sums)
 from greenwatch.sources.observations import OBSERVATION_SCHEMA
 
 from tests.conftest import assert_rows_equal
@@ -88,7 +89,7 @@ def test_coverage_gaps(spark):
 def test_merge_equals_rebuild(spark):
     old = [(1, "2024-01-01", 10.0, 90.0), (1, "2024-01-02", 20.0, 90.0), (2, "2024-01-01", 5.0, 90.0)]
     new = [(1, "2024-01-02", 40.0, 90.0), (3, "2024-01-05", 7.0, 90.0), (2, "2024-01-01", 99.0, 10.0)]
-    all_rows = observation_scan(obs(spark, old + new))
-    stored = daily_timeline(observation_scan(obs(spark, old)))
-    merged = merge_timeline(stored, all_rows, observation_scan(obs(spark, new)))
-    assert_rows_equal(merged.collect(), daily_timeline(all_rows).collect())
+    nothing = [(4, "2024-01-05", None, 90.0)]
+    sums = added_sums(daily_sums(coded_scan(obs(spark, old))), daily_sums(coded_scan(obs(spark, new + nothing))))
+    got = {(r["region"], r["date"].day): r["vhi"] for r in timeline_of_sums(sums).collect()}
+    assert got == {(1, 1): 10.0, (1, 2): 30.0, (2, 1): 5.0, (3, 5): 7.0, (4, 5): None}
