@@ -89,6 +89,16 @@ def iso_week_end(date: Column | str) -> Column:
     return F.next_day(date, "Mon")
 
 
+def week_closes(year: int) -> list[dt.datetime | None]:
+    """When each ISO week number, from 1 to 53, closes in a calendar year: midnight
+    UTC of the Monday after the year's last day in it. None for a week it lacks."""
+    closes: list[dt.datetime | None] = [None] * 53
+    for n in range((year_start(year + 1) - year_start(year)).days):
+        day = year_start(year) + dt.timedelta(days=n)
+        closes[day.isocalendar().week - 1] = utc_instant(day + dt.timedelta(days=7 - day.weekday()))
+    return closes
+
+
 def default_current_year() -> int:
     """The run date's calendar year (UTC)."""
     return dt.datetime.now(dt.timezone.utc).year

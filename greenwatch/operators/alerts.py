@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenwatch.operators.common import is_valued
+from greenwatch.functions.calendar import before_year, in_year, iso_week, week_closes
+from greenwatch.functions.classes import class_name
+from greenwatch.operators.common import is_valued, valued
+from greenwatch.operators.timeline import SERIES, gated
 
 KEYS = ("region",)
 
@@ -79,3 +82,60 @@ def weekly_gap_interpolation(weekly: DataFrame, keys: Sequence[str] = KEYS) -> D
     w_, w0, w1, v0, v1 = (F.col(c) for c in ("week_of_year", "w0", "w1", "v0", "v1"))
     vhi = F.when(w_ == w0, v0).otherwise(v0 + (w_ - w0) / (w1 - w0) * (v1 - v0))
     return weeks.select(*keys, "week_of_year", vhi.alias("vhi"), (w_ != w0).alias("filled"))
+
+
+def region_bulletin(weekly: DataFrame, tiles: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Where each series stands in its latest valued week: the week's mean, class and
+    10-90 band, its alert, and for how many weeks on end it has been dry (below the
+    historical 20th percentile). ``label`` is the map name of the region, '' off the map."""
+    latest = weekly.where(F.col("vhi").isNotNull()).groupBy(*keys).agg(
+        F.max_by(F.struct("week_of_year", "vhi", "p10", "p90"), "week_of_year").alias("_w")).select(*keys, "_w.*")
+    dry = drought_spells(weekly, keys).select(*keys, F.col("end_week").alias("week_of_year"), "n_weeks")
+    names = tiles.select(F.col("code").alias("region"), "name")
+    return latest.join(dry, [*keys, "week_of_year"], "left").join(names, "region", "left").select(
+        *keys, F.coalesce("name", F.lit("")).alias("label"), F.col("week_of_year").alias("latest_week"), "vhi",
+        class_name("vhi").alias("vhi_class"), "p10", "p90", band_alert().alias("alert"),
+        F.coalesce("n_weeks", F.lit(0)).alias("dry_weeks"))
+
+
+def alert_record_by_year(timeline: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Weeks below and above the 10-90 band for every year of each series, each year
+    judged by the years before it.
+
+    The band is a running percentile over the series' days of the same ISO week, at
+    most seven a year; the weekly and yearly counts reuse that partitioning in part.
+    """
+    days = timeline.select(*keys, iso_week("date").alias("week_of_year"), F.year("date").alias("year"), valued("vhi").alias("vhi"))
+    earlier = Window.partitionBy(*keys, "week_of_year").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    weeks = days.withColumn("_q", F.percentile("vhi", [0.1, 0.9]).over(earlier)).groupBy(*keys, "week_of_year", "year").agg(
+        F.avg("vhi").alias("vhi"), F.first("_q").alias("_q"))
+    judged = weeks.select(*keys, "year", "vhi", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p90")).withColumn("alert", band_alert())
+    return judged.groupBy(*keys, "year").agg(
+        F.count_if(F.col("vhi").isNotNull() & F.col("p10").isNotNull()).alias("n_weeks"),
+        F.count_if(F.col("alert") == "below_p10").alias("n_below"),
+        F.count_if(F.col("alert") == "above_p90").alias("n_above"),
+    ).withColumn("below_share", F.col("n_below") / F.nullif("n_weeks", F.lit(0)))
+
+
+def alert_replay(scan: DataFrame, year: int) -> DataFrame:
+    """Weekly alerts of ``year`` as they stood when each week closed, beside those of today.
+
+    ``scan``: ``coded_scan`` rows of one data type up to the end of ``year``, with
+    ``published_at``. A row counts for the first alert if it was published before its
+    week closed in ``year``; this holds for the rows of earlier years too, which
+    form the band. Both states come from the same two aggregates.
+    """
+    closes = F.array(*(F.lit(close).cast("timestamp") for close in week_closes(year)))
+    known = F.col("published_at") < F.get(closes, iso_week("day") - 1)
+    days = gated(scan).groupBy("region", "day").agg(
+        F.avg(F.when(known, F.col("vhi_mean"))).alias("first"), F.avg("vhi_mean").alias("final"))
+    now, past = in_year("day", year), before_year("day", year)
+    states = [column for state in ("first", "final") for column in (
+        F.avg(F.when(now, valued(state))).alias(f"vhi_{state}"),
+        F.percentile(F.when(past, valued(state)), [0.1, 0.9]).alias(f"_{state}"))]
+    weeks = days.groupBy("region", iso_week("day").alias("week_of_year")).agg(F.count_if(now).alias("_days"), *states)
+    bands = {f"{state}_{name}": F.col(f"_{state}")[k] for state in ("first", "final") for k, name in enumerate(("p10", "p90"))}
+    alerts = weeks.where("_days > 0").withColumns(bands).withColumns(
+        {f"alert_{state}": band_alert(f"vhi_{state}", f"{state}_p10", f"{state}_p90") for state in ("first", "final")})
+    return alerts.select("region", "week_of_year", "vhi_first", "alert_first", "vhi_final", "alert_final",
+                         (~F.col("alert_first").eqNullSafe(F.col("alert_final"))).alias("changed"))

@@ -31,15 +31,17 @@ def observation_scan(obs: DataFrame) -> DataFrame:
     return typed.where(F.col("data_type").isNotNull())
 
 
-def coded_scan(obs: DataFrame) -> DataFrame:
+def coded_scan(obs: DataFrame, *more: str) -> DataFrame:
     """As ``observation_scan`` with the data type as its integer code
-    (``type_code``), the cheaper form for the timeline aggregation."""
+    (``type_code``), the cheaper form for the timeline aggregation, and without
+    the file name. ``more`` names further columns to keep."""
     typed = obs.select(
         data_type_code("file_name").alias("type_code"),
         F.col("REGION_NR").alias("region"),
         utc_day("date").alias("day"),
         "vhi_mean",
         "availability_percentage",
+        *more,
     )
     return typed.where(F.col("type_code").isNotNull())
 

@@ -8,6 +8,8 @@ number of observation rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +174,26 @@ def mirror_timeline(mirror_rows: DataFrame, min_availability: float = MIN_AVAILA
     scan = mirror_rows.select("data_type", F.col("REGION_NR").alias("region"), utc_day("date").alias("day"),
                               "vhi_mean", "availability_percentage")
     return daily_timeline(scan, min_availability)
+
+
+# Daily means at most this far apart count as the same.
+SAME_VALUE = 1e-6
+
+
+def timeline_changes(scan: DataFrame, cutoff: dt.datetime, min_availability: float = MIN_AVAILABILITY) -> DataFrame:
+    """Region-days that rows published from ``cutoff`` on add to the daily timeline or
+    revise in it, with the value before and after.
+
+    ``scan``: ``coded_scan`` rows with ``published_at``. One aggregate holds both
+    timelines, so nothing is joined. NULL equals NULL and NaN equals NaN.
+    """
+    known, before, after = F.col("published_at") < F.lit(cutoff), F.col("vhi_before"), F.col("vhi_after")
+    days = gated(scan, min_availability).groupBy("type_code", "region", "day").agg(
+        F.count_if(known).alias("_known"),
+        F.avg(F.when(known, F.col("vhi_mean"))).alias("vhi_before"),
+        F.avg("vhi_mean").alias("vhi_after"),
+    )
+    same = before.eqNullSafe(after) | F.coalesce(F.abs(before - after) <= SAME_VALUE, F.lit(False))
+    change = F.when(F.col("_known") == 0, F.lit("added")).when(~same, F.lit("changed"))
+    return days.select(data_type_name("type_code").alias("data_type"), "region", F.col("day").alias("date"),
+                       change.alias("change"), "vhi_before", "vhi_after").where(F.col("change").isNotNull())

@@ -512,3 +512,109 @@ UNION ALL SELECT region, week_of_year, '40-60', 4, p40, p60, vhi FROM wcmp"""
 DAILY_TILE_BANDS = "WITH " + _DAILY + "," + _TILES + """
 SELECT d.region, t.name, t."row", t.col, d.date, d.day_of_year, d.vhi, d.p10, d.p90
 FROM dcmp d JOIN tiles t ON t.code = d.region"""
+
+TIMELINE_CHANGES = "WITH " + _TIMELINE + """,
+earlier AS (
+    SELECT data_type, region, day AS date, avg(vhi_mean) AS vhi FROM typed
+    WHERE availability_percentage > 40 AND published_at < TIMESTAMPTZ '{cutoff}' GROUP BY ALL
+)
+SELECT t.data_type, t.region, t.date, CASE WHEN e.region IS NULL THEN 'added' ELSE 'changed' END AS change,
+       e.vhi AS vhi_before, t.vhi AS vhi_after
+FROM timeline t LEFT JOIN earlier e USING (data_type, region, date)
+WHERE e.region IS NULL OR (e.vhi IS DISTINCT FROM t.vhi AND NOT coalesce(abs(e.vhi - t.vhi) <= 0.000001, false))"""
+
+MIRROR_STORE_REFRESH = "WITH " + _SCAN + """
+SELECT file_name, data_type, count(*) AS n_rows, min(day) AS first_day, max(day) AS last_day,
+       CASE WHEN min(published_at) >= TIMESTAMPTZ '{cutoff}' THEN 'added'
+            WHEN max(published_at) >= TIMESTAMPTZ '{cutoff}' THEN 'replaced' ELSE 'kept' END AS action
+FROM typed GROUP BY file_name, data_type"""
+
+ALERT_RECORD_BY_YEAR = "WITH " + _TIMELINE + """,
+one AS (
+    SELECT data_type, region, year(date) AS year, weekofyear(date) AS week, CASE WHEN isnan(vhi) THEN NULL ELSE vhi END AS v
+    FROM timeline
+),
+weeks AS (SELECT data_type, region, year, week, avg(v) AS vhi FROM one GROUP BY ALL),
+judged AS (
+    SELECT w.data_type, w.region, w.year, w.week, w.vhi, quantile_cont(h.v, [0.1, 0.9]) AS q
+    FROM weeks w LEFT JOIN one h
+      ON h.data_type = w.data_type AND h.region = w.region AND h.week = w.week AND h.year < w.year
+    GROUP BY w.data_type, w.region, w.year, w.week, w.vhi
+)
+SELECT data_type, region, CAST(year AS INTEGER) AS year, count(*) FILTER (WHERE vhi IS NOT NULL AND q[1] IS NOT NULL) AS n_weeks,
+       count(*) FILTER (WHERE vhi < q[1]) AS n_below, count(*) FILTER (WHERE vhi > q[2]) AS n_above,
+       n_below / nullif(n_weeks, 0) AS below_share
+FROM judged GROUP BY data_type, region, year"""
+
+# The weekly comparison twice: from all rows, and from those published before their week closed.
+_STATE = """
+SELECT region, week, avg(v) FILTER (WHERE year = {current_year}) AS vhi, count(*) FILTER (WHERE year = {current_year}) AS days,
+       quantile_cont(v, 0.1) FILTER (WHERE year < {current_year}) AS p10,
+       quantile_cont(v, 0.9) FILTER (WHERE year < {current_year}) AS p90
+FROM (SELECT region, weekofyear(day) AS week, year(day) AS year, CASE WHEN isnan(avg(vhi_mean)) THEN NULL ELSE avg(vhi_mean) END AS v
+      FROM replayed WHERE {{known}} GROUP BY region, day)
+GROUP BY region, week"""
+
+ALERT_REPLAY = "WITH " + _SCAN + """,
+closes AS (
+    SELECT weekofyear(d) AS week, timezone('UTC', date_trunc('week', max(d)) + INTERVAL 7 DAY) AS closes_at
+    FROM (SELECT unnest(range(TIMESTAMP '{current_year}-01-01', TIMESTAMP '{current_year}-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d)
+    GROUP BY 1
+),
+replayed AS (
+    SELECT t.*, coalesce(t.published_at < c.closes_at, false) AS on_time FROM typed t LEFT JOIN closes c ON c.week = weekofyear(t.day)
+    WHERE data_type = '{data_type}' AND availability_percentage > 40
+),
+final AS (""" + _STATE.replace("{{known}}", "true") + """),
+at_close AS (""" + _STATE.replace("{{known}}", "on_time") + """)
+SELECT f.region, CAST(f.week AS INTEGER) AS week_of_year,
+       a.vhi AS vhi_first, CASE WHEN a.vhi < a.p10 THEN 'below_p10' WHEN a.vhi > a.p90 THEN 'above_p90' END AS alert_first,
+       f.vhi AS vhi_final, CASE WHEN f.vhi < f.p10 THEN 'below_p10' WHEN f.vhi > f.p90 THEN 'above_p90' END AS alert_final,
+       alert_first IS DISTINCT FROM alert_final AS changed
+FROM final f LEFT JOIN at_close a USING (region, week) WHERE f.days > 0"""
+
+REGION_BULLETIN = _ALL + "," + _TILES + """,
+latest AS (SELECT data_type, region, max(week_of_year) AS latest_week FROM allcmp WHERE vhi IS NOT NULL GROUP BY ALL),
+dry AS (
+    SELECT data_type, region, latest_week - week_of_year + 1 AS back,
+           row_number() OVER (PARTITION BY data_type, region ORDER BY week_of_year DESC) AS nth
+    FROM allcmp JOIN latest USING (data_type, region) WHERE vhi < p20
+),
+runs AS (SELECT data_type, region, CAST(count(*) AS INTEGER) AS dry_weeks FROM dry WHERE back = nth GROUP BY ALL)
+SELECT l.data_type, l.region, coalesce(t.name, '') AS label, l.latest_week, c.vhi, """ + _class("c.vhi") + """ AS vhi_class, c.p10, c.p90,
+       CASE WHEN c.vhi < c.p10 THEN 'below_p10' WHEN c.vhi > c.p90 THEN 'above_p90' END AS alert,
+       coalesce(r.dry_weeks, 0) AS dry_weeks
+FROM latest l JOIN allcmp c ON c.data_type = l.data_type AND c.region = l.region AND c.week_of_year = l.latest_week
+LEFT JOIN runs r ON r.data_type = l.data_type AND r.region = l.region
+LEFT JOIN tiles t ON t.code = l.region"""
+
+MIRROR_AUDIT = "WITH " + _CATALOG + """,
+files AS (SELECT path, max(size_bytes) AS size_bytes FROM existing_files GROUP BY path)
+SELECT coalesce(m.target_path, f.path) AS path,
+       CASE WHEN f.path IS NULL THEN 'missing'
+            WHEN m.target_path IS NOT NULL THEN CASE WHEN f.size_bytes > 0 THEN 'present' ELSE 'empty' END
+            WHEN f.path IN (SELECT target_path || '.part' FROM manifest) THEN 'partial'
+            WHEN lower(f.path) IN (SELECT lower(target_path) FROM manifest) THEN 'misplaced'
+            ELSE 'unlisted' END AS status,
+       f.size_bytes
+FROM manifest m FULL JOIN files f ON f.path = m.target_path"""
+
+CATALOG_CRAWL_GAPS = "WITH " + _CATALOG + """,
+ends AS (SELECT collection, max(page_no) AS last_page FROM catalog_pages GROUP BY collection),
+expected AS (SELECT collection, unnest(range(1, last_page + 1)) AS page_no FROM ends),
+problems AS (
+    SELECT e.collection, CAST(e.page_no AS INTEGER) AS page_no,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM catalog_pages p WHERE p.collection = e.collection AND p.page_no = e.page_no) THEN 'not_fetched'
+                WHEN c.page_id IS NULL THEN 'unreadable'
+                WHEN coalesce(json_type(c.body, '$.features'), '') <> 'ARRAY' THEN 'no_features' END AS problem
+    FROM expected e LEFT JOIN chosen c USING (collection, page_no)
+)
+SELECT * FROM problems WHERE problem IS NOT NULL
+UNION ALL
+SELECT collection, CAST(last_page + 1 AS INTEGER), 'not_fetched' FROM ends JOIN chosen c USING (collection)
+WHERE c.page_no = last_page AND list_contains(json_extract_string(c.body, '$.links[*].rel'), 'next')"""
+
+INGEST_RESTART_RESUME = INGEST_PLAN + """
+AND m.target_path NOT IN (
+    SELECT target_path FROM download_log WHERE run_started_at = (SELECT max(run_started_at) FROM download_log)
+    GROUP BY target_path HAVING arg_max(status, log_id) = 'finished')"""

@@ -12,11 +12,12 @@ from greenwatch.functions.text import code_of
 from greenwatch.operators.observations import coded_scan, observation_scan
 from greenwatch.operators.timeline import daily_timeline
 from greenwatch.sources.catalog import read_catalog_pages
-from greenwatch.sources.layout import read_tile_layout
-from greenwatch.sources.mirror import read_existing_files
+from greenwatch.sources.layout import read_layout_file, read_tile_layout
+from greenwatch.sources.mirror import read_download_log, read_existing_files
 from greenwatch.sources.observations import read_observations
 
 CURRENT_YEAR_CONF = "spark.greenwatch.currentYear"
+LAYOUT_FILE_CONF = "spark.greenwatch.layoutFile"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +36,15 @@ def existing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_existing_files(spark, table_path(data_dir, "existing_files"))
 
 
+def download_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_download_log(spark, table_path(data_dir, "download_log"))
+
+
 def tile_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout text file named by ``spark.greenwatch.layoutFile`` if set, else the table."""
+    layout_file = spark.conf.get(LAYOUT_FILE_CONF, None)
+    if layout_file:
+        return read_layout_file(spark, layout_file)
     return read_tile_layout(spark, table_path(data_dir, "tile_layout"))
 
 

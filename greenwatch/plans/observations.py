@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from greenwatch.operators import observations as ob
+from greenwatch.operators import tiles as ti
 from greenwatch.operators import timeline as tl
 from greenwatch.plans import inputs
 from greenwatch.session import output_root
 from greenwatch.sinks.tables import publish_and_read
+from greenwatch.sources.layout import read_layout_file
 
 
 def observation_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +51,9 @@ def late_arrivals(spark: SparkSession, data_dir: str, lag_days: int = 30) -> Dat
     return ob.late_arrivals(inputs.observations(spark, data_dir), lag_days)
 
 
-def approx_series_per_file(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct regions per asset file (HyperLogLog++), with exact row counts."""
-    return ob.approx_series_per_file(inputs.observations(spark, data_dir), rsd)
+def approx_series_per_file(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct regions per asset file, with exact row counts. A sketch holds 2^``precision`` buckets."""
+    return ob.approx_series_per_file(inputs.observations(spark, data_dir), precision)
 
 
 def daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +93,21 @@ def seasonal_peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monitored region of the timelines with its map label ('' off the map)."""
-    from greenwatch.operators.tiles import region_labels as labels, region_tiles
-
     regions = tl.gated(ob.coded_scan(inputs.observations(spark, data_dir))).select("region").distinct()
-    return labels(regions, region_tiles(inputs.tile_layout(spark, data_dir)))
+    return ti.region_labels(regions, ti.region_tiles(inputs.tile_layout(spark, data_dir)))
 
 
 def region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code, display name and grid cell of every tile-map layout row."""
-    from greenwatch.operators.tiles import region_tiles as parse
+    return ti.region_tiles(inputs.tile_layout(spark, data_dir))
+
 
-    return parse(inputs.tile_layout(spark, data_dir))
+def region_tiles_of_file(spark: SparkSession, layout_file: str) -> DataFrame:
+    """As ``region_tiles``, from the layout's text file."""
+    return ti.region_tiles(read_layout_file(spark, layout_file))
 
 
+def timeline_changes(spark: SparkSession, data_dir: str, cutoff: dt.datetime, out_root: str | None = None) -> DataFrame:
+    """Region-days added to the daily timeline or revised in it since ``cutoff``, written as a change list."""
+    changes = tl.timeline_changes(ob.coded_scan(inputs.observations(spark, data_dir), "published_at"), cutoff)
+    return publish_and_read(changes, out_root or output_root(spark), "timeline_changes")

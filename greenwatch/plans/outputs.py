@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from greenwatch.functions.calendar import before_year
 from greenwatch.functions.text import DATA_TYPES
+from greenwatch.operators import alerts as al
 from greenwatch.operators import catalog as ca
 from greenwatch.operators import seasonal as se
 from greenwatch.operators import segments as sg
@@ -241,3 +242,13 @@ def monitor_from_mirror(spark: SparkSession, mirror_root: str, current_year: int
     of_type = weekly.where(F.col("data_type") == data_type)
     publish(sg.classified_segments(sg.weekly_pairs(of_type)), root, "classified_segments")
     return weekly
+
+
+def region_bulletin(spark: SparkSession, data_dir: str, current_year: int | None = None,
+                    out_root: str | None = None) -> DataFrame:
+    """Store both timelines, and write from them where each region stands in its latest week."""
+    root = _root(spark, out_root)
+    year = inputs.resolve_year(spark, current_year)
+    series = up_to_year(timeline_table_replace(spark, data_dir, root), year)
+    weekly = publish_and_read(se.weekly_comparison(series, year, al.SERIES), root, "bulletin_weeks")
+    return publish_and_read(al.region_bulletin(weekly, ti.region_tiles(inputs.tile_layout(spark, data_dir))), root, "region_bulletin")

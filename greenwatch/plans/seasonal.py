@@ -10,12 +10,16 @@ Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from greenwatch.functions.calendar import year_start
+from greenwatch.functions.text import code_of
 from greenwatch.operators import alerts as al
 from greenwatch.operators import classes as cl
 from greenwatch.operators import seasonal as se
 from greenwatch.operators import segments as sg
 from greenwatch.operators import tiles as ti
+from greenwatch.operators.observations import coded_scan
 from greenwatch.plans import inputs
 
 FOREST = "forest"
@@ -203,3 +207,15 @@ def tile_latest_class(spark: SparkSession, data_dir: str, data_type: str = FORES
 def drought_tile_clusters(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Connected groups of dry map tiles sharing a grid edge."""
     return ti.drought_tile_clusters(tile_latest_class(spark, data_dir, data_type, current_year))
+
+
+def alert_record_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks below and above the band of the years before, for every series and year."""
+    return al.alert_record_by_year(inputs.timeline(spark, data_dir))
+
+
+def alert_replay(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
+    """Weekly alerts as they stood when each week closed, beside what is known now."""
+    year = inputs.resolve_year(spark, current_year)
+    obs = inputs.observations_between(inputs.observations(spark, data_dir), end=year_start(year + 1))
+    return al.alert_replay(coded_scan(obs, "published_at").where(F.col("type_code") == F.lit(code_of(data_type))), year)

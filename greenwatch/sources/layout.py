@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from greenwatch.sources.observations import read_typed
@@ -20,17 +21,13 @@ def read_tile_layout(spark: SparkSession, path: str) -> DataFrame:
     return read_typed(spark, path, LAYOUT_SCHEMA, "tile_layout")
 
 
-def read_tile_layout_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The layout from its comma-separated form (header ``ID,row,col``, where
-    ``ID`` is ``code|name``). Lines that are not layout rows, such as trailing
-    notes after the table, are dropped: their row or column is not an integer."""
-    from pyspark.sql import functions as F
-
-    raw = spark.read.option("header", "true").option("mode", "PERMISSIVE").schema(
-        "ID string, row string, col string").csv(path)
-    typed = raw.select(
-        F.col("ID").alias("tile_id"),
-        F.col("row").try_cast("int").alias("row"),
-        F.col("col").try_cast("int").alias("col"),
-    )
-    return typed.where(F.col("tile_id").contains("|") & F.col("row").isNotNull() & F.col("col").isNotNull())
+# A layout line: ``code|name``, row and column. The name may hold commas.
+LAYOUT_LINE = r"(?s)^([+-]?\d+\|.*),([+-]?\d+),([+-]?\d+)$"
+
+
+def read_layout_file(spark: SparkSession, path: str) -> DataFrame:
+    """The layout from its text file: a header, one ``code|name,row,col`` line per
+    region, and anything else, such as script code, which is skipped."""
+    lines = spark.read.text(path).where(F.col("value").rlike(LAYOUT_LINE))
+    tile_id, row, col = (F.regexp_extract("value", LAYOUT_LINE, k) for k in (1, 2, 3))
+    return lines.select(tile_id.alias("tile_id"), row.cast("int").alias("row"), col.cast("int").alias("col"))

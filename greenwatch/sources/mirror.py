@@ -18,3 +18,18 @@ MIRROR_SCHEMA = T.StructType(
 
 def read_existing_files(spark: SparkSession, path: str) -> DataFrame:
     return read_typed(spark, path, MIRROR_SCHEMA, "existing_files")
+
+
+DOWNLOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("log_id", T.LongType()),
+        T.StructField("run_started_at", T.TimestampType()),
+        T.StructField("target_path", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+def read_download_log(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger of the download runs, one row per record, numbered as written."""
+    return read_typed(spark, path, DOWNLOAD_LOG_SCHEMA, "download_log")

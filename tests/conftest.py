@@ -72,7 +72,7 @@ def duck():
     def connect(folder):
         if folder not in cons:
             con = duckdb.connect()
-            for t in ("observations", "catalog_pages", "existing_files", "tile_layout"):
+            for t in ("observations", "catalog_pages", "existing_files", "download_log", "tile_layout"):
                 con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
             cons[folder] = con
         return cons[folder]

@@ -56,15 +56,15 @@ def test_latest_class_keeps_all_tiles(spark):
     assert rows[2]["latest_week"] is None and rows[2]["vhi_class"] is None
 
 
-def test_layout_from_csv_text(spark):
+def test_layout_from_text_file(spark):
     import tempfile
 
-    from greenwatch.sources.layout import read_tile_layout_csv
+    from greenwatch.sources.layout import read_layout_file
 
     # A made-up layout file with notes after the table.
-    text = "ID,row,col\n7|Alpha Vale,1,2\n8|Gruyère Flats,2,3\n\nnotes <- list(a = 1, b = 2)\npreview(notes)\n"
+    text = "ID,row,col\n7|Alpha Vale,1,2\n8|Gruyère, Upper Flats,2,3\n\nnotes <- list(a = 1, b = 2)\npreview(notes)\n"
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/layout.txt"
     with open(path, "w", encoding="utf-8") as f:
         f.write(text)
-    rows = {r["code"]: (r["name"], r["row"], r["col"]) for r in ti.region_tiles(read_tile_layout_csv(spark, path)).collect()}
-    assert rows == {7: ("Alpha Vale", 1, 2), 8: ("Gruyère Flats", 2, 3)}
+    rows = {r["code"]: (r["name"], r["row"], r["col"]) for r in ti.region_tiles(read_layout_file(spark, path)).collect()}
+    assert rows == {7: ("Alpha Vale", 1, 2), 8: ("Gruyère, Upper Flats", 2, 3)}
