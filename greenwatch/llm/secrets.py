@@ -86,23 +86,39 @@ def assigned_literals(text: str) -> dict[tuple[int, int], float]:
                 break
             at = plus.end()
         constants[name] = reached = list(dict.fromkeys(reached))
-        if weight := name_weight(name):
-            for start, end in reached:
-                scores[start, end] = max(scores.get((start, end), 0.0), weight * literal_weight(text[start:end]))
+        weight = name_weight(name)
+        for start, end in reached:
+            own = weight and weight * literal_weight(text[start:end])
+            scores[start, end] = max(scores.get((start, end), 0.0), own)
     return scores
 
 
+def covered_to(at: int, spans: list[tuple[int, int]]) -> int:
+    """How far the spans, in order, cover a text from ``at`` on without a gap."""
+    for start, end in spans:
+        if start > at:
+            break
+        at = max(at, end)
+    return at
+
+
 def find_secrets(text: str, least_score: float = 0.5) -> list[tuple[int, int, int, float]]:
     """Spans (start, kind as its place in KINDS, end, score) in order, in code
-    points. Literals that a plain pattern already covers in part are left to it."""
+    points. Literals that plain patterns cover wholly are left to them. Where the
+    assignment pattern stops within a literal without white space, the rest
+    belongs to the same secret, whatever the literal's own score."""
     found = [(m.start(), 2, m.end(), 1.0) for m in HEX.finditer(text)]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), 1.0) for m in ACCESS.finditer(text)]
     if "=" in text or ":" in text:
-        found += [(m.start(), 0, m.end(), 1.0) for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGN_LEAST]
-        plain = [(start, end) for start, _, end, _ in found]
-        found += [(start, 3, end, score) for (start, end), score in assigned_literals(text).items()
-                  if score >= least_score and not any(start < e and s < end for s, e in plain)]
+        assigned = [m for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGN_LEAST]
+        found += [(m.start(), 0, m.end(), 1.0) for m in assigned]
+        values, plain = {m.start(1) for m in assigned}, sorted((start, end) for start, _, end, _ in found)
+        for (start, end), score in assigned_literals(text).items():
+            if start in values and not re.search(r"\s", text[start:end]):
+                score = 1.0
+            if score >= least_score and covered_to(start, plain) < end:
+                found.append((start, 3, end, score))
     return sorted(found)
 
 

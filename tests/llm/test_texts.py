@@ -40,6 +40,14 @@ def test_assigned_and_plain_secrets():
     assert secrets.find_secrets("f" * 23) == [] and secrets.find_secrets("f" * 24) == [(0, 2, 24, 1.0)]
 
 
+def test_secrets_with_special_characters_are_removed_whole():
+    # Made-up credentials: the plain pattern stops at the special character.
+    for name in ("password", "dbpassword"):
+        for secret in ("hunter22!Xy9$Kp", "hunt3r!", "aaaaaaa#1", "abcdef@AKIA" + "Z9" * 10 + "!"):
+            assert secrets.redact(f'{name} = "{secret}"\nx = 1') == f'{name.removesuffix("password")}[secret]"\nx = 1'
+    assert secrets.redact('password: "Please enter it again"') == '[secret] enter it again"'
+
+
 def test_secrets_of_odd_rows(documents, nothing):
     assert secrets.secrets(documents).where(F.size("spans") > 0).count() == 0
     assert secrets.redacted(documents).exceptAll(documents).count() == 0
