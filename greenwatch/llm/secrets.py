@@ -30,9 +30,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_LEAST = 6  # characters of the assigned value
 
-# A name and the sign that gives it a value, then the terms of that value.
-TARGET = re.compile(r"""(?a)([A-Za-z_][\w.-]*)["']?[\x20\t]*(?::=|=>|[:=](?!=))[\x20\t]*""")
-TERM = re.compile(r"""(?a)"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_$][\w+/=.$-]*)""")
+# A type after a name, as in ``key: str = "..."``: alternatives joined by |, each perhaps with arguments.
+ONE_TYPE = r"""&?(?:'\w+[\x20\t]+)?[A-Za-z_][\w.]*+(?:::\w++)*+(?:\[[^\]\n=]{0,99}+\]++|<[^>\n=]{0,99}+>++)?(?:\[\])*+[?!]?"""
+TYPE = rf"{ONE_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{ONE_TYPE})*+"
+PREFIX = r"(?:[BbFfRrUuTt]{1,2}|u8|L|[@$]{1,2})?"  # of a string, as in b"..."
+
+# A name and the sign that gives it a value, then the terms of that value. After a type, = has a space
+# before it or a string behind it: in ``key: QUJD=`` it belongs to the value.
+TARGET = re.compile(
+    rf"""(?a)([A-Za-z_][\w.-]*)["']?[\x20\t]*(?::[\x20\t]*+{TYPE}(?:[\x20\t]++=(?![=>~])|=(?=[\x20\t]*+{PREFIX}["']))"""
+    r"""|:=|=>|[:=](?!=))[\x20\t]*""")
+TERM = re.compile(
+    rf"""(?a){PREFIX}"((?:[^"\\\n]|\\.)*)"|{PREFIX}'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_$][\w+/=.$-]*)""")
 PLUS = re.compile(r"[\x20\t]*\+[\x20\t]*")
 
 # How sensitive a name is: the highest weight among its parts.

@@ -48,6 +48,22 @@ def test_secrets_with_special_characters_are_removed_whole():
     assert secrets.redact('password: "Please enter it again"') == '[secret] enter it again"'
 
 
+@pytest.mark.parametrize("form", [
+    'api_key: str = "{}"', "const token: string = '{}';", 'token:str="{}"', 'secret: Optional[str] = "{}"',
+    'password: string | null = "{}"', "let api_key: &'static str = \"{}\";", 'val token: String? = "{}"',
+    'keys.secret: Map<String, String> = "{}"', 'password = b"{}"', "token = r'{}'", 'api_key = f"{}"', 'token = Rb"{}"',
+    'secret = @"{}"', 'api_key: bytes = b"{}"', 'base: str = "{}"\ntoken: str = base'])
+def test_secrets_after_types_and_string_prefixes(form):
+    secret = "q7Rz81LmPw02sD"  # made up
+    text = form.format(secret)
+    assert ("literal", secret) in {(secrets.KINDS[k], text[start:end]) for start, k, end, _ in secrets.find_secrets(text)}
+
+
+def test_encoded_values_are_no_types():
+    text = "client_secret_v2: cTdSejgxTG1QdzAyc0Q=\nname: x"  # made up
+    assert secrets.redact(text) == "client_secret_v2: [secret]\nname: x"
+
+
 def test_secrets_of_odd_rows(documents, nothing):
     assert secrets.secrets(documents).where(F.size("spans") > 0).count() == 0
     assert secrets.redacted(documents).exceptAll(documents).count() == 0
