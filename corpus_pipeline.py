@@ -19,11 +19,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with an own number for every row, stored so that all later readers see
+    the same; a doc_id may be missing or stand in several rows."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest doc_id,
+    or any if none has one."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row"))
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +43,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of the sources takes them."""
-    taken = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("id"), "copies")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id"))).withColumn(
+    rows = numbered(docs)
+    taken = mixing.mix(rows, keep=("row",)).where("copies > 0").select("row", "copies")
+    return rows.join(taken, "row").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 

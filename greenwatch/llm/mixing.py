@@ -46,11 +46,12 @@ def source_targets(sources: DataFrame, weights: Sequence[float], budget: float,
 
 
 def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5, most: float = 2.0,
-        seed: int = 7) -> DataFrame:
+        seed: int = 7, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each row of ``documents`` (doc_id, source, text).
 
     Returns doc_id, source, size (words), source_size, target (words wanted from
-    the source), copies and taken (copies times size). A null text has no words;
+    the source), copies and taken (copies times size), then the columns named by
+    ``keep``, unchanged. A null text has no words;
     rows without a source form a source of their own, as does the empty name. A
     source without words gets no copies. Equal rows count separately. An empty
     table gives an empty result.
@@ -60,7 +61,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: floa
     moved up by the rows of the parts before.
     """
     words = F.filter(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), lambda w: w != "")
-    sizes = stored(documents.select("doc_id", "source", F.size(words).cast("long").alias("size")), "sizes")
+    sizes = stored(documents.select("doc_id", "source", F.size(words).cast("long").alias("size"), *keep), "sizes")
     falling = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
     sloped = sizes.withColumn("falling", falling).withColumn("slope", F.when(falling, -F.col("size")).otherwise(F.col("size")))
     dealt = stored(sloped.repartitionByRange("source", "falling", "slope", "doc_id")
@@ -81,4 +82,4 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: floa
     taken = ranked.withColumn("rank", rank).withColumn(
         "copies", F.least(crossed, F.ceil("expected")).cast("long"))
     return taken.select("doc_id", "source", "size", "source_size", "target", "copies",
-                        (F.col("copies") * F.col("size")).alias("taken"))
+                        (F.col("copies") * F.col("size")).alias("taken"), *keep)
