@@ -1,9 +1,10 @@
 """License scans with a positional index of rare words.
 
-Well-known license texts are indexed by word and position. In each document the
-rarest license words are looked up; where several of them stand as far apart as
-in a license text, the document holds that passage. The label is given only if
-one of the license's key phrases stands in the document at its place in the text.
+The rarest words of each well-known license text are indexed with their positions.
+Where a document has a key phrase of a license, that license's rare words are looked
+up around it; if enough of those that the document has stand about as far from the
+phrase as in the license text, it holds that passage. Each license is looked up by
+itself, so a document may hold any number of them.
 """
 
 from __future__ import annotations
@@ -15,11 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenwatch.llm.storage import stored
-
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-RARE_WORDS = 12  # rarest license words that are looked up for a document
-LEAST_SHARE = 0.5  # of them that must stand in line with a license text
+LEAST_SHARE = 0.5  # of a license's rare words in a document that must stand in line with its text
+SLACK = 4  # words by which they may be off: notices add some, such as (the "License")
 
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
@@ -96,8 +95,8 @@ def scan_licenses(documents: DataFrame, licenses: Sequence[License] = LICENSES,
 
     Returns doc_id, n_words, places (array of the starts, in words, of all
     ``phrases``, ascending), phrase_labels and labels (arrays of labels, sorted) and
-    score: the share of the document's looked-up license words that stand in line
-    with a license text it was given, half for a phrase alone, else 0.
+    score: of the licenses given, the highest share of a license's rare words in the
+    document that stand in line with its text; half for a phrase alone, else 0.
 
     A null text counts as empty. Repeated rows are scanned each. What is gathered on
     the driver is one count per word of the license texts.
@@ -110,59 +109,50 @@ def scan_licenses(documents: DataFrame, licenses: Sequence[License] = LICENSES,
     def rarest(words: Sequence[str]) -> int:
         return min(range(len(words)), key=lambda k: (counts.get(words[k], 0), words[k], k))
 
-    # Rarest first. A passage is indexed by its rarer half: the rest are words that any text has.
-    by_rarity = sorted(counts, key=lambda w: (counts[w], w))
-    rank = {word: n for n, word in enumerate(by_rarity)}
-    indexed = set()
-    for words in texts:
-        own = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
-        indexed |= set(own[:(len(own) + 1) // 2])
-    anchors = {words[rarest(words)] for words in (*plain, *(k for _, k in keys))}
-    marked = sorted(indexed | anchors)
+    # A passage is indexed by its rarer half: the rest are words that any text has.
+    indexes = []
+    for own in texts:
+        rare = sorted(set(own), key=lambda w: (counts.get(w, 0), w))[:(len(set(own)) + 1) // 2]
+        indexes.append([(word, [at for at, w in enumerate(own) if w == word]) for word in rare])
+    anchors = sorted({own[rarest(own)] for own in (*plain, *(k for _, k in keys))})
 
     words = F.col("words")
     marks = F.filter(F.transform(words, lambda w, at: F.when(
-        w.isin(marked), F.struct(at.alias("at"), w.alias("word")))), lambda m: m.isNotNull())
+        w.isin(anchors), F.struct(at.alias("at"), w.alias("word")))), lambda m: m.isNotNull())
     found = documents.select("doc_id", document_words(F.col("text")).alias("words")).select(
         "doc_id", "words", marks.alias("marks"))
-
-    def shifts(n: int, key: Sequence[str]) -> Column:
-        """Where license n would have to start for its key phrase to stand where the document has it."""
-        return F.transform(phrase_places(F.col("marks"), words, key, rarest(key)), lambda at: F.struct(
-            F.lit(n).alias("license"), (at - _place(texts[n], key)).alias("shift")))
-
-    scanned = stored(found.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.filter("marks", lambda m: m["word"].isin(sorted(indexed))).alias("marks"),
-        F.concat(*(shifts(n, key) for n, key in keys)).alias("keys"),
-        *(phrase_places(F.col("marks"), words, p, rarest(p)).alias(f"phrase_{n}") for n, p in enumerate(plain))),
-        "license-words")
-
-    spark = documents.sparkSession
-    postings = spark.createDataFrame(
-        [(w, rank.get(w, -1), n, at) for n, own in enumerate(texts) for at, w in enumerate(own) if w in indexed],
-        "word string, rank int, license int, place int")
     # Only documents with a key phrase can be given a license; the rest need no look-up.
-    candidates = scanned.where(F.size("keys") > 0)
-    ranked = candidates.select("row", "keys", F.explode("marks").alias("m")).select("row", "keys", "m.at", "m.word")
-    rarest_words = candidates.select("row", F.explode(F.array_distinct("marks.word")).alias("word")).join(
-        postings.select("word", "rank").distinct(), "word").groupBy("row").agg(F.slice(
-            F.sort_array(F.collect_list(F.struct("rank", "word"))), 1, RARE_WORDS)["word"].alias("looked_up"))
-    votes = (ranked.join(rarest_words, "row").where(F.array_contains("looked_up", F.col("word"))).join(postings, "word")
-             .groupBy("row", "license", (F.col("at") - F.col("place")).alias("shift"))
-             .agg((F.count_distinct("word") / F.first(F.size("looked_up"))).alias("share"), F.first("keys").alias("keys")))
-    verified = votes.where((F.col("share") >= LEAST_SHARE) & F.exists(
-        "keys", lambda k: (k["license"] == F.col("license")) & (k["shift"] == F.col("shift"))))
-    label = F.get(F.array(*(F.lit(item.label) for item in licenses)), F.col("license"))
-    given = verified.groupBy("row").agg(F.collect_set(label).alias("given"), F.max("share").alias("share"))
+    indexed = sorted({word for index in indexes for word, _ in index})
+    found = found.withColumn("held", F.when(F.size("marks") > 0, F.array_distinct(F.filter("words", lambda w: w.isin(indexed)))))
+
+    def around(at: Column) -> Column:
+        first = F.greatest(at - SLACK, F.lit(0))
+        return F.slice(words, first + 1, F.greatest(at + SLACK + 1 - first, F.lit(0)))
+
+    def shares(n: int, key: Sequence[str]) -> Column:
+        """Label of license n for each place of its key phrase, with the share of the held rare words in line there."""
+        index = F.array(*(F.struct(F.lit(word).alias("word"), F.array(*map(F.lit, at)).alias("places")) for word, at in indexes[n]))
+        place = _place(texts[n], key)
+
+        def share(start: Column) -> Column:
+            held = F.size(F.array_intersect("held", F.array(*(F.lit(word) for word, _ in indexes[n]))))
+            in_line = F.filter(index, lambda rare: F.exists(
+                rare["places"], lambda at: F.array_contains(around(start - place + at), rare["word"])))
+            return F.struct(F.lit(licenses[n].label).alias("label"), (F.size(in_line) / F.greatest(held, F.lit(1))).alias("share"))
+        return F.transform(phrase_places(F.col("marks"), words, key, rarest(key)), share)
+
+    scanned = found.select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.filter(F.concat(*(shares(n, key) for n, key in keys)), lambda k: k["share"] >= LEAST_SHARE).alias("given"),
+        *(phrase_places(F.col("marks"), words, p, rarest(p)).alias(f"phrase_{n}") for n, p in enumerate(plain)))
 
     places = [F.col(f"phrase_{n}") for n in range(len(plain))]
     phrase_labels = F.array_sort(F.array_distinct(F.array_compact(F.array(*(
         F.when(F.size(at) > 0, name) for at, (_, name) in zip(places, phrases))))))
-    return scanned.join(given, "row", "left").select(
+    return scanned.select(
         "doc_id", "n_words", F.array_sort(F.concat(*places)).alias("places"), phrase_labels.alias("phrase_labels"),
-        F.array_sort(F.array_union(phrase_labels, F.coalesce("given", F.array().cast("array<string>")))).alias("labels"),
-        F.greatest(F.coalesce("share", F.lit(0.0)), F.when(F.size(phrase_labels) > 0, 0.5).otherwise(0.0)).alias("score"))
+        F.array_sort(F.array_union(phrase_labels, F.col("given.label"))).alias("labels"),
+        F.greatest(F.coalesce(F.array_max("given.share"), F.lit(0.0)), F.when(F.size(phrase_labels) > 0, 0.5).otherwise(0.0)).alias("score"))
 
 
 def _place(text: Sequence[str], phrase: Sequence[str]) -> int:

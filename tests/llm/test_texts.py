@@ -78,6 +78,33 @@ def test_licenses(documents, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+# Opening passages of real notices; the holder is made up.
+NOTICES = {
+    "mit": """Copyright (c) 2020 A. Holder. Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal in the Software without
+        restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+        sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do
+        so, subject to the following conditions: The above copyright notice and this permission notice shall be
+        included in all copies or substantial portions of the Software.""",
+    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer.""",
+    "apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
+        the License for the specific language governing permissions and limitations under the License.""",
+    "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""}
+
+
+def test_every_license_of_a_file_is_found(spark):
+    sets = [[name] for name in NOTICES] + [["mit", "apache-2.0"], ["mit", "bsd", "apache-2.0"], list(NOTICES)]
+    rows = [(n, "\n\n".join(NOTICES[name] for name in names)) for n, names in enumerate(sets)]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {n: sorted(names) for n, names in enumerate(sets)}
+
+
 def test_pieces_equal_the_library(documents, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     library, own, rng = sentencepiece.SentencePieceProcessor(model_file=file), pieces.PieceCoder(file), random.Random(5)
