@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from greenwatch.llm.batches import small_batches
 
 SHINGLE_WORDS = 5
-SCALE = 8  # one hash in so many is kept
+SCALE = 2  # one hash in so many is kept; many, so that texts of a few words have some too
 BASE = 0x100000001B3  # odd, so that its powers have inverses among 64-bit integers
 STEP = 0x9E3779B97F4A7C15
 
@@ -46,7 +46,9 @@ class Sketcher:
 
         A-Z are lower-cased, words split at ASCII white space. A text of fewer
         words is one shingle; a text without words has none. If no hash lies under
-        the limit, the smallest stands for the text.
+        the limit, the smallest stands for the text; sketches of longer texts that
+        contain it lack that hash. With a scale of 2, this befalls one text of n
+        shingles in 2 ** n.
         """
         letters = np.frombuffer(text.lower(), np.uint8)
         if len(letters) > len(self.up):

@@ -152,6 +152,15 @@ def test_sketches(documents, nothing):
     assert sketches.fingerprints(nothing, {"text": "fp"}).count() == 0
 
 
+def test_short_texts_in_long_ones():
+    sketcher, rng = sketches.Sketcher(), random.Random(8)
+    words = [f"w{rng.randrange(5000)}" for _ in range(8000)]
+    whole = sketcher.sketch(" ".join(words).encode())
+    for size, least in ((10, 0.95), (25, 1.0)):
+        parts = [sketcher.sketch(" ".join(words[k:k + size]).encode()) for k in range(0, 7900, 20)]
+        assert np.mean([sketches.containment(whole, part) == 1 for part in parts]) >= least
+
+
 def plain_fingerprint(text, words=3):
     tokens = text.encode().lower().split()
     runs = [b" ".join(tokens[k:k + words]) for k in range(max(1, len(tokens) - words + 1))] if tokens else []
