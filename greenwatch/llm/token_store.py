@@ -159,8 +159,9 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 2, tokenizer_dir
 
     Documents lie in ascending order of doc_id, null first, each followed by
     ``end_id``; a null or empty text is the end id alone. Rows that share a
-    doc_id lie side by side under one key. A shard ends after ``shard_tokens``
-    ids. ``tokenizer_dir`` holds the tokenizer on every machine and defaults to
+    doc_id lie side by side; however many they are, they are dealt to several
+    tasks and go on in the next shard. A shard ends after ``shard_tokens`` ids.
+    ``tokenizer_dir`` holds the tokenizer on every machine and defaults to
     the environment variable TOKENIZER_DIR there.
     """
 
@@ -171,7 +172,7 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 2, tokenizer_dir
         for batch in small_batches(batches):
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 key = NO_KEY if key is None else key
-                if size >= shard_tokens * words.width and key != keys[-1]:
+                if size >= shard_tokens * words.width:
                     yield pa.RecordBatch.from_pylist([pack_shard(number, keys, ids, words.width)], schema)
                     number, keys, ids, size = number + 1, [], [], 0
                 keys.append(key)
@@ -182,9 +183,10 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 2, tokenizer_dir
 
     schema = pa.schema([(name, pa.int64() if kind == "long" else pa.binary())
                         for name, kind in (field.split() for field in SHARD_SCHEMA.split(", "))])
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(run, SHARD_SCHEMA).write.parquet(path)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark"),
+                            F.monotonically_increasing_id().alias("row"))  # parts equal rows
+    ordered = rows.repartitionByRange("doc_id", "mark", "row").sortWithinPartitions("doc_id", "mark")
+    ordered.select("doc_id", "text").mapInArrow(run, SHARD_SCHEMA).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -134,6 +134,24 @@ def test_token_store_round_trip(spark, documents, nothing, scratch):
     assert token_store.read_tokens(spark, f"{scratch}/no-tokens").count() == 0
 
 
+def test_rows_of_one_key_go_on_in_other_shards(spark, scratch):
+    rows = [(None, "the same text")] * 400 + [(5, f"text {n}") for n in range(400)] + [(6, "end")]
+    path = f"{scratch}/tokens-of-few-keys"
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few rows into one task
+    spark.conf.set(merging, False)
+    try:
+        token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path, shard_tokens=100)
+    finally:
+        spark.conf.unset(merging)
+    shards = spark.read.parquet(path)
+    assert shards.agg(F.max("tokens")).first()[0] < 120
+    found = token_store.read_tokens(spark, path).groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.count_distinct(F.shiftright("shard", 32)).alias("tasks")).collect()
+    assert {r.doc_id: r.rows for r in found} == {None: 400, 5: 400, 6: 1}
+    assert all(r.tasks > 1 for r in found if r.doc_id != 6)
+    assert token_store.look_up(shards, [5]).distinct().count() == 400
+
+
 def test_perfect_hash():
     keys = np.unique(np.random.default_rng(3).integers(-2**60, 2**60, 5000))
     slots = token_store.slot_of(keys, token_store.build_index(keys), len(keys))
