@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenwatch.llm import chat, licenses, mixing, pieces, quality, secrets, simhash, token_store, vectors
+from greenwatch.llm import benchmarks, chat, divergence, licenses, mixing, pieces, quality, secrets, simhash, token_store, vectors
 from greenwatch.session import output_root
 
 
@@ -102,3 +102,16 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents with nearly equal SimHash fingerprints."""
     return simhash.near_duplicates(_table(spark, sf_dir, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they come from."""
+    found = benchmarks.contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"]).cast("long")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        _sha256(F.array_join("items", ",")).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and by which terms."""
+    return divergence.source_divergence(_table(spark, sf_dir, "documents"))
