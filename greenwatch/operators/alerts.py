@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import before_year, in_year, iso_week, week_closes
-from greenwatch.functions.classes import class_name
+from greenwatch.functions.classes import class_name, class_rank
 from greenwatch.operators.common import is_valued, valued
 from greenwatch.operators.timeline import SERIES, gated
 
@@ -139,3 +139,18 @@ def alert_replay(scan: DataFrame, year: int) -> DataFrame:
         {f"alert_{state}": band_alert(f"vhi_{state}", f"{state}_p10", f"{state}_p90") for state in ("first", "final")})
     return alerts.select("region", "week_of_year", "vhi_first", "alert_first", "vhi_final", "alert_final",
                          (~F.col("alert_first").eqNullSafe(F.col("alert_final"))).alias("changed"))
+
+
+def drought_extent(timeline: DataFrame) -> DataFrame:
+    """How widespread drought is in each week of each year: regions in the two driest
+    classes by their weekly mean, their share, and the last earlier year in which as
+    large a share was dry in that week."""
+    rank = class_rank(F.round(F.avg(valued("vhi")), 6)).alias("class_rank")
+    weeks = timeline.groupBy("data_type", "region", F.year("date").alias("year"), iso_week("date").alias("week_of_year")).agg(rank)
+    extent = weeks.where(F.col("class_rank").isNotNull()).groupBy("data_type", "year", "week_of_year").agg(
+        F.count("*").alias("n_regions"), F.count_if(F.col("class_rank") <= 2).alias("n_dry"),
+        F.count_if(F.col("class_rank") == 1).alias("n_severe")).withColumn("dry_share", F.col("n_dry") / F.col("n_regions"))
+    earlier = Window.partitionBy("data_type", "week_of_year").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = F.collect_list(F.struct("year", "dry_share")).over(earlier)
+    return extent.withColumn("_years", years).select(
+        "*", F.array_max(F.filter("_years", lambda y: y["dry_share"] >= F.col("dry_share"))["year"]).alias("last_as_dry_year")).drop("_years")

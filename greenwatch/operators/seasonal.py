@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import before_year, in_year, iso_week
@@ -23,9 +23,10 @@ DAILY_QUANTILES = (0.1, 0.9)
 WEEKLY_QUANTILES = (0.1, 0.2, 0.3, 0.4, 0.6, 0.7, 0.8, 0.9)
 KEYS = ("region",)
 
-# Even steps of the summary that approximate quantiles are read from, and its accuracy.
-SUMMARY_STEPS = 200
-APPROX_ACCURACY = 10_000
+# Size parameter of the quantile sketches: ranks are off by about 0.3 % at most. Groups
+# of up to about that many values are kept whole.
+SKETCH_K = 1024
+STEPS = 200
 
 
 def current_slice(timeline: DataFrame, year: int) -> DataFrame:
@@ -92,38 +93,57 @@ def weekly_comparison(series: DataFrame, year: int, keys: Sequence[str] = KEYS,
     return weeks.where("_days > 0").select(*keys, "week_of_year", "vhi", *_quantile_columns("_q", quantiles))
 
 
-def approx_baseline(values: DataFrame, keys: Sequence[str], period: str, quantiles: Sequence[float],
-                    accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Quantiles with bounded rank error and bounded memory per group.
+def with_quantiles(groups: DataFrame, kept: Sequence[str], n: str, sketch: str, quantiles: Sequence[float]) -> DataFrame:
+    """The columns ``kept`` of ``groups`` and quantiles of the ``n`` values in each
+    ``sketch``, NULL without values.
 
-    Each group is summarised by ``SUMMARY_STEPS`` even steps over its ordered
-    values, from one mergeable sketch. A quantile interpolates between the two
-    values around its position (n - 1) q, each read at the step nearest to it;
-    groups of up to about that many values are thus exact.
+    Each interpolates between the two values around its position (n - 1) q, as exact
+    quantiles do. The sketch is read once, at ``STEPS`` even steps, and each value is
+    taken from the step nearest to it; up to about that many values are thus exact.
     """
-    steps = [k / SUMMARY_STEPS for k in range(SUMMARY_STEPS + 1)]
+    ranks = F.array(*(F.lit(k / STEPS) for k in range(STEPS + 1)))
+    read = groups.withColumn("_steps", F.when(F.col(n) > 0, F.kll_sketch_get_quantile_double(sketch, ranks)))
+    n = F.col(n)
+
+    def value_at(place: Column) -> Column:
+        return F.get("_steps", F.least(F.round(STEPS * (place + 0.5) / n).cast("int"), F.lit(STEPS)))
+
+    def quantile(q: float) -> Column:
+        at = (n - 1) * F.lit(q)
+        first, second = value_at(F.floor(at)), value_at(F.least(F.floor(at) + 1, n - 1))
+        return first + (at - F.floor(at)) * (second - first)
+
+    return read.select(*kept, *(quantile(q).alias(quantile_name(q)) for q in quantiles))
+
+
+def approx_baseline(values: DataFrame, keys: Sequence[str], period: str, quantiles: Sequence[float]) -> DataFrame:
+    """Quantiles with bounded rank error and bounded memory per group, from one
+    mergeable sketch of each group."""
     agg = values.groupBy(*keys, period).agg(
-        F.count(valued("vhi")).alias("_n"), F.percentile_approx(valued("vhi"), steps, accuracy).alias("_s"))
+        F.count(valued("vhi")).alias("_n"), F.kll_sketch_agg_double(valued("vhi"), SKETCH_K).alias("_s"))
+    return with_quantiles(agg, (*keys, period), "_n", "_s", quantiles)
+
 
-    def value_at(k):
-        step = F.round(SUMMARY_STEPS * (k + 0.5) / F.col("_n")).cast("int")
-        return F.get("_s", F.least(step, F.lit(SUMMARY_STEPS)))
+def weekly_sketches(timeline: DataFrame, keys: Sequence[str] = ("data_type", "region")) -> DataFrame:
+    """One quantile sketch of the daily values per series, ISO week and calendar year,
+    with their number. Sketches of several years merge to that of all."""
+    return with_week(timeline).groupBy(*keys, "week_of_year", F.year("date").alias("year")).agg(
+        F.count(valued("vhi")).alias("n_values"), F.kll_sketch_agg_double(valued("vhi"), SKETCH_K).alias("sketch"))
 
-    def quantile(q: float):
-        at = (F.col("_n") - 1) * F.lit(q)
-        low = F.floor(at)
-        first, second = value_at(low), value_at(F.least(low + 1, F.col("_n") - 1))
-        return F.when(F.col("_n") > 0, first + (at - low) * (second - first))
 
-    return agg.select(*keys, period, *(quantile(q).alias(quantile_name(q)) for q in quantiles))
+def baseline_of_sketches(sketches: DataFrame, keys: Sequence[str] = ("data_type", "region"), quantiles=WEEKLY_QUANTILES) -> DataFrame:
+    """Weekly percentiles over all years of ``weekly_sketches`` rows, and the number of values behind them."""
+    merged = sketches.groupBy(*keys, "week_of_year").agg(
+        F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", SKETCH_K).alias("_s"))
+    return with_quantiles(merged, (*keys, "week_of_year", "n_values"), "n_values", "_s", quantiles)
 
 
-def approx_daily_baseline(history: DataFrame, keys: Sequence[str] = KEYS, quantiles=DAILY_QUANTILES, **kw) -> DataFrame:
-    return approx_baseline(history, keys, "day_of_year", quantiles, **kw)
+def approx_daily_baseline(history: DataFrame, keys: Sequence[str] = KEYS, quantiles=DAILY_QUANTILES) -> DataFrame:
+    return approx_baseline(history, keys, "day_of_year", quantiles)
 
 
-def approx_weekly_baseline(history: DataFrame, keys: Sequence[str] = KEYS, quantiles=WEEKLY_QUANTILES, **kw) -> DataFrame:
-    return approx_baseline(with_week(history), keys, "week_of_year", quantiles, **kw)
+def approx_weekly_baseline(history: DataFrame, keys: Sequence[str] = KEYS, quantiles=WEEKLY_QUANTILES) -> DataFrame:
+    return approx_baseline(with_week(history), keys, "week_of_year", quantiles)
 
 
 def history_depth(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -177,3 +197,17 @@ def anomaly_zscore(weekly: DataFrame, history: DataFrame, keys: Sequence[str] =
     joined = weekly.join(stats, [*keys, "week_of_year"], "left")
     z = F.when(F.col("hist_std") != 0, (F.col("vhi") - F.col("hist_mean")) / F.col("hist_std"))
     return joined.select(*keys, "week_of_year", "vhi", "hist_mean", "hist_std", z.alias("z"))
+
+
+def season_ranking(timeline: DataFrame, first_week: int = 20, last_week: int = 30) -> DataFrame:
+    """How dry each season was: the mean of its weekly means, each week counting once,
+    and its rank among all years of the series, 1 being the driest. Means that are
+    equal to six decimals share a rank."""
+    weeks = with_week(timeline).where(F.col("week_of_year").between(first_week, last_week)).groupBy(
+        "data_type", "region", F.year("date").alias("year"), "week_of_year").agg(F.avg(valued("vhi")).alias("vhi"))
+    seasons = weeks.where(F.col("vhi").isNotNull()).groupBy("data_type", "region", "year").agg(
+        F.count("*").cast("int").alias("n_weeks"), F.avg("vhi").alias("season_vhi"))
+    series = Window.partitionBy("data_type", "region")
+    return seasons.select("data_type", "region", "year", "n_weeks", "season_vhi",
+                          F.rank().over(series.orderBy(F.round("season_vhi", 6))).alias("dry_rank"),
+                          F.count("*").over(series).cast("int").alias("n_years"))

@@ -618,3 +618,32 @@ INGEST_RESTART_RESUME = INGEST_PLAN + """
 AND m.target_path NOT IN (
     SELECT target_path FROM download_log WHERE run_started_at = (SELECT max(run_started_at) FROM download_log)
     GROUP BY target_path HAVING arg_max(status, log_id) = 'finished')"""
+
+SEASON_RANKING = "WITH " + _TIMELINE + """,
+weeks AS (
+    SELECT data_type, region, year(date) AS year, weekofyear(date) AS week, avg(vhi) FILTER (WHERE NOT isnan(vhi)) AS w
+    FROM timeline WHERE weekofyear(date) BETWEEN 20 AND 30 GROUP BY ALL
+),
+seasons AS (
+    SELECT data_type, region, CAST(year AS INTEGER) AS year, CAST(count(w) AS INTEGER) AS n_weeks, avg(w) AS season_vhi
+    FROM weeks WHERE w IS NOT NULL GROUP BY data_type, region, year
+)
+SELECT s.data_type, s.region, s.year, s.n_weeks, s.season_vhi,
+       CAST(1 + count(*) FILTER (WHERE round(o.season_vhi, 6) < round(s.season_vhi, 6)) AS INTEGER) AS dry_rank,
+       CAST(count(*) AS INTEGER) AS n_years
+FROM seasons s JOIN seasons o USING (data_type, region) GROUP BY ALL"""
+
+DROUGHT_EXTENT_BY_WEEK = "WITH " + _TIMELINE + """,
+weeks AS (
+    SELECT data_type, region, year(date) AS year, weekofyear(date) AS week_of_year,
+           round(avg(vhi) FILTER (WHERE NOT isnan(vhi)), 6) AS w
+    FROM timeline GROUP BY ALL
+),
+extent AS (
+    SELECT data_type, CAST(year AS INTEGER) AS year, CAST(week_of_year AS INTEGER) AS week_of_year, count(*) AS n_regions,
+           count(*) FILTER (WHERE w < 40) AS n_dry, count(*) FILTER (WHERE w < 20) AS n_severe, n_dry / n_regions AS dry_share
+    FROM weeks WHERE w IS NOT NULL GROUP BY ALL
+)
+SELECT e.*, (SELECT max(o.year) FROM extent o WHERE o.data_type = e.data_type AND o.week_of_year = e.week_of_year
+             AND o.year < e.year AND o.dry_share >= e.dry_share) AS last_as_dry_year
+FROM extent e"""

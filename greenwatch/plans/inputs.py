@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import default_current_year, utc_instant, year_start
-from greenwatch.functions.text import code_of
+from greenwatch.functions.text import DATA_TYPES, code_of
 from greenwatch.operators.observations import coded_scan, observation_scan
 from greenwatch.operators.timeline import daily_timeline
 from greenwatch.sources.catalog import read_catalog_pages
 from greenwatch.sources.layout import read_layout_file, read_tile_layout
 from greenwatch.sources.mirror import read_download_log, read_existing_files
 from greenwatch.sources.observations import read_observations
+from greenwatch.sources.timelines import read_timeline_tables
 
 CURRENT_YEAR_CONF = "spark.greenwatch.currentYear"
 LAYOUT_FILE_CONF = "spark.greenwatch.layoutFile"
+TIMELINE_CONF = "spark.greenwatch.timelineRoot"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -93,14 +95,27 @@ def timeline(spark: SparkSession, data_dir: str, data_type: str | None = None,
     return timeline_of(observations(spark, data_dir), data_type, start, end)
 
 
-def timeline_through(obs: DataFrame, data_type: str | None, year: int) -> DataFrame:
+def series(spark: SparkSession, data_dir: str, data_type: str | None = None,
+           start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The daily timeline that jobs analyse: read from the stored tables under
+    ``spark.greenwatch.timelineRoot`` if that is set, else aggregated from observations.
+    Both give the same rows, if the tables are current."""
+    root = spark.conf.get(TIMELINE_CONF, None)
+    if not root:
+        return timeline(spark, data_dir, data_type, start, end)
+    rows = read_timeline_tables(spark, root, DATA_TYPES if data_type is None else (data_type,))
+    rows = rows if start is None else rows.where(F.col("date") >= F.lit(start))
+    return rows if end is None else rows.where(F.col("date") < F.lit(end))
+
+
+def timeline_through(spark: SparkSession, data_dir: str, data_type: str | None, year: int) -> DataFrame:
     """All days up to the end of ``year``."""
-    return timeline_of(obs, data_type, None, year_start(year + 1))
+    return series(spark, data_dir, data_type, None, year_start(year + 1))
 
 
-def current_timeline(obs: DataFrame, data_type: str | None, year: int) -> DataFrame:
-    return timeline_of(obs, data_type, year_start(year), year_start(year + 1))
+def current_timeline(spark: SparkSession, data_dir: str, data_type: str | None, year: int) -> DataFrame:
+    return series(spark, data_dir, data_type, year_start(year), year_start(year + 1))
 
 
-def history_timeline(obs: DataFrame, data_type: str | None, year: int) -> DataFrame:
-    return timeline_of(obs, data_type, None, year_start(year))
+def history_timeline(spark: SparkSession, data_dir: str, data_type: str | None, year: int) -> DataFrame:
+    return series(spark, data_dir, data_type, None, year_start(year))

@@ -17,7 +17,9 @@ from greenwatch.functions.calendar import utc_day
 from greenwatch.functions.text import data_type_of
 from greenwatch.plans import inputs
 from greenwatch.session import output_root
-from greenwatch.sinks.tables import latest_commit, merge_by_partition, publish_by_partition, read_published
+from greenwatch.sinks.tables import TableMerge, latest_commit, publish_and_read, publish_by_partition, read_published
+from greenwatch.sources.files import file_report, parquet_files
+from greenwatch.sources.observations import ASSET_FILE_SCHEMA
 
 STORE = "mirror_store"
 PARTS = 64  # per data type
@@ -45,13 +47,17 @@ def load_mirror_store(obs: DataFrame, root: str) -> None:
 def refresh_mirror_store(obs: DataFrame, root: str) -> None:
     """Bring the stored table up to the files as they are now. A file with rows
     published since the last load has been added or rewritten: its rows replace
-    those stored. Without such files nothing is written."""
-    rows = _file_rows(obs)
-    since = latest_commit(obs.sparkSession, root, STORE)["merged_upto"]
-    newer = rows.where(F.col("published_at") >= F.timestamp_micros(F.lit(since)))
-    changed = rows.join(newer.select("file_name").distinct(), "file_name", "left_semi").select(rows.columns)
-    merge_by_partition(changed, root, STORE, _part(), lambda stored, new: stored.join(
-        new.select("file_name").distinct(), "file_name", "left_anti").unionByName(new), max(since, _reach(newer)))
+    those stored. Without such files nothing is written. A refresh that was overtaken
+    by another one starts again."""
+    rows, stored_ = _file_rows(obs), False
+    while not stored_:
+        base = latest_commit(obs.sparkSession, root, STORE)
+        since = base["merged_upto"]
+        newer = rows.where(F.col("published_at") >= F.timestamp_micros(F.lit(since)))
+        changed = rows.join(newer.select("file_name").distinct(), "file_name", "left_semi").select(rows.columns)
+        stored_ = TableMerge(changed, root, STORE, _part(), lambda stored, new: stored.join(
+            new.select("file_name").distinct(), "file_name", "left_anti").unionByName(new),
+            merged_upto=max(since, _reach(newer)), base=base).commit(repeat=False)
 
 
 def read_mirror_store(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +78,10 @@ def mirror_store_refresh(spark: SparkSession, data_dir: str, cutoff: dt.datetime
         F.count_if(old).alias("_old"))
     action = F.when(F.col("_old") == 0, "added").when(F.col("_old") < F.col("n_rows"), "replaced").otherwise("kept")
     return files.select("file_name", "data_type", "n_rows", "first_day", "last_day", action.alias("action"))
+
+
+def mirror_file_check(spark: SparkSession, mirror_root: str, out_root: str | None = None) -> DataFrame:
+    """Write and return a report of all mirror files: which are unreadable or lack a
+    column that the timelines need, and the rows of the others."""
+    report = file_report(parquet_files(spark, mirror_root), ASSET_FILE_SCHEMA.fieldNames())
+    return publish_and_read(report, out_root or output_root(spark), "mirror_file_check")

@@ -11,9 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from greenwatch.functions.calendar import before_year
+from greenwatch.functions.calendar import before_year, utc_instant, year_start
 from greenwatch.functions.text import DATA_TYPES
 from greenwatch.operators import alerts as al
 from greenwatch.operators import catalog as ca
@@ -25,26 +24,23 @@ from greenwatch.operators.timeline import added_sums, daily_sums, mirror_timelin
 from greenwatch.plans import inputs
 from greenwatch.session import output_root
 from greenwatch.sinks.tables import (
+    TableMerge,
     latest_commit,
-    merge_by_partition,
     publish,
     publish_and_read,
     publish_by_partition,
     publish_partitions,
     read_published,
+    upsert_by_partition,
 )
 from greenwatch.sources.observations import read_mirror
-
-# Fixed schema of a stored timeline table (one per data type).
-TIMELINE_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("region", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("day_of_year", T.IntegerType()),
-        T.StructField("vhi", T.DoubleType()),
-    ]
+from greenwatch.sources.timelines import (
+    TIMELINE_COLUMNS,
+    TIMELINE_TABLE_SCHEMA,
+    read_timeline_table,
+    read_timeline_tables,
+    timeline_table_name,
 )
-TIMELINE_COLUMNS = TIMELINE_TABLE_SCHEMA.fieldNames()
 
 # The timeline that new observations are merged into, stored as sums.
 MERGED = "merged_timeline"
@@ -52,10 +48,6 @@ DAILY_SUMS_SCHEMA = "data_type string, region bigint, date date, vhi_sum double,
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def timeline_table_name(data_type: str) -> str:
-    return f"{data_type}_timeline"
-
-
 def csv_export_name(data_type: str) -> str:
     return f"vhi_timeline_{data_type}.csv"
 
@@ -73,20 +65,6 @@ def write_timeline_tables(timeline: DataFrame, root: str, data_types=DATA_TYPES)
     publish_partitions(fixed, root, "timelines", "data_type", {t: timeline_table_name(t) for t in data_types})
 
 
-def read_timeline_table(spark: SparkSession, root: str, data_type: str) -> DataFrame:
-    return read_published(spark, root, timeline_table_name(data_type), TIMELINE_TABLE_SCHEMA)
-
-
-def read_timeline_tables(spark: SparkSession, root: str, data_types=DATA_TYPES) -> DataFrame:
-    """The stored tables read back and tagged with their data type."""
-    parts = [read_timeline_table(spark, root, t).select(F.lit(t).alias("data_type"), *TIMELINE_COLUMNS)
-             for t in data_types]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def timeline_table_replace(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Store the daily timeline as forest_timeline and vegetation_timeline,
     replacing earlier content; returns both tables read back."""
@@ -135,15 +113,30 @@ def merge_new_observations(obs: DataFrame, root: str) -> None:
     """Add the observations published since the last merge to the stored sums.
 
     Only these rows are read, and only the years they fall in are rewritten. The
-    commit records how far the merge went, so a repeated merge adds nothing twice.
-    Rows that arrive with an earlier publication time than that need a rebuild.
+    commit records how far the merge went, so a repeated merge adds nothing twice; one
+    that was overtaken by another run starts again from the newer table.
+    Rows that arrive with an earlier publication time than that need a rebuild, or a
+    merge of their own (see ``merge_batch``).
     """
-    since = latest_commit(obs.sparkSession, root, MERGED)["merged_upto"]
-    new = obs.where(F.col("published_at") >= F.timestamp_micros(F.lit(since)))
-    newest = new.agg(F.max(F.unix_micros("published_at"))).first()[0]
-    if newest is not None:
+    stored = False
+    while not stored:
+        base = latest_commit(obs.sparkSession, root, MERGED)
+        new = obs.where(F.col("published_at") >= F.timestamp_micros(F.lit(base["merged_upto"])))
+        newest = new.agg(F.max(F.unix_micros("published_at"))).first()[0]
+        if newest is None:
+            return
         sums = daily_sums(coded_scan(new.where(F.col("published_at") <= F.timestamp_micros(F.lit(newest)))))
-        merge_by_partition(sums, root, MERGED, timeline_partition(sums), added_sums, newest + 1)
+        stored = TableMerge(sums, root, MERGED, timeline_partition(sums), added_sums, merged_upto=newest + 1, base=base).commit(repeat=False)
+
+
+def merge_batch(obs: DataFrame, root: str, batch: str) -> TableMerge:
+    """Begin to add a named batch of observations to the stored sums; ``commit`` ends it.
+
+    Batches may overlap in time with each other and with ``merge_new_observations``,
+    end in any order and share region-days. A batch that is already in changes nothing.
+    """
+    sums = daily_sums(coded_scan(obs))
+    return TableMerge(sums, root, MERGED, timeline_partition(sums), added_sums, batch=batch)
 
 
 def read_merged_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +154,23 @@ def incremental_timeline_merge(spark: SparkSession, data_dir: str, cutoff: dt.da
     return read_merged_timeline(spark, root)
 
 
+def history_backfill(spark: SparkSession, data_dir: str, cutoff: dt.datetime, current_year: int | None = None,
+                     out_root: str | None = None) -> DataFrame:
+    """Add the years before ``current_year`` to a stored timeline while a nightly run
+    adds the rows published since ``cutoff``. Both begin from the same version of the
+    table; returns the timeline with the rows of both."""
+    root = _root(spark, out_root)
+    obs, year = inputs.observations(spark, data_dir), inputs.resolve_year(spark, current_year)
+    published = F.col("published_at") >= F.lit(cutoff)
+    old = F.col("date") < F.lit(utc_instant(year_start(year)))
+    base = daily_sums(coded_scan(obs.where(~published & ~old)))
+    publish_by_partition(base, root, MERGED, timeline_partition(base))
+    runs = [merge_batch(obs.where(~published & old), root, "history"), merge_batch(obs.where(published), root, "nightly")]
+    for run in runs:
+        run.commit()
+    return read_merged_timeline(spark, root)
+
+
 def up_to_year(timeline: DataFrame, year: int) -> DataFrame:
     return timeline.where(before_year("date", year + 1))
 
@@ -179,7 +189,7 @@ def chart_tables_export(spark: SparkSession, data_dir: str, current_year: int |
     stored once; all four tables are derived from the stored copy."""
     root = _root(spark, out_root)
     year = inputs.resolve_year(spark, current_year)
-    up_to_now = inputs.timeline_through(inputs.observations(spark, data_dir), data_type, year)
+    up_to_now = inputs.timeline_through(spark, data_dir, data_type, year)
     series = publish_and_read(up_to_now, root, "chart_timeline")
     current, history = se.current_slice(series, year), se.history_slice(series, year)
     _publish_both(se.daily_vs_history(current, se.daily_baseline(history)), root, "chart_daily_vs_history")
@@ -252,3 +262,40 @@ def region_bulletin(spark: SparkSession, data_dir: str, current_year: int | None
     series = up_to_year(timeline_table_replace(spark, data_dir, root), year)
     weekly = publish_and_read(se.weekly_comparison(series, year, al.SERIES), root, "bulletin_weeks")
     return publish_and_read(al.region_bulletin(weekly, ti.region_tiles(inputs.tile_layout(spark, data_dir))), root, "region_bulletin")
+
+
+def season_ranking(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store both timelines, and write from them how dry each region's season was among all its years."""
+    root = _root(spark, out_root)
+    return publish_and_read(se.season_ranking(timeline_table_replace(spark, data_dir, root)), root, "season_ranking")
+
+
+def drought_extent_by_week(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store both timelines, and find from them the share of regions that are dry in each week."""
+    return al.drought_extent(timeline_table_replace(spark, data_dir, _root(spark, out_root)))
+
+
+SKETCHES = "weekly_sketches"
+SKETCH_SCHEMA = "data_type string, region bigint, week_of_year int, year int, n_values bigint, sketch binary"
+SKETCH_KEYS = ("data_type", "region", "week_of_year", "year")
+
+
+def store_sketches(series: DataFrame, root: str) -> None:
+    """Store the weekly sketches of a timeline by year, replacing those years it has."""
+    upsert_by_partition(se.weekly_sketches(series), root, SKETCHES, SKETCH_KEYS, F.col("year"))
+
+
+def stored_weekly_baseline(spark: SparkSession, root: str, current_year: int) -> DataFrame:
+    """Historical weekly percentiles for ``current_year`` from the stored sketches."""
+    stored = read_published(spark, root, SKETCHES, schema=SKETCH_SCHEMA)
+    return se.baseline_of_sketches(stored.where(F.col("year") < current_year))
+
+
+def baseline_year_rollover(spark: SparkSession, data_dir: str, current_year: int | None = None,
+                           out_root: str | None = None) -> DataFrame:
+    """Store the baselines of all years before the last one, add the last, and return
+    the baselines for ``current_year``. The second step reads only the year it adds."""
+    root, year = _root(spark, out_root), inputs.resolve_year(spark, current_year)
+    store_sketches(inputs.history_timeline(spark, data_dir, None, year - 1), root)
+    store_sketches(inputs.current_timeline(spark, data_dir, None, year - 1), root)
+    return stored_weekly_baseline(spark, root, year)

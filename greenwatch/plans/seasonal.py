@@ -4,7 +4,8 @@ Parameters: ``data_type`` (default 'forest') and ``current_year`` (default
 from ``spark.greenwatch.currentYear``, else the run date's year). The weekly
 comparison reads all days up to the end of the current year once; other jobs
 read the current year and the history as two scans. All bounds are pushed into
-Parquet.
+Parquet. With ``spark.greenwatch.timelineRoot`` set, the jobs start from the timelines
+stored there instead of the observations; only ``alert_replay`` needs the latter.
 """
 
 from __future__ import annotations
@@ -28,14 +29,13 @@ BOTH_TYPES = ("forest", "vegetation")
 
 def _slices(spark, data_dir, data_type, current_year):
     year = inputs.resolve_year(spark, current_year)
-    obs = inputs.observations(spark, data_dir)
-    return inputs.current_timeline(obs, data_type, year), inputs.history_timeline(obs, data_type, year)
+    return inputs.current_timeline(spark, data_dir, data_type, year), inputs.history_timeline(spark, data_dir, data_type, year)
 
 
 def daily_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Historical 10th and 90th percentiles per region and day of year."""
     year = inputs.resolve_year(spark, current_year)
-    return se.daily_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
+    return se.daily_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
 
 
 def daily_vs_history(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
@@ -47,53 +47,52 @@ def daily_vs_history(spark: SparkSession, data_dir: str, data_type: str = FOREST
 def approx_daily_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Daily historical percentiles with bounded rank error and bounded memory per group."""
     year = inputs.resolve_year(spark, current_year)
-    return se.approx_daily_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
+    return se.approx_daily_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
 
 
 def weekly_mean(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Current-year weekly mean per region and ISO week."""
     year = inputs.resolve_year(spark, current_year)
-    return se.weekly_mean(inputs.current_timeline(inputs.observations(spark, data_dir), data_type, year))
+    return se.weekly_mean(inputs.current_timeline(spark, data_dir, data_type, year))
 
 
 def weekly_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Historical percentiles of pooled daily values per region and ISO week."""
     year = inputs.resolve_year(spark, current_year)
-    return se.weekly_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
+    return se.weekly_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
 
 
 def approx_weekly_baseline(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Weekly historical percentiles with bounded rank error and bounded memory per group."""
     year = inputs.resolve_year(spark, current_year)
-    return se.approx_weekly_baseline(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
+    return se.approx_weekly_baseline(inputs.history_timeline(spark, data_dir, data_type, year))
 
 
 def weekly_vs_history(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Each region's current-year weekly mean beside its historical percentiles
     for the same ISO week."""
     year = inputs.resolve_year(spark, current_year)
-    return se.weekly_comparison(inputs.timeline_through(inputs.observations(spark, data_dir), data_type, year), year)
+    return se.weekly_comparison(inputs.timeline_through(spark, data_dir, data_type, year), year)
 
 
 def weekly_vs_history_all_types(spark: SparkSession, data_dir: str, current_year: int | None = None) -> DataFrame:
     """The weekly comparison of both data types in one pass, keyed by data type."""
     year = inputs.resolve_year(spark, current_year)
-    series = inputs.timeline_through(inputs.observations(spark, data_dir), None, year)
+    series = inputs.timeline_through(spark, data_dir, None, year)
     return se.weekly_comparison(series.where(series["data_type"].isin(*BOTH_TYPES)), year, ("data_type", "region"))
 
 
 def history_depth(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Values and distinct years behind each weekly baseline."""
     year = inputs.resolve_year(spark, current_year)
-    return se.history_depth(inputs.history_timeline(inputs.observations(spark, data_dir), data_type, year))
+    return se.history_depth(inputs.history_timeline(spark, data_dir, data_type, year))
 
 
 def year_over_year_weekly(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """This year's weekly means beside last year's for the same week."""
     year = inputs.resolve_year(spark, current_year)
-    obs = inputs.observations(spark, data_dir)
-    this_year = se.weekly_mean(inputs.current_timeline(obs, data_type, year))
-    last_year = se.weekly_mean(inputs.current_timeline(obs, data_type, year - 1))
+    this_year = se.weekly_mean(inputs.current_timeline(spark, data_dir, data_type, year))
+    last_year = se.weekly_mean(inputs.current_timeline(spark, data_dir, data_type, year - 1))
     return se.year_over_year_weekly(this_year, last_year)
 
 
@@ -154,7 +153,7 @@ def weekly_gap_interpolation(spark: SparkSession, data_dir: str, data_type: str
 def daily_classes(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
     """Health class and rank of every current-year day."""
     year = inputs.resolve_year(spark, current_year)
-    return cl.daily_classes(inputs.current_timeline(inputs.observations(spark, data_dir), data_type, year))
+    return cl.daily_classes(inputs.current_timeline(spark, data_dir, data_type, year))
 
 
 def daily_class_share(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:
@@ -211,7 +210,7 @@ def drought_tile_clusters(spark: SparkSession, data_dir: str, data_type: str = F
 
 def alert_record_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks below and above the band of the years before, for every series and year."""
-    return al.alert_record_by_year(inputs.timeline(spark, data_dir))
+    return al.alert_record_by_year(inputs.series(spark, data_dir))
 
 
 def alert_replay(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None) -> DataFrame:

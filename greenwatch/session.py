@@ -2,7 +2,7 @@
 
 ``build_session`` gives the settings the jobs are written for: UTC session
 time, adaptive query execution with skew-join splitting and partition
-coalescing, and no web UI. ``output_root`` and ``checkpoint_root`` resolve the
+coalescing, stream state on disk, and no web UI. ``output_root`` and ``checkpoint_root`` resolve the
 shared folders jobs write to from the session itself.
 """
 
@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -1,38 +1,32 @@
-"""Stored outputs that are replaced as a whole.
+"""Stored outputs with numbered versions.
 
-Each write goes to a new version folder under ``<root>/<name>/``; once the
-data is fully written, a one-row commit record is written under
-``<root>/<name>/_commits/<version>``. Readers take the newest commit, so they
-see either the previous or the new content, never a mix, and a failed run
-leaves the previous version readable. Nothing is deleted: a version folder is
-never reused, so no run can clobber another's files.
+Each write goes to a new version folder under ``<root>/<name>/``; once the data is
+fully written, a commit record with the next number is created under
+``<root>/<name>/_commits/``. Readers take the newest commit, so they see either the
+previous or the new content, never a mix, and a failed run leaves the previous
+version readable.
 
-A table stored by partition keeps the folders of unchanged partitions, so its
-newest commit may need old version folders; ``folders_in_use`` lists them.
+A number can be taken only once. A run that finds its number taken was overtaken: a
+replacement takes the next one, a merge is repeated on the newer table, so that
+overlapping runs lose nothing. The storage must refuse to rename a file over
+another one, as HDFS does. Nothing is deleted: a version folder is never reused.
+
+A table stored by partition keeps the folders of unchanged partitions, so its newest
+commit may need old version folders; ``folders_in_use`` lists them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),  # null: the table is empty and has no folder
-        T.StructField("format", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("parts", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("merged_upto", T.LongType()),  # epoch microseconds up to which input rows are in
-    ]
-)
-
 CSV_OPTIONS = {"header": "true", "sep": ",", "dateFormat": "yyyy-MM-dd"}
 
 
@@ -49,12 +43,33 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
-def _commit(spark: SparkSession, root: str, name: str, version: str, path: str | None, fmt: str,
-            parts: dict[str, str] | None = None, merged_upto: int | None = None) -> None:
-    record = [(name, version, path, fmt, dt.datetime.now(dt.timezone.utc), parts, merged_upto)]
-    spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/{name}/_commits/{version}"
-    )
+def _try_commit(spark: SparkSession, root: str, name: str, number: int, record: dict) -> bool:
+    """Create commit ``number`` of a table, whole or not at all; False if it exists."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    folder = f"{root}/{name}/_commits"
+    draft, target = fs.Path(f"{folder}/_{uuid.uuid4().hex}"), fs.Path(f"{folder}/{number:012d}.json")
+    conf = spark._jsc.hadoopConfiguration()
+    with_time = record | {"name": name, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    stream = draft.getFileSystem(conf).create(draft)
+    stream.write(json.dumps(with_time).encode())
+    stream.close()
+    try:
+        fs.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf).rename(
+            draft, target, spark.sparkContext._gateway.new_array(fs.Options.Rename, 0))
+    except Py4JJavaError as error:
+        draft.getFileSystem(conf).delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+    return True
+
+
+def _commit(spark: SparkSession, root: str, name: str, path: str | None, fmt: str, parts: dict[str, str] | None = None,
+            merged_upto: int | None = None) -> None:
+    """Commit a replacement of the whole table, whatever its newest version is."""
+    record = {"path": path, "format": fmt, "parts": parts, "merged_upto": merged_upto, "batches": []}
+    while not _try_commit(spark, root, name, _newest_number(spark, root, name) + 1, record):
+        pass
 
 
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition_by=None,
@@ -68,15 +83,29 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    _commit(df.sparkSession, root, name, version, path, fmt)
+    _commit(df.sparkSession, root, name, path, fmt)
     return path
 
 
-def latest_commit(spark: SparkSession, root: str, name: str) -> Row | None:
-    """The newest commit record of a table, or None before the first commit.
-    Records are found by their paths; only the newest is read."""
-    records = _matching(spark, f"{root}/{name}/_commits/*/part-*")
-    return spark.read.schema(COMMIT_SCHEMA).json(records[-1]).first() if records else None
+def _newest_number(spark: SparkSession, root: str, name: str) -> int:
+    records = _matching(spark, f"{root}/{name}/_commits/[0-9]*.json")
+    return int(records[-1].rpartition("/")[2].removesuffix(".json")) if records else 0
+
+
+def latest_commit(spark: SparkSession, root: str, name: str) -> dict | None:
+    """The newest commit record of a table, or None before the first commit:
+    path (None: the table is empty and has no folder), format, parts (folder of each
+    partition), merged_upto (epoch microseconds up to which input rows are in),
+    batches (names of the batches merged in) and number."""
+    number = _newest_number(spark, root, name)
+    if not number:
+        return None
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_commits/{number:012d}.json")
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")) | {"number": number}
+    finally:
+        stream.close()
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
@@ -110,6 +139,19 @@ def folders_in_use(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted((commit["parts"] or {}).values()) if commit["parts"] is not None else [commit["path"]] * bool(commit["path"])
 
 
+def unused_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Version folders of a table that its newest version does not need. They may be
+    removed once no running job reads or writes them; the library never does so."""
+    used = [_plain(folder) for folder in folders_in_use(spark, root, name)]
+    found = _matching(spark, f"{root}/{name}/[0-9]*")
+    return [folder for folder in found if not any(f"{path}/".startswith(f"{_plain(folder)}/") for path in used)]
+
+
+def _plain(path: str) -> str:
+    """A path without scheme and host, which listings add."""
+    return path[path.index("/", path.index("://") + 3):] if "://" in path else path.partition(":")[2] or path
+
+
 def publish_and_read(df: DataFrame, root: str, name: str, schema: T.StructType | None = None, **kw) -> DataFrame:
     """Publish, then return the committed table read back (a cut in the lineage)."""
     publish(df, root, name, **kw)
@@ -127,7 +169,7 @@ def publish_partitions(df: DataFrame, root: str, dataset: str, column: str, tabl
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
     for value, name in tables.items():
         folder = f"{path}/{column}={value}"
-        _commit(df.sparkSession, root, name, version, folder if _matching(df.sparkSession, folder) else None, "parquet")
+        _commit(df.sparkSession, root, name, folder if _matching(df.sparkSession, folder) else None, "parquet")
     return path
 
 
@@ -149,31 +191,57 @@ def publish_by_partition(df: DataFrame, root: str, name: str, part: Column, merg
     """Write ``df`` as a new version stored by ``part`` and commit its folders."""
     version = new_version()
     path = f"{root}/{name}/{version}"
-    _commit(df.sparkSession, root, name, version, path, "parquet", _write_parts(df, path, part), merged_upto)
+    _commit(df.sparkSession, root, name, path, "parquet", _write_parts(df, path, part), merged_upto)
 
 
-def merge_by_partition(new: DataFrame, root: str, name: str, part: Column,
-                       combine: Callable[[DataFrame, DataFrame], DataFrame], merged_upto: int | None = None) -> None:
-    """Merge ``new`` into a table stored by ``part``, rewriting only the partitions
-    that its rows fall in; every other partition keeps its folder.
+class TableMerge:
+    """New rows on their way into a table stored by ``part``.
+
+    The new rows are written when the merge begins, so their plan runs once. ``commit``
+    combines them with the partitions they fall in; every other partition keeps its
+    folder. If another run has stored something meanwhile, the rows are combined with
+    the newer table instead, so both runs keep their rows, and readers see each whole.
+    ``combine(stored, new)`` gives the new content of partitions that have stored rows.
 
-    The new rows are written first, so their plan runs once. Where a partition has
-    stored rows, ``combine(stored, new)`` gives its new content. The driver holds
-    the names of the partitions (years x data types, for instance), never rows.
-    Without new rows nothing changes.
+    A merge named by ``batch`` happens once: it changes nothing if the table already
+    holds that batch. The driver holds the names of the partitions, never rows.
     """
-    spark, version = new.sparkSession, new_version()
-    path = f"{root}/{name}/{version}"
-    commit = latest_commit(spark, root, name)
-    stored = dict(commit["parts"] or {}) if commit is not None else {}
-    written = _write_parts(new, path, part)
-    if not written:
-        return
-    both = written.keys() & stored.keys()
-    if both:
-        merged = combine(*(_read_folders(spark, [folders[value] for value in both], new.schema) for folders in (stored, written)))
-        written |= _write_parts(merged, f"{path}-merged", part)
-    _commit(spark, root, name, version, path, "parquet", stored | written, merged_upto)
+
+    def __init__(self, new: DataFrame, root: str, name: str, part: Column, combine: Callable[[DataFrame, DataFrame], DataFrame],
+                 batch: str | None = None, merged_upto: int | None = None, base: dict | None = None):
+        self.spark, self.schema, self.root, self.name, self.part = new.sparkSession, new.schema, root, name, part
+        self.combine, self.batch, self.merged_upto = combine, batch, merged_upto
+        self.base = base or latest_commit(self.spark, root, name)
+        self.path = f"{root}/{name}/{new_version()}"
+        self.written = _write_parts(new, self.path, part)
+
+    def commit(self, repeat: bool = True) -> bool:
+        """Store the merge. Without ``repeat``, gives up and returns False when overtaken."""
+        while not self._try(self.base or {}):
+            if not repeat:
+                return False
+            self.base = latest_commit(self.spark, self.root, self.name)
+        return True
+
+    def _try(self, base: dict) -> bool:
+        batches, stored = base.get("batches", []), base.get("parts") or {}
+        if not self.written or self.batch in batches:
+            return True
+        parts, both = dict(self.written), self.written.keys() & stored.keys()
+        if both:
+            merged = self.combine(*(_read_folders(self.spark, [of[value] for value in both], self.schema) for of in (stored, self.written)))
+            parts |= _write_parts(merged, f"{self.path}-{uuid.uuid4().hex[:8]}", self.part)
+        return _try_commit(self.spark, self.root, self.name, base.get("number", 0) + 1, {
+            "path": self.path, "format": "parquet", "parts": stored | parts,
+            "merged_upto": base.get("merged_upto") if self.merged_upto is None else self.merged_upto,
+            "batches": batches + [self.batch] * (self.batch is not None)})
+
+
+def merge_by_partition(new: DataFrame, root: str, name: str, part: Column,
+                       combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge ``new`` into a table stored by ``part``, rewriting only the partitions
+    that its rows fall in. Without new rows nothing changes."""
+    TableMerge(new, root, name, part, combine).commit()
 
 
 def upsert_by_partition(changed: DataFrame, root: str, name: str, keys, part: Column) -> None:

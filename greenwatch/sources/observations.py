@@ -6,16 +6,12 @@ column is an error rather than a column of NULLs.
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from greenwatch.functions.calendar import as_utc_instant
+from greenwatch.sources.files import MissingColumnError, check_files
 
 OBSERVATION_SCHEMA = T.StructType(
     [
@@ -29,10 +25,6 @@ OBSERVATION_SCHEMA = T.StructType(
 )
 
 
-class MissingColumnError(ValueError):
-    """An input table lacks a column the jobs need."""
-
-
 def check_columns(found: T.StructType, expected: T.StructType, what: str) -> None:
     names = {f.name.lower() for f in found.fields}
     missing = [f.name for f in expected.fields if f.name.lower() not in names]
@@ -68,41 +60,18 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, what: str)
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """Observation rows as ``OBSERVATION_SCHEMA``; ``path`` is a file, folder or glob."""
-    return read_typed(spark, path, OBSERVATION_SCHEMA, "observations")
+    """Observation rows as ``OBSERVATION_SCHEMA``; ``path`` is a file, folder or glob.
+    If there are several files, the footer of each is checked for the columns."""
+    rows = read_typed(spark, path, OBSERVATION_SCHEMA, "observations")
+    if len(rows.inputFiles()) > 1:
+        check_files(spark, path, OBSERVATION_SCHEMA.fieldNames())
+    return rows
 
 
 # Columns an asset file itself holds; the file name comes from the scan.
 ASSET_FILE_SCHEMA = T.StructType([f for f in OBSERVATION_SCHEMA.fields if f.name not in ("file_name", "published_at")])
 
 
-def _footer(content: Column) -> Column:
-    """The end of a Parquet file that holds its schema. The last 8 bytes are the
-    length of that part, lowest byte first, and the letters PAR1."""
-    size = F.hex(F.substring(content, -8, 4))
-    length = F.conv(F.concat(*(F.substring(size, at, 2) for at in (7, 5, 3, 1))), 16, 10).cast("int")
-    return F.substring(content, F.length(content) - 7 - length, length + 8)
-
-
-def check_files(spark: SparkSession, folders: list[str], schema: T.StructType) -> None:
-    """Fail if any Parquet file directly in ``folders`` lacks a column of ``schema``,
-    which a scan of several files would read as NULL. Tasks read the files; the
-    driver gets the first one at fault."""
-    needed = schema.fieldNames()
-
-    def missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [{name.lower() for name in pq.read_schema(io.BytesIO(b"PAR1" + footer)).names} for footer in batch["footer"]]
-            lacking = [", ".join(n for n in needed if n.lower() not in names) for names in found]
-            yield pd.DataFrame({"path": batch["path"], "missing": lacking})
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folders)
-    fault = files.select("path", _footer(F.col("content")).alias("footer")).mapInPandas(
-        missing, "path string, missing string").where("missing != ''").first()
-    if fault is not None:
-        raise MissingColumnError(f"{fault['path']} lacks column(s): {fault['missing']}")
-
-
 def read_mirror_folder(spark: SparkSession, mirror_root: str, data_type: str) -> DataFrame:
     """Every Parquet file directly in ``<mirror_root>/<data_type>/`` (not
     recursive, so files outside a type folder are never read), with the
@@ -118,7 +87,7 @@ def read_mirror_folder(spark: SparkSession, mirror_root: str, data_type: str) ->
 def read_mirror(spark: SparkSession, mirror_root: str, data_types=("vegetation", "forest")) -> DataFrame:
     """All type folders of a mirror as one table keyed by ``data_type``, after a
     check that every file has the columns."""
-    check_files(spark, [f"{mirror_root.rstrip('/')}/{t}" for t in data_types], ASSET_FILE_SCHEMA)
+    check_files(spark, [f"{mirror_root.rstrip('/')}/{t}" for t in data_types], ASSET_FILE_SCHEMA.fieldNames())
     parts = [read_mirror_folder(spark, mirror_root, t) for t in data_types]
     out = parts[0]
     for p in parts[1:]:

@@ -8,13 +8,14 @@ from pyspark.sql import types as T
 
 from greenwatch.functions.text import PARQUET_MEDIA_TYPE
 from greenwatch.operators import catalog as ca
-from greenwatch.sinks.tables import publish
+from greenwatch.sinks.tables import upsert_by_partition
 from greenwatch.sources.catalog import BODY_SCHEMA, PAGE_SCHEMA
 from greenwatch.streaming.common import file_stream, merge_batches, read_or_none, stream_locations, table_pattern, upsert
 
 PAGE_ASSETS = "streaming_page_assets"
 MANIFEST = "streaming_asset_manifest"
 PAGE_KEYS = ("collection", "page_no")
+PARTS = 64  # of the stored manifest
 
 _ENTRIES = "array<struct<key:string,value:struct<type:string,href:string>>>"
 
@@ -77,7 +78,8 @@ def start_asset_discovery(spark: SparkSession, landing_dir: str, glob: str = "*.
 
     Each batch replaces the asset rows of the pages whose chosen fetch
     changed, then recomputes the manifest entries of every target those pages
-    listed before or list now; other entries stay as stored. The manifest is
+    listed before or list now. The manifest is stored in PARTS parts by target,
+    and only those with such targets are rewritten. The manifest is
     saved before the page assets: if the run stops in between, the batch is
     repeated and still finds what its pages listed before.
     """
@@ -94,16 +96,15 @@ def start_asset_discovery(spark: SparkSession, landing_dir: str, glob: str = "*.
             listed = previous.join(batch.select(*PAGE_KEYS), list(PAGE_KEYS), "left_anti").unionByName(rows)
         touched = touched.distinct()
         candidates = _targets(listed, root).join(touched, "target_path", "left_semi")
-        recomputed = ca.asset_manifest(candidates)
-        current = read_or_none(spark, out, MANIFEST, MANIFEST_SCHEMA)
-        if current is not None:
-            recomputed = current.join(touched, "target_path", "left_anti").unionByName(recomputed)
-        publish(recomputed, out, MANIFEST)
+        # A target that no page lists any more stays as a row that is not listed.
+        recomputed = touched.join(ca.asset_manifest(candidates).withColumn("listed", F.lit(True)), "target_path", "left").select(
+            *MANIFEST_SCHEMA.fieldNames(), F.coalesce("listed", F.lit(False)).alias("listed"))
+        upsert_by_partition(recomputed, out, MANIFEST, ("target_path",), F.pmod(F.xxhash64("target_path"), F.lit(PARTS)))
         upsert(rows, out, PAGE_ASSETS, PAGE_KEYS, page_range(rows))
 
     merge_batches(stream, merge, checkpoint)
-    got = read_or_none(spark, out, MANIFEST, MANIFEST_SCHEMA)
-    return got if got is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
+    got = read_or_none(spark, out, MANIFEST, T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("listed", T.BooleanType())]))
+    return spark.createDataFrame([], MANIFEST_SCHEMA) if got is None else got.where("listed").drop("listed")
 
 
 def streaming_asset_discovery(spark: SparkSession, data_dir: str, out_root: str | None = None,

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from greenwatch.session import checkpoint_root, output_root
+from greenwatch.sources.files import check_files
 from greenwatch.sinks.tables import latest_commit, publish, read_published, upsert_by_partition
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``landing_dir`` (oldest first), read with a fixed schema."""
+    """Parquet files arriving in ``landing_dir`` (oldest first), read with a fixed schema.
+    A file there that lacks a column is an error, not a column of NULLs."""
+    check_files(spark, landing_dir, schema.fieldNames(), glob)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -118,3 +118,9 @@ def test_resume_plan_completes_interrupted_run(spark):
                                      "target_path string")
     resumed = [r["target_path"] for r in ca.resume_plan(plan, finished).collect()]
     assert resumed == ["p/vegetation/c.parquet"]
+
+
+def test_a_body_with_a_repeated_key_is_valid(spark):
+    bodies = ['{"a": 1, "a": 2, "features": [{"id": "x"}]}', ' \n{}', "[{}]", '{"a": 1} {}', '{"a": 1', "{}, {}", '"{"', None, "", "{'a': 1}"]
+    rows = spark.createDataFrame([(n, b) for n, b in enumerate(bodies)], "n int, body string")
+    assert [r.n for r in rows.where(ca.is_valid_body("body")).orderBy("n").collect()] == [0, 1]

@@ -106,7 +106,7 @@ def test_mirror_store_replaces_rewritten_files_once(spark, scratch):
            (at(2026, 7, 1), 5.0, late, 1, 80.0, "untyped.parquet")]
     load_mirror_store(observations(spark, kept + old), root)
     refresh_mirror_store(observations(spark, kept + old + new), root)
-    version = latest_commit(spark, root, "mirror_store")["version"]
+    version = latest_commit(spark, root, "mirror_store")["number"]
     refresh_mirror_store(observations(spark, kept + old + new), root)
-    assert latest_commit(spark, root, "mirror_store")["version"] == version
+    assert latest_commit(spark, root, "mirror_store")["number"] == version
     assert sorted(r["vhi_mean"] for r in read_mirror_store(spark, root).collect()) == pytest.approx([1, 1, 2, 3, 4])
