@@ -35,10 +35,11 @@ ONE_TYPE = r"""&?(?:'\w+[\x20\t]+)?[A-Za-z_][\w.]*+(?:::\w++)*+(?:\[[^\]\n=]{0,9
 TYPE = rf"{ONE_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{ONE_TYPE})*+"
 PREFIX = r"(?:[BbFfRrUuTt]{1,2}|u8|L|[@$]{1,2})?"  # of a string, as in b"..."
 
-# A name and the sign that gives it a value, then the terms of that value. After a type, = has a space
+# A name and the sign that gives it a value, then the terms of that value. A run of letters
+# is tried as a name once, from its start, so that time grows with its length only. After a type, = has a space
 # before it or a string behind it: in ``key: QUJD=`` it belongs to the value.
 TARGET = re.compile(
-    rf"""(?a)([A-Za-z_][\w.-]*)["']?[\x20\t]*(?::[\x20\t]*+{TYPE}(?:[\x20\t]++=(?![=>~])|=(?=[\x20\t]*+{PREFIX}["']))"""
+    rf"""(?a)(?<![\w.-])[\d.-]*+([A-Za-z_][\w.-]*+)["']?[\x20\t]*(?::[\x20\t]*+{TYPE}(?:[\x20\t]++=(?![=>~])|=(?=[\x20\t]*+{PREFIX}["']))"""
     r"""|:=|=>|[:=](?!=))[\x20\t]*""")
 TERM = re.compile(
     rf"""(?a){PREFIX}"((?:[^"\\\n]|\\.)*)"|{PREFIX}'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_$][\w+/=.$-]*)""")

@@ -22,7 +22,7 @@ from greenwatch.llm.components import connected
 from greenwatch.llm.storage import stored
 
 HASH_SEED = 42
-SEGMENTS = 8  # of 64 / SEGMENTS bits each
+SEGMENTS = 16  # of 64 / SEGMENTS bits each
 
 
 def shingle_hashes(text: bytes, words: int) -> list[int]:
@@ -74,35 +74,35 @@ def fingerprints(documents: DataFrame, words: int = 3) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def bit_count_cell(fingerprint: Column, segments: int = SEGMENTS) -> Column:
-    """Grid cell of a fingerprint: its bit count in each segment, one hexadecimal
-    or wider digit each, leaving room for steps out of the range."""
-    width = 64 // segments
+def bit_count_cell(fingerprint: Column, distance: int, segments: int = SEGMENTS) -> Column:
+    """Grid cell of a fingerprint: its bit count in each segment as one digit, leaving
+    room for steps of ``distance`` out of the range."""
+    width, base = 64 // segments, _base(distance, segments)
     mask = (1 << width) - 1
     digits = [F.bit_count(F.shiftrightunsigned(fingerprint, width * k).bitwiseAND(F.lit(mask).cast("long")))
-              .cast("long") * F.lit(_base(segments) ** k).cast("long") for k in range(segments)]
+              .cast("long") * F.lit(base ** k).cast("long") for k in range(segments)]
     return sum(digits[1:], digits[0])
 
 
-def _base(segments: int) -> int:
-    return 2 * (64 // segments)
+def _base(distance: int, segments: int) -> int:
+    return 64 // segments + max(distance, 1) + 1
 
 
 def grid_steps(distance: int, segments: int = SEGMENTS) -> list[int]:
     """Differences between cells at a Manhattan distance of at most ``distance``,
     one of each pair of opposite steps, and zero."""
-    steps = {0}
+    steps, base = {0}, _base(distance, segments)
     for _ in range(distance):
-        steps |= {s + sign * _base(segments) ** k for s in steps for k in range(segments) for sign in (1, -1)}
+        steps |= {s + sign * base ** k for s in steps for k in range(segments) for sign in (1, -1)}
     return sorted(s for s in steps if s >= 0)
 
 
 def similar_fingerprints(distinct: DataFrame, distance: int, segments: int = SEGMENTS) -> DataFrame:
     """Pairs (a, b) of different values of ``distinct`` (fingerprint: long) that
     differ in at most ``distance`` bits."""
-    if not 0 <= 2 * distance < 64 // segments or 64 % segments:
-        raise ValueError("the segments must divide 64 bits and be wider than twice the distance")
-    cells = distinct.select("fingerprint", bit_count_cell(F.col("fingerprint"), segments).alias("cell"))
+    if distance < 0 or 64 % segments or _base(distance, segments) ** segments >= 1 << 62:
+        raise ValueError("the segments must divide 64 bits, and the grid must fit a long")
+    cells = distinct.select("fingerprint", bit_count_cell(F.col("fingerprint"), distance, segments).alias("cell"))
     steps = F.array(*(F.lit(s).cast("long") for s in grid_steps(distance, segments)))
     reach = cells.select(F.col("fingerprint").alias("a"), F.col("cell").alias("own"), F.explode(steps).alias("step"))
     reach = reach.select("a", (F.col("own") + F.col("step")).alias("cell"), (F.col("step") == 0).alias("same"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ CACHED_WORDS = 800_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 NO_KEY = -(1 << 63)  # stands for a null key inside a shard
 SLOT = np.dtype([("print", "<u4"), ("row", "<u4"), ("rows", "<u4")])
-SHARD_SCHEMA = ("shard long, documents long, tokens long, keys binary, seeds binary, slots binary, "
+SHARD_SCHEMA = ("shard long, first_key long, last_key long, documents long, tokens long, keys binary, seeds binary, slots binary, "
                 "ends binary, payload binary")
 BUCKET_KEYS = 4  # keys per bucket of the hash, on average
 
@@ -92,7 +93,7 @@ def pack_shard(number: int, keys: list[int], ids: list[bytes], width: int) -> di
     slots = np.zeros(len(different), SLOT)
     slots[slot_of(different, seeds, len(different))] = list(zip(_prints(different), first, count))
     ends = np.cumsum([len(x) // width for x in ids]).astype("<u4")
-    return {"shard": number, "documents": len(keys), "tokens": int(ends[-1]), "keys": rows.astype("<i8").tobytes(),
+    return {"shard": number, "first_key": int(rows.min()), "last_key": int(rows.max()), "documents": len(keys), "tokens": int(ends[-1]), "keys": rows.astype("<i8").tobytes(),
             "seeds": seeds.tobytes(), "slots": slots.tobytes(), "ends": ends.tobytes(), "payload": b"".join(ids)}
 
 
@@ -231,9 +232,13 @@ def shard_starts(spark: SparkSession, path: str) -> DataFrame:
 def look_up(shards: DataFrame, keys: list[int]) -> DataFrame:
     """(doc_id, ids: array of long) of the few documents named by ``keys``.
 
-    Reads the index of each shard and the payloads, never the keys. A key may be
-    found in a shard that lacks it once in four billion tries.
+    Shards lie in the order of their keys, so only those whose range holds a wanted key
+    are read: their index and payload, never the keys. A key may be found in a shard
+    that lacks it once in four billion tries.
     """
+    if not keys:
+        return shards.sparkSession.createDataFrame([], "doc_id long, ids array<long>")
+    near = reduce(or_, (F.lit(int(key)).between(F.col("first_key"), F.col("last_key")) for key in keys))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.array(keys, np.int64)
@@ -246,4 +251,4 @@ def look_up(shards: DataFrame, keys: list[int]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                               pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["doc_id", "ids"])
 
-    return shards.select("tokens", "seeds", "slots", "ends", "payload").mapInArrow(run, "doc_id long, ids array<long>")
+    return shards.where(near).select("tokens", "seeds", "slots", "ends", "payload").mapInArrow(run, "doc_id long, ids array<long>")

@@ -56,9 +56,9 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def cell_visits(units: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
-    """(row, unit, cell, home) with one row for each cell that a vector visits.
+    """(row, unit, cell, own, cells) with one row for each cell that a vector visits.
 
-    home marks the cell of the nearest centre. A vector also visits a cell if the
+    own is the cell of the nearest centre, cells has all that the vector visits. A vector also visits a cell if the
     border between the two centres is within ``reach`` of it. Vectors of another
     length than the centres have one cell per length.
     """
@@ -74,18 +74,24 @@ def cell_visits(units: DataFrame, centres: np.ndarray, reach: float) -> DataFram
             margins = np.sqrt(np.maximum(0, 2 - 2 * centres[best] @ centres.T)) * reach
             visitor, cell = np.nonzero(near >= near[np.arange(len(fit)), best][:, None] - margins)
             picked = pa.array(np.concatenate((odd, fit[visitor])))
+            own = np.empty(len(rows), np.int64)
+            own[odd], own[fit] = -lengths[odd], best
+            visits = [[-n] for n in lengths]
+            for k, cells in zip(fit, np.split(cell, np.searchsorted(visitor, np.arange(1, len(fit))))):
+                visits[k] = cells
             yield pa.RecordBatch.from_arrays(
                 [rows.take(picked), units.take(picked),
                  pa.array(np.concatenate((-lengths[odd], cell)).astype(np.int64)),
-                 pa.array(np.concatenate((np.ones(len(odd), bool), best[visitor] == cell)))],
-                ["row", "unit", "cell", "home"])
+                 pa.array(own).take(picked), pa.array(visits, pa.list_(pa.int64())).take(picked)],
+                ["row", "unit", "cell", "own", "cells"])
 
-    return units.select("row", "unit").mapInArrow(run, "row long, unit array<double>, cell long, home boolean")
+    return units.select("row", "unit").mapInArrow(run, "row long, unit array<double>, cell long, own long, cells array<long>")
 
 
 def in_blocks(visits: DataFrame, block_rows: int) -> DataFrame:
     """``visits`` dealt to blocks (cell, i, j) that together compare each visitor of
     a cell (asks) once with each of the cell's home rows (answers)."""
+    visits = visits.withColumn("home", F.col("own") == F.col("cell"))
     sizes = visits.groupBy("cell").agg(
         F.ceil(F.count_if("home") / block_rows).cast("int").alias("home_parts"),
         F.ceil(F.count("*") / block_rows).cast("int").alias("parts")).where("home_parts > 0")
@@ -100,21 +106,26 @@ def in_blocks(visits: DataFrame, block_rows: int) -> DataFrame:
     answering = F.transform(
         F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.col("home") & (i != F.col("own_i"))),
         lambda i: place(i, F.col("own_j"), F.lit(False), F.lit(True)))
-    return placed.select("row", "unit", "cell", F.inline(F.concat(asking, answering)))
+    return placed.select("row", "unit", "cell", "own", "cells", F.inline(F.concat(asking, answering)))
 
 
 def link_block(block: pd.DataFrame, least: float) -> pd.DataFrame:
     """(row, links, root) of the linked rows of one block.
 
     links counts the answering rows whose cosine with an asking row is at least
-    ``least``, itself left out; root is the smallest row reachable in the block.
+    ``least``, itself left out. The answering row counts the link when it asks in the
+    cell of the other; if it never goes there, it is counted for both here. root is the
+    smallest row reachable in the block.
     """
     rows, units = block["row"].to_numpy(), np.stack(block["unit"].to_numpy())
     asks, answers = (np.flatnonzero(block[c].to_numpy()) for c in ("asks", "answers"))
     a, b = np.nonzero(units[asks] @ units[answers].T >= least)
     a, b = asks[a], answers[b]
     a, b = a[a != b], b[a != b]
-    links, root, before = np.bincount(a, minlength=len(rows)), rows.copy(), None
+    own, far = block["own"].to_numpy(), np.flatnonzero(block["own"].to_numpy()[a] != block["cell"].iloc[0])
+    told = {row: set(block["cells"].iloc[row]) for row in np.unique(b[far])}
+    once = np.array([row for row, cell in zip(b[far], own[a[far]]) if cell not in told[row]], np.int64)
+    links, root, before = np.bincount(np.concatenate((a, once)), minlength=len(rows)), rows.copy(), None
     while before is None or (root != before).any():
         before = root.copy()
         np.minimum.at(root, a, root[b])

@@ -37,7 +37,7 @@ def test_embeddings_equal_brute_force(spark):
     units /= np.linalg.norm(units, axis=1)[:, None]
     links = (units @ units.T >= 0.95).sum(axis=1) - 1
     got = np.array([found[n].n_links for n in range(len(units))])
-    assert (got <= links).all() and got.sum() >= 0.9 * links.sum()
+    assert (got <= links).all() and got.sum() >= 0.99 * links.sum()
     assert all(found[k].n_links == 0 and found[k].kept for k in (2000, 2001, 2002, 2003))
     assert found[2004].n_links == 1 and found[2005].component_id == 2004 and not found[2005].kept
 
@@ -67,6 +67,31 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert good[result["quality"] == 1].mean() > 0.98 and good[result["quality"] == 0].mean() < 0.2
 
 
+def test_labelled_sample_is_bounded_when_keys_are_missing_or_repeated(spark):
+    documents = spark.range(6000).select(
+        F.when(F.col("id") % 2 == 0, F.col("id") % 5).alias("doc_id"), F.lit("a text").alias("text"), F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    labels = spark.createDataFrame([(0, 1), (2, 0), (None, 1), (4, None)], "doc_id long, quality int")
+    taken = quality.labelled_sample(documents, labels, 100)
+    assert 50 < taken.count() < 200 and taken.where("doc_id is null").isEmpty()
+    assert quality.labelled_sample(documents, labels, 10**6).count() == 1200
+
+
+def test_all_unlabelled_documents_are_learned_from(spark):
+    """Made-up pages: what tells the kinds apart in half of them is in no labelled text."""
+    kinds = [("aaa bbb", "good"), ("xxx yyy", "bad")]
+    texts = [(n, f"{kinds[n % 2][0]} {n}" if n < 400 else f"{('ccc ddd', 'uuu vvv')[n % 2]} {n}", "en", kinds[n % 2][1]) for n in range(3000)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(400)], "doc_id long, quality int")
+    unseen = documents.where("doc_id >= 400")
+
+    def right(rounds):
+        model = quality.train(documents, labels, rounds)
+        only_text = model._replace(page=model.page * 0, combined=np.array([1, 0, 0], np.float32))
+        good = quality.quality_score(only_text) >= 0.5
+        return unseen.where(good == (F.col("source") == "good")).count() / unseen.count()
+    assert right(quality.ROUNDS) > 0.97 > right(0)
+
+
 def test_quality_without_labels(spark):
     documents = spark.createDataFrame([(1, None, None, None), (None, "", "", "")], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([(1, 1), (1, None)], "doc_id long, quality int")

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from greenwatch.llm.storage import stored
 
 
 def test_rows_without_own_doc_id_are_kept(spark):
@@ -19,3 +22,16 @@ def test_rows_without_own_doc_id_are_kept(spark):
     # Every text has 40 words, and the mix takes 1.5 times all words, no document more than twice.
     mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, kept, "").collect())
     assert abs(sum(mixed.values()) - 90) <= 2 and max(mixed.values()) <= 2
+
+
+def test_all_stages_leave_other_columns_alone(spark, data_root):
+    """Columns named like those that the stages use themselves, odd rows, and no rows."""
+    folder = f"{data_root}/odd"
+    extra = {"row": 77, "copy": "c", "copies": 3, "spans": None, "share": 0.5, "doc": "d", "component_id": 9, "size": 1}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({name: F.lit(value) for name, value in extra.items()})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, before = stored(stage(spark, docs, folder), "stage"), docs
+        assert docs.columns == before.columns and 0 < docs.count()
+        assert [tuple(r) for r in docs.select(*extra).distinct().collect()] == [tuple(extra.values())]
+        assert stage(spark, before.limit(0), folder).isEmpty()
+    assert corpus_pipeline.encode(spark, docs.limit(0), folder).isEmpty()

@@ -218,3 +218,35 @@ def test_mix(spark, documents, nothing):
     assert all(abs(sum(r.taken for r in own) - own[0].target) <= 60 for own in by.values())
     assert mixing.mix(documents).count() == documents.count() and mixing.mix(nothing).count() == 0
     assert sorted(result) == sorted(mixing.mix(big.repartition(7)).collect())
+
+
+def test_secret_scan_takes_long_words():
+    """The time grows with the length of a word, not with its square."""
+    word = "x" * 2_000_000
+    assert secrets.find_secrets(f"a = 1; {word} {'k-' * 1_000_000}: 5") == []
+
+
+def test_plain_secrets_equal_a_plain_scan():
+    rng = random.Random(11)
+    parts = ["password", "Token", "api_key", "apikey", "SECRET", ": ", "=", " = ", '"', "'", "AKIA", "Z9" * 8, "abc123", "0f" * 12, "f" * 23, "ß", " ", "\n", "=="]
+    for _ in range(400):
+        text = "".join(rng.choices(parts, k=40))
+        wanted, at = [], 0
+        while at < len(text):  # the first name, then the sign and the value, step by step
+            name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at:at + len(n)].lower() == n), None)
+            k = at + len(name or "")
+            k += text[k:k + 1] in ("'", '"')
+            k += len(text[k:]) - len(text[k:].lstrip(" "))
+            if name and text[k:k + 1] and text[k] in ":=":
+                k += 1
+                k += len(text[k:]) - len(text[k:].lstrip(" "))
+                k += text[k:k + 1] in ("'", '"')
+                end = k
+                while end < len(text) and (text[end].isascii() and text[end].isalnum() or text[end] in "+/_.=-"):
+                    end += 1
+                if end > k:
+                    wanted += [(at, end)] * (end - k >= 6)
+                    at = end
+                    continue
+            at += 1
+        assert [(start, end) for start, kind, end, _ in secrets.find_secrets(text) if kind == 0] == wanted, text
