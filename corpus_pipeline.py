@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenwatch.llm import mixing, pieces, quality, queries, secrets, simhash
+from greenwatch.llm import mixing, pieces, quality, secrets, simhash
 from greenwatch.llm.storage import stored
 
 
@@ -20,20 +20,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with an own number for every row, stored so that all later readers see
-    the same; a doc_id may be missing or stand in several rows."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    """(row, doc): every row of ``docs`` as one value with an own number, stored so that
+    all later readers see the same. A doc_id may be missing or stand in several rows,
+    and columns may have any names."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")), "numbered")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id,
     or any if none has one."""
     rows = numbered(docs)
-    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
         F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row"))
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +45,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of the sources takes them."""
     rows = numbered(docs)
-    taken = mixing.mix(rows, keep=("row",)).where("copies > 0").select("row", "copies")
-    return rows.join(taken, "row").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    taken = mixing.mix(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), keep=("row",)).where("copies > 0").select("row", "copies")
+    return rows.join(taken, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
