@@ -119,10 +119,10 @@ class TermSlots:
         self.held[shard] = (self.size, salt, np.frombuffer(seeds, "<i4"), terms.cast(pa.binary()))
         self.size += len(terms)
 
-    def find(self, terms: list[bytes], counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Slots, and counts for them, of those of the different ``terms`` that are stored."""
+    def find(self, terms: list[bytes]) -> np.ndarray:
+        """Slots of different ``terms``, -1 for those that are not stored."""
         hashes, keys = _hashes(terms, 0), np.array(terms, object)
-        shards = shard_of(hashes, self.shards)
+        shards, found = shard_of(hashes, self.shards), np.full(len(terms), -1)
         for shard, (start, salt, seeds, stored_terms) in self.held.items():
             own = np.flatnonzero(shards == shard)
             if not len(own):
@@ -130,7 +130,8 @@ class TermSlots:
             mine = hashes[own] if not salt else _hashes(keys[own].tolist(), salt)
             slots = slot_of(mine, seeds, len(stored_terms))
             same = pc.equal(stored_terms.take(pa.array(slots)), pa.array(keys[own], pa.binary())).to_numpy(zero_copy_only=False)
-            yield start + slots[same], counts[own[same]]
+            found[own[same]] = start + slots[same]
+        return found
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """Shard and place in it of every slot."""
@@ -156,10 +157,17 @@ def term_counts(documents: DataFrame, shards: DataFrame) -> DataFrame:
             dense: dict[tuple[str, str], np.ndarray] = {}
 
             def count() -> None:
-                for (lang, source), counter in held.items():
-                    slots = dense.setdefault((lang, source), np.zeros(langs[lang].size, np.int64))
-                    for places, counts in langs[lang].find([*counter], np.fromiter(counter.values(), np.int64, len(counter))):
-                        slots[places] += counts
+                for lang in {lang for lang, _ in held}:
+                    # Sources share most of their terms, so each is looked up once for all.
+                    own = {source: counter for (of, source), counter in held.items() if of == lang}
+                    terms = [*set().union(*own.values())]
+                    slot = dict(zip(terms, langs[lang].find(terms).tolist()))
+                    for source, counter in own.items():
+                        if (lang, source) not in dense:
+                            dense[lang, source] = np.zeros(langs[lang].size, np.int64)
+                        places = np.fromiter(map(slot.__getitem__, counter), np.int64, len(counter))
+                        counts, known = np.fromiter(counter.values(), np.int64, len(counter)), places >= 0
+                        dense[lang, source][places[known]] += counts[known]
                 held.clear()
 
             def told() -> Iterator[pa.RecordBatch]:
