@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from greenwatch.llm.batches import small_batches
 from greenwatch.llm.storage import stored
-from greenwatch.llm.token_store import build_index, slot_of
 
 LEAST_DOCUMENTS = 3
 SCALE = 1_000_000_000  # probabilities are whole numbers of this part
@@ -35,7 +34,7 @@ SOURCES_PER_BLOCK = 128
 
 # A-Z become a-z, and every other ASCII character a space.
 LETTERS = bytes(c if c >= 128 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
-TERM_SHARD = "lang string, shard int, shards int, salt int, seeds binary, terms array<string>"
+TERM_SHARD = "lang string, shard int, shards int, salt int, levels array<binary>, terms array<string>"
 
 
 def terms_of(text: bytes) -> Iterator[list[bytes]]:
@@ -85,16 +84,44 @@ def shard_of(hashes: np.ndarray, shards: np.ndarray | int) -> np.ndarray:
     return (hashes.view(np.uint64) >> np.uint64(20)) % np.asarray(shards).astype(np.uint64)
 
 
+def _place(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
+    mixed = (hashes.view(np.uint64) ^ np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed ^ (mixed >> np.uint64(31))) % np.uint64(size)).astype(np.int64)
+
+
+def perfect_hash(hashes: np.ndarray) -> list[np.ndarray]:
+    """Minimal perfect hash over different hashes. On each level, those that have a
+    place to themselves keep it, and the others go on to the next; the marked places
+    of all levels, counted through, are the slots."""
+    levels = []
+    while len(hashes):
+        places = _place(hashes, len(levels), 3 * len(hashes) // 2 + 1)
+        levels.append(np.bincount(places, minlength=3 * len(hashes) // 2 + 1) == 1)
+        hashes = hashes[~levels[-1][places]]
+    return levels
+
+
+def slots_of(hashes: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """Slot of each hash; one that was never stored gets some slot, or the first."""
+    slots, left, start = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 0
+    for number, marked in enumerate(levels):
+        places = _place(hashes[left], number, len(marked))
+        kept = marked[places]
+        slots[left[kept]] = start + (np.cumsum(marked) - 1)[places[kept]]
+        left, start = left[~kept], start + int(marked.sum())
+    return slots
+
+
 def pack_terms(batch: pd.DataFrame) -> pd.DataFrame:
     """One shard of the terms: each is stored at the slot its perfect hash gives."""
     terms, salt = [term.encode() for term in batch["term"]], 0
     while len(np.unique(hashes := _hashes(terms, salt))) < len(terms):  # two terms with one hash: try another
         salt += 1
-    seeds, slots = build_index(hashes), np.empty(len(terms), object)
-    slots[slot_of(hashes, seeds, len(terms))] = batch["term"].to_numpy()
+    levels, slots = perfect_hash(hashes), np.empty(len(terms), object)
+    slots[slots_of(hashes, levels)] = batch["term"].to_numpy()
     first = batch.iloc[0]
     return pd.DataFrame({"lang": [first["lang"]], "shard": [first["shard"]], "shards": [first["shards"]], "salt": [salt],
-                         "seeds": [seeds.tobytes()], "terms": [slots.tolist()]})
+                         "levels": [[level.tobytes() for level in levels]], "terms": [slots.tolist()]})
 
 
 def term_shards(terms: DataFrame) -> DataFrame:
@@ -115,20 +142,20 @@ class TermSlots:
     def __init__(self, shards: int):
         self.shards, self.held, self.size = shards, {}, 0
 
-    def add(self, shard: int, salt: int, seeds: bytes, terms: pa.Array) -> None:
-        self.held[shard] = (self.size, salt, np.frombuffer(seeds, "<i4"), terms.cast(pa.binary()))
+    def add(self, shard: int, salt: int, levels: list[bytes], terms: pa.Array) -> None:
+        self.held[shard] = (self.size, salt, [np.frombuffer(level, bool) for level in levels], terms.cast(pa.binary()))
         self.size += len(terms)
 
     def find(self, terms: list[bytes]) -> np.ndarray:
         """Slots of different ``terms``, -1 for those that are not stored."""
         hashes, keys = _hashes(terms, 0), np.array(terms, object)
         shards, found = shard_of(hashes, self.shards), np.full(len(terms), -1)
-        for shard, (start, salt, seeds, stored_terms) in self.held.items():
+        for shard, (start, salt, levels, stored_terms) in self.held.items():
             own = np.flatnonzero(shards == shard)
             if not len(own):
                 continue
             mine = hashes[own] if not salt else _hashes(keys[own].tolist(), salt)
-            slots = slot_of(mine, seeds, len(stored_terms))
+            slots = slots_of(mine, levels)
             same = pc.equal(stored_terms.take(pa.array(slots)), pa.array(keys[own], pa.binary())).to_numpy(zero_copy_only=False)
             found[own[same]] = start + slots[same]
         return found
@@ -150,7 +177,7 @@ def term_counts(documents: DataFrame, shards: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], own=own) -> Iterator[pa.RecordBatch]:
             langs: dict[str, TermSlots] = {}
             table = own.value
-            columns = (table[c].to_pylist() for c in ("lang", "shards", "shard", "salt", "seeds"))
+            columns = (table[c].to_pylist() for c in ("lang", "shards", "shard", "salt", "levels"))
             for at, (lang, shards_, *shard) in enumerate(zip(*columns)):
                 langs.setdefault(lang, TermSlots(shards_)).add(*shard, table["terms"][at].values)
             held: dict[tuple[str, str], Counter] = defaultdict(Counter)
