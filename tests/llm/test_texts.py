@@ -105,6 +105,30 @@ def test_every_license_of_a_file_is_found(spark):
     assert found == {n: sorted(names) for n, names in enumerate(sets)}
 
 
+def test_licenses_by_name_and_tag(spark):
+    rows = [(f"{label}: {text}", text) for label, tag, *names in licenses.NAMES
+            for text in (f"// SPDX-License-Identifier: {tag}\nx = 1", *(f"Released under the {name}, see the file." for name in names))]
+    rows += [("mit: second tag", "SPDX-License-Identifier: Apache-2.0 OR MIT"), (": no license", "Der Text kam mit dem Brief an; see the license.")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len({label for label, *_ in licenses.NAMES}) >= 50
+    assert [r.doc_id for r in found if r.doc_id.split(":")[0] not in (r.labels or [""])] == []
+
+
+def test_phrases_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    pool = ["cc", "CC", "by", "General", "public", "license", "all", "rights", "reserved", "é", "\u212A", "\u0130", "x"]
+    texts = ["".join(rng.choice(pool) + rng.choice(" -\n\x7f") for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    phrases = (*licenses.PHRASES, ("by cc by", "twice"))
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), phrases=phrases)
+    for row in found.collect():
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id])
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        places = [(at, label) for phrase, label in phrases for at in range(len(words))
+                  if words[at:at + len(phrase.split())] == phrase.split()]
+        assert (row.n_words, row.places) == (len(words), sorted(at for at, _ in places))
+        assert row.phrase_labels == sorted({label for _, label in places})
+
+
 def test_pieces_equal_the_library(documents, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     library, own, rng = sentencepiece.SentencePieceProcessor(model_file=file), pieces.PieceCoder(file), random.Random(5)
