@@ -7,7 +7,7 @@ of one in another estimates how much of one text the other contains.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -107,3 +107,31 @@ def fingerprints(rows: DataFrame, texts: Mapping[str, str], likeness: Mapping[st
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema),
                         *(f"`{name}` string" for name in texts.values()), *(f"`{name}` double" for name in likeness)])
     return rows.select(*rest, *(F.col(name).cast("binary") for name in texts)).mapInArrow(run, schema)
+
+
+def merged(sketched: DataFrame, fingerprint: str, by: Sequence[str], scale: int = SCALE) -> DataFrame:
+    """Sketches of whole groups of texts: (*by, hash), one row for each different hash.
+
+    ``sketched`` has the fingerprints as :func:`fingerprints` gives them. A merged
+    sketch is the one that the group's texts would have together, so groups may be
+    merged again. A higher ``scale`` than that of the fingerprints keeps
+    accordingly fewer hashes, which is what large groups need. Null keys form a
+    group of their own; texts without words, or null, add nothing. As rows, a group
+    of any size is spread over many tasks. Hashes have 32 bits, so unions of over
+    a hundred million shingles look a few percent more alike than they are.
+    """
+    digits = F.explode(F.regexp_extract_all(fingerprint, F.lit("(.{8})"))).alias("digits")
+    hashes = sketched.select(*by, digits).select(*by, F.conv("digits", 16, 10).cast("long").alias("hash"))
+    return hashes.where(F.col("hash") < F.lit((1 << 32) // scale)).distinct()
+
+
+def group_containment(groups: DataFrame, others: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(*by, n_hashes, containment) for each group of ``groups`` with a hash: the
+    estimated share of its shingles that the texts behind ``others`` hold.
+
+    Both are merged sketches of one scale; all groups of ``others`` count together,
+    such as the sources that a corpus has already.
+    """
+    held = others.select("hash").distinct().withColumn("held", F.lit(1))
+    return groups.join(held, "hash", "left").groupBy(*by).agg(
+        F.count("*").alias("n_hashes"), (F.count("held") / F.count("*")).alias("containment"))

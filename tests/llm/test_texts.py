@@ -217,6 +217,21 @@ def test_simhash_groups(spark, documents, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_merged_sketches_equal_those_of_the_joined_texts(spark):
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(10 ** 6)}" for _ in range(6000)]
+    rows = [("a", " ".join(words[:3000])), ("a", " ".join(words[2996:4000])), ("b", " ".join(words[2000:6000])), (None, "one"), ("c", None)]
+    found = sketches.fingerprints(spark.createDataFrame(rows, "source string, text string"), {"text": "fp"})
+    for scale in (2, 8):
+        groups = sketches.merged(found, "fp", ["source"], scale)
+        held = groups.where("source = 'a'").toPandas()["hash"]
+        assert sorted(held) == sketches.Sketcher(scale=scale).sketch(" ".join(words[:4000]).encode()).tolist()
+        share = {r.source: r.containment for r in sketches.group_containment(
+            groups, groups.where("source = 'b'"), ["source"]).collect()}
+        assert share["b"] == 1 and abs(share["a"] - 0.5) < 0.06 and "c" not in share
+    assert sketches.merged(found.limit(0), "fp", ["source"]).count() == 0
+
+
 def test_similar_fingerprints_equal_brute_force(spark):
     rng = random.Random(2)
     seeds = [rng.getrandbits(64) for _ in range(60)]
