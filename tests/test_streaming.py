@@ -42,25 +42,40 @@ def test_daily_timeline_stream_with_restart(spark, data_root):
     assert_rows_equal(got.collect(), observations.daily_timeline(spark, d).collect())
 
 
-def test_asset_discovery_stream(spark, data_root):
+def halves(df, column):
+    """Rows up to the middle of ``column``'s range, and the later ones."""
+    middle = df.agg(F.timestamp_micros(((F.min(F.unix_micros(column)) + F.max(F.unix_micros(column))) / 2).cast("long"))).first()[0]
+    return df.where(F.col(column) <= F.lit(middle)), df.where(F.col(column) > F.lit(middle))
+
+
+def test_asset_discovery_stream_with_restart(spark, data_root):
     d = f"{data_root}/sf0.01"
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    pages = spark.read.parquet(f"{d}/catalog_pages.parquet")
-    land(pages, landing, "fetched_at", 4)
-    got = stream_catalog.start_asset_discovery(spark, landing, "part_*.parquet", f"{scratch}/out", f"{scratch}/ck")
+    first, second = halves(spark.read.parquet(f"{d}/catalog_pages.parquet"), "fetched_at")
+    for start, part in ((0, first), (2, second)):
+        land(part, landing, "fetched_at", 2, start=start)
+        got = stream_catalog.start_asset_discovery(spark, landing, "part_*.parquet", f"{scratch}/out", f"{scratch}/ck")
     assert_rows_equal(got.collect(), catalog.manifest(spark, d).collect())
 
 
-def test_weekly_alerts_stream(spark, data_root):
+def test_streams_take_tables_stored_as_folders(spark, data_root):
+    d, scratch = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{d}/observations.parquet").repartition(3).write.parquet(f"{scratch}/observations.parquet")
+    assert_rows_equal(timeline.streaming_daily_timeline(spark, scratch).collect(), observations.daily_timeline(spark, d).collect())
+
+
+def test_weekly_alerts_stream_with_restart(spark, data_root):
     d = f"{data_root}/sf0.01"
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    land(spark.read.parquet(f"{d}/observations.parquet"), landing, "published_at", 3)
-    got = alerts.start_weekly_alerts(spark, landing, 2026, "part_*.parquet", out_root=f"{scratch}/out",
-                                     checkpoint=f"{scratch}/ck")
+    first, second = halves(spark.read.parquet(f"{d}/observations.parquet"), "published_at")
+    for start, part in ((0, first), (2, second)):
+        land(part, landing, "published_at", 2, start=start)
+        got = alerts.start_weekly_alerts(spark, landing, 2026, "part_*.parquet", out_root=f"{scratch}/out",
+                                         checkpoint=f"{scratch}/ck")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW observations AS SELECT * FROM read_parquet('{d}/observations.parquet')")
     assert_rows_equal(got.collect(), con.execute(sql.STREAMING_WEEKLY_ALERTS.format(current_year=2026)).fetchall())
