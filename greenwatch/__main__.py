@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from greenwatch.plans import catalog, observations, outputs, seasonal
+from greenwatch.plans import catalog, observations, outlook, outputs, seasonal
 from greenwatch.session import OUTPUT_ROOT_CONF, build_session
 
-MODULES = (observations, seasonal, catalog, outputs)
+MODULES = (observations, seasonal, catalog, outputs, outlook)
 
 
 def find_job(name: str):
