@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from greenwatch.llm import chat, components, quality, queries, vectors
@@ -25,19 +26,20 @@ def test_components(spark):
     assert found == {x: find(x) for x in root if find(x) != x}
 
 
-def test_embeddings_equal_brute_force(spark):
+@pytest.mark.parametrize("most_centres", [vectors.MAX_CENTRES, 6])  # with few centres, offsets divide the cells
+def test_embeddings_equal_brute_force(spark, most_centres):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(400, 16))
     near = np.repeat(base[:20], 30, axis=0) + rng.normal(size=(600, 16)) * 0.15
-    units = np.concatenate([base, near])
+    units = np.concatenate([base, near, np.repeat(near[:1], 200, axis=0)])
     rows = [(n, v.tolist()) for n, v in enumerate(units)] + [
         (2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [1.0, None]), (2004, [1.0]), (2005, [2.0])]
     found = {r.vec_id: r for r in vectors.near_duplicates(
-        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block_rows=64).collect()}
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block_rows=64, most_centres=most_centres).collect()}
     units /= np.linalg.norm(units, axis=1)[:, None]
     links = (units @ units.T >= 0.95).sum(axis=1) - 1
     got = np.array([found[n].n_links for n in range(len(units))])
-    assert (got <= links).all() and got.sum() >= 0.99 * links.sum()
+    assert (got <= links).all() and got.sum() >= 0.99 * links.sum() and len(set(got[1000:])) == 1
     assert all(found[k].n_links == 0 and found[k].kept for k in (2000, 2001, 2002, 2003))
     assert found[2004].n_links == 1 and found[2005].component_id == 2004 and not found[2005].kept
 
