@@ -1,4 +1,4 @@
-"""Jobs that look ahead from the daily timeline."""
+"""Jobs that learn from the daily timeline: what comes next, and which regions behave alike."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from greenwatch.functions.calendar import year_start
 from greenwatch.operators import outlook as ou
+from greenwatch.operators import profiles
 from greenwatch.plans import inputs
 from greenwatch.plans.seasonal import FOREST
 from greenwatch.session import checkpoint_root
@@ -31,3 +32,11 @@ def drought_onset_classifier(spark: SparkSession, data_dir: str, data_type: str
     year = inputs.resolve_year(spark, current_year)
     past, signals = _signals(spark, data_dir, data_type, year)
     return ou.dry_risk(signals.where(F.col("week") >= F.lit(year_start(year))), ou.fit_dry_risk(past))
+
+
+def region_profile_clusters(spark: SparkSession, data_dir: str, data_type: str = FOREST, current_year: int | None = None,
+                            groups: int = profiles.GROUPS) -> DataFrame:
+    """Groups of regions whose index rises and falls in the same weeks, judged by all years before the current one."""
+    checkpoint_root(spark)
+    history = inputs.history_timeline(spark, data_dir, data_type, inputs.resolve_year(spark, current_year))
+    return profiles.profile_groups(profiles.seasonal_curves(history).checkpoint(), groups)
