@@ -132,10 +132,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def without_spans(text: Column, spans: Column) -> Column:
-    """The text without the words of ``spans`` and what follows each of them up to the next word."""
+    """The text without the words of ``spans`` and what follows each of them up to the next
+    word. ``spans`` is a column of ascending, separate (start, end)."""
     gaps, words = F.split(text, WORD), F.filter(F.split(text, BETWEEN_WORDS), lambda word: word != "")
-    kept = F.transform(words, lambda word, at: F.when(
-        F.exists(spans, lambda span: (span["start"] <= at) & (at < span["end"])), F.lit("")).otherwise(F.concat(word, F.get(gaps, at + 1))))
+    # Whole arrays are put side by side: one named inside a function would be computed again for each word.
+    pieces = F.zip_with(words, F.slice(gaps, 2, F.size(gaps)), lambda word, gap: F.concat(word, gap))
+    hit = F.flatten(F.transform(spans, lambda span, at: F.concat(
+        F.array_repeat(F.lit(False), span["start"] - F.coalesce(F.get(spans, at - 1)["end"], F.lit(0))),
+        F.array_repeat(F.lit(True), span["end"] - span["start"]))))  # none after the last span
+    kept = F.zip_with(pieces, hit, lambda piece, cut: F.when(cut, F.lit("")).otherwise(piece))
     return F.concat(F.get(gaps, F.lit(0)), F.array_join(kept, ""))
 
 

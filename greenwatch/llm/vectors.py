@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenwatch.llm.batches import small_batches
@@ -62,6 +62,12 @@ def visited(points: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.n
     return best, *np.nonzero(near >= near[np.arange(len(points)), best][:, None] - apart * reach)
 
 
+def divided(vector: str, number: Column) -> Column:
+    """The vector divided by a number. As an array of its own, the number is computed once a
+    row; inside the function of a transform, Spark would compute it again for each component."""
+    return F.zip_with(vector, F.array_repeat(number, F.size(vector)), lambda x, n: x / n)
+
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """(row, vec_id, unit: array of double) of every row; unit is null for vectors
     without a direction: null, zero, or with null, infinite or NaN components."""
@@ -71,9 +77,9 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
         F.when(usable, F.col("embedding").cast("array<double>")).alias("v"))
     # Scaled by the largest component first: squares of very small or large ones would leave the range of a double.
     top = rows.withColumn("top", F.array_max(F.transform("v", F.abs)))
-    scaled = top.select("row", "vec_id", F.when(F.col("top") > 0, F.transform("v", lambda x: x / F.col("top"))).alias("v"))
+    scaled = top.select("row", "vec_id", F.when(F.col("top") > 0, divided("v", F.col("top"))).alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    return scaled.withColumn("norm", norm).select("row", "vec_id", F.transform("v", lambda x: x / F.col("norm")).alias("unit"))
+    return scaled.select("row", "vec_id", divided("v", norm).alias("unit"))
 
 
 def cell_visits(units: DataFrame, centres: np.ndarray, offsets: np.ndarray, reach: float) -> DataFrame:

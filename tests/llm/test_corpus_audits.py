@@ -141,3 +141,14 @@ def test_manifest_of_few_rows(spark, tmp_path):
     assert built.root() == digest("-----") and built.proofs().select(manifest.folded(F.col("leaf"))).first()[0] == built.root()
     empty = manifest.write_manifest(one.limit(0), f"{tmp_path}/none")
     assert empty.root() is None and empty.proofs().isEmpty()
+
+
+def test_spans_are_cut_from_long_texts(spark):
+    """Ends within seconds only if time grows with the length of the text alone."""
+    words = [f"w{n}" for n in range(200_000)]
+    spans = [(n, n + 3) for n in range(0, 200_000, 50)]
+    rows = spark.createDataFrame([("(" + ", ".join(words) + "!", spans), ("a b", [(0, 2)]), ("a b", []), ("--", []), ("a (b) c", [(1, 2)])],
+                                 "text string, spans array<struct<start:int,end:int>>")
+    found = [r[0] for r in rows.select(benchmarks.without_spans(F.col("text"), F.col("spans"))).collect()]
+    assert found[0] == "(" + "".join(w + ", " for n, w in enumerate(words[:-1]) if n % 50 > 2) + "w199999!"
+    assert found[1:] == ["", "a b", "--", "a (c"]
