@@ -80,6 +80,11 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """The text under the loss mask, unescaped."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescaped(
-        F.substring(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    """The text under the loss mask, unescaped.
+
+    Spans are cut from a form with four bytes for every character, so that none has to be
+    looked for from the start of the text; as an array, that form is made only once.
+    """
+    wide = F.array_repeat(F.encode(formatted, "UTF-32"), F.size(loss_spans))
+    return F.array_join(F.zip_with(loss_spans, wide, lambda s, text: unescaped(F.decode(
+        F.substring(text, 4 * s["start"] + 1, 4 * (s["end"] - s["start"])), "UTF-32"))), "")

@@ -1,5 +1,6 @@
 """Embedding groups, chat formatting, components and the quality classifier."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -59,6 +60,15 @@ def test_conversations_round_trip(spark):
     assert chat.formatted_conversations(turns.limit(0)).count() == 0
 
 
+def test_long_conversation(spark):
+    """Made-up turns; ends within seconds only if time grows with the length of the conversation alone."""
+    texts = [f"\U0001F600 <b> {n} \\" for n in range(20_000)]
+    turns = spark.createDataFrame([(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    loss = "".join(texts[1::2])
+    found = queries.conversation_digests(turns).first()
+    assert (found.n_turns, found.loss_chars, found.loss_sha256) == (20_000, len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
