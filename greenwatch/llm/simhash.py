@@ -106,7 +106,8 @@ def similar_fingerprints(distinct: DataFrame, distance: int, segments: int = SEG
     steps = F.array(*(F.lit(s).cast("long") for s in grid_steps(distance, segments)))
     reach = cells.select(F.col("fingerprint").alias("a"), F.col("cell").alias("own"), F.explode(steps).alias("step"))
     reach = reach.select("a", (F.col("own") + F.col("step")).alias("cell"), (F.col("step") == 0).alias("same"))
-    return (reach.join(cells.withColumnRenamed("fingerprint", "b"), "cell")
+    # Spark estimates the size of ``reach`` without its many steps and would broadcast it.
+    return (reach.hint("merge").join(cells.withColumnRenamed("fingerprint", "b"), "cell")
             .where((F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
                    & (~F.col("same") | (F.col("a") < F.col("b"))))
             .select("a", "b"))

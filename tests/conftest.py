@@ -35,6 +35,14 @@ def spark(scratch):
     yield session
 
 
+@pytest.fixture()
+def small_broadcasts(spark):
+    """A join fails if it broadcasts more than 8 megabytes."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "nan"

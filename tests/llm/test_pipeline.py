@@ -24,6 +24,11 @@ def test_rows_without_own_doc_id_are_kept(spark):
     assert abs(sum(mixed.values()) - 90) <= 2 and max(mixed.values()) <= 2
 
 
+def test_one_of_each_group_is_found_without_a_large_broadcast(spark, small_broadcasts):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.sha2((F.col("id") % 2000).cast("string"), 256).alias("text"))
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").where("doc_id < 2000").count() == 2000
+
+
 def test_all_stages_leave_other_columns_alone(spark, data_root):
     """Columns named like those that the stages use themselves, odd rows, and no rows."""
     folder = f"{data_root}/odd"
