@@ -217,6 +217,11 @@ def test_simhash_groups(spark, documents, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_simhash_of_many_texts_needs_no_large_broadcast(spark, small_broadcasts):
+    texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert simhash.near_duplicates(texts).count() == 3000
+
+
 def test_merged_sketches_equal_those_of_the_joined_texts(spark):
     rng = random.Random(4)
     words = [f"w{rng.randrange(10 ** 6)}" for _ in range(6000)]
