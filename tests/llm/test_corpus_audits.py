@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,21 @@ def test_source_divergence_equals_brute_force(tables):
     assert divergence.source_divergence(documents.limit(0)).isEmpty()
 
 
+def test_counts_of_a_source_take_one_row_a_shard(spark):
+    texts = ["red green", "red blue", "red green blue", "green red blue blue"]
+    documents = spark.createDataFrame([("en", f"s{n % 2}", text) for n, text in enumerate(texts)], "lang string, source string, text string").repartition(4)
+    shards = divergence.term_shards(divergence.frequent_terms(documents, 3)).localCheckpoint()
+    names = shards.first()["terms"]
+    found = {r.source: (r.total, {names[slot]: n for slot, n in zip(r.slots, r.n)}) for r in divergence.term_counts(documents, shards).collect()}
+    assert found == {"s0": (5, {"red": 2, "green": 2, "blue": 1}), "s1": (6, {"red": 2, "green": 1, "blue": 3})}
+    assert divergence.term_counts(documents, shards).count() == 2
+
+
+def test_shares_of_very_frequent_terms_are_exact():
+    counts, total = [0, 10**10, 3 * 10**14], 4 * 10**14
+    assert divergence.shares(np.array(counts), total, 7).tolist() == [1 + 10**9 * (n + 1) // (total + 7) for n in counts]
+
+
 def test_small_shards_and_rounds_change_nothing(tables, monkeypatch):
     documents, _ = tables
     wanted = set(divergence.source_divergence(documents).collect())
