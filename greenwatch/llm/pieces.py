@@ -29,8 +29,9 @@ from greenwatch.llm.batches import small_batches
 SPACE = "▁"  # stands for a space inside pieces
 LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Parts of a text over whose ends no piece reaches: up to the last letter of a run, or to the end of a word or line.
-CHUNKS = re.compile(f"{SPACE}*[^{SPACE}\n{LETTER}]*[{LETTER}]+|{SPACE}*[^{SPACE}\n{LETTER}]+|{SPACE}+|\n")
-CACHED_CHUNKS = 800_000
+# They have real spaces, with which Python keeps most of them at one byte a character.
+CHUNKS = re.compile(f" *[^ \n{LETTER}]*[{LETTER}]+| *[^ \n{LETTER}]+| +|\n")
+CACHED_CHUNKS = 400_000
 CACHED_PAIRS = 500_000
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -65,6 +66,7 @@ class PieceCoder:
         self.edges: tuple[dict[int, list[tuple[float, str]]], ...] = ({}, {})
         self.pairs: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, bytes] = {}
+        self.older_chunks: dict[str, bytes] = {}
 
     def merged(self, text: str) -> tuple[list[int], tuple[int, int] | None]:
         """Pieces of a text of known characters by merging the best pair again and
@@ -145,16 +147,21 @@ class PieceCoder:
         return out[::-1]
 
     def chunk(self, text: str) -> bytes:
-        """Ids of a chunk as 32-bit integers."""
-        out, at = [], 0
+        """Ids of a chunk that is not in ``chunks``, as 32-bit integers. When these are
+        half of all that may be kept, they become the older ones, of which only those
+        that occur again stay."""
+        if len(self.chunks) >= CACHED_CHUNKS // 2:
+            self.older_chunks, self.chunks = self.chunks, {}
+        ids = self.chunks[text] = self.older_chunks.get(text) or self.encoded_chunk(text)
+        return ids
+
+    def encoded_chunk(self, text: str) -> bytes:
+        text, out, at = text.replace(" ", SPACE), [], 0
         for gap in self.unknown.finditer(text):
             out += self.known_part(text[at:gap.start()])
             out += [self.bytes[b] for b in gap[0].encode()]
             at = gap.end()
-        if len(self.chunks) >= CACHED_CHUNKS:
-            self.chunks.clear()
-        ids = self.chunks[text] = np.array(out + self.known_part(text[at:]), "<i4").tobytes()
-        return ids
+        return np.array(out + self.known_part(text[at:]), "<i4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without begin or end ids. Parts that no
@@ -163,7 +170,7 @@ class PieceCoder:
             return np.empty(0, "<i4")
         known, chunk = self.chunks.get, self.chunk
         return np.frombuffer(b"".join([known(c) or chunk(c) for c in CHUNKS.findall(
-            SPACE + text.replace(" ", SPACE))]), "<i4")
+            " " + text.replace(SPACE, " "))]), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; bytes that are no UTF-8 become replacement characters."""

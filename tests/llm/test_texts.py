@@ -141,6 +141,16 @@ def test_pieces_equal_the_library(documents, nothing):
     assert pieces.encoded(nothing).count() == 0
 
 
+def test_rare_chunks_leave_the_piece_cache_and_frequent_ones_stay(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_CHUNKS", 100)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    library, own, rng = sentencepiece.SentencePieceProcessor(model_file=file), pieces.PieceCoder(file), random.Random(5)
+    for _ in range(60):
+        text = "often " + " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(20))
+        assert own.encode(text).tolist() == library.encode(text)
+        assert len(own.chunks) + len(own.older_chunks) <= 100 and " often" in own.chunks | own.older_chunks
+
+
 def test_token_store_round_trip(spark, documents, nothing, scratch):
     path = f"{scratch}/tokens"
     token_store.write_tokens(documents, path, shard_tokens=50)
